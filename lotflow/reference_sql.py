@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
-_FOLDERS = [_ROOT / "operators", _ROOT / "streaming"]
+_FOLDERS = [_ROOT / "sources", _ROOT / "operators", _ROOT / "streaming"]
 _PREFIX = _ROOT / "sources" / "conformed_stages.sql"
 
 
@@ -32,6 +32,6 @@ def reference_sql() -> dict[str, str]:
     out = {}
     for folder in _FOLDERS:
         for f in sorted(folder.glob("*.sql")):
-            if not f.name.startswith("_"):
+            if not f.name.startswith("_") and f.resolve() != _PREFIX.resolve():
                 out[f.stem] = prefix + _expand(f.read_text(), folder) + "\n"
     return out
