@@ -112,11 +112,14 @@ def holt_winters_values(y: np.ndarray, horizon: int) -> np.ndarray | None:
     if n < 4 or m < 2:
         return None
     a, b_, g, p = _GRID
-    level0 = y[:m].mean()
-    trend0 = (y[m:2 * m].mean() - level0) / m if n >= 2 * m else 0.0
-    level = np.full(a.shape, level0)
+    first = y[:m].mean()
+    trend0 = (y[m:2 * m].mean() - first) / m if n >= 2 * m else 0.0
+    # The first season's mean sits at its middle; de-trend its values for the seasonal start
+    # and step the level back to just before the first observation.
+    mid = (m - 1) / 2
+    level = np.full(a.shape, first - trend0 * (mid + 1))
     trend = np.full(a.shape, trend0)
-    season = np.tile(y[:m] - level0, (a.size, 1))
+    season = np.tile(y[:m] - (first + trend0 * (np.arange(m) - mid)), (a.size, 1))
     sse = np.zeros(a.shape)
     for t in range(n):
         j = t % m
