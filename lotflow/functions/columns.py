@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding spaces and tabs; keys and names lose only these (inner spacing and case stay).
-_BLANKS = r"^[ \t]+|[ \t]+$"
-# Any surrounding white space, for quantities.
-_WHITE = r"^\s+|\s+$"
+# Characters trimmed from both ends: keys and names lose only spaces and tabs (inner spacing
+# and case stay); quantities lose any white space (space, tab, newline, VT, FF, CR).
+_BLANKS = " \t"
+_WHITE = " \t\n\x0b\f\r"
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _DMY_DASH = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
@@ -41,7 +41,7 @@ def _col(c) -> Column:
 
 def trim_blanks(c) -> Column:
     """Text with surrounding spaces and tabs removed (Spark's trim leaves tabs)."""
-    return F.regexp_replace(_col(c).cast("string"), _BLANKS, "")
+    return F.btrim(_col(c).cast("string"), F.lit(_BLANKS))
 
 
 def clean_key(c) -> Column:
@@ -64,8 +64,9 @@ def parse_date(c) -> Column:
     )
 
 
-def _quantity_text(c) -> Column:
-    return F.regexp_replace(_col(c).cast("string"), _WHITE, "")
+def quantity_text(c) -> Column:
+    """Raw quantity text with surrounding white space removed."""
+    return F.btrim(_col(c).cast("string"), F.lit(_WHITE))
 
 
 def _quantity_missing(t: Column) -> Column:
@@ -74,7 +75,7 @@ def _quantity_missing(t: Column) -> Column:
 
 def to_quantity(c) -> Column:
     """Quantity: null/empty/`nan` -> null, a plain decimal -> its value, other text -> 0."""
-    t = _quantity_text(c)
+    t = quantity_text(c)
     return (
         F.when(_quantity_missing(t), F.lit(None).cast("double"))
         .when(t.rlike(_NUMBER), t.try_cast("double"))
@@ -84,7 +85,7 @@ def to_quantity(c) -> Column:
 
 def quantity_is_junk(c) -> Column:
     """True where the text is present but not a number, so it conforms to 0."""
-    t = _quantity_text(c)
+    t = quantity_text(c)
     return ~_quantity_missing(t) & ~t.rlike(_NUMBER)
 
 

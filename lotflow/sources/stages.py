@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lotflow.functions.columns import clean_key, parse_date, to_quantity
+from lotflow.functions.columns import clean_key, parse_date, quantity_text, to_quantity
 
 # Stage tables in chain order; the position is the stage number.
 STAGE_NAMES = [
@@ -96,7 +96,7 @@ def conform(raw: DataFrame, stage: str) -> DataFrame:
         return to_quantity(F.col(src[field])) if field in src else F.lit(None).cast("double")
 
     date = parse_date(F.col(src["date"]))
-    qty_text = F.regexp_replace(F.col(src["qty"]).cast("string"), r"^\s+|\s+$", "")
+    qty_text = quantity_text(F.col(src["qty"]))
     return raw.select(
         F.lit(stage).alias("stage"),
         F.lit(STAGE_NO[stage]).cast("int").alias("stage_no"),

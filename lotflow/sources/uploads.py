@@ -65,15 +65,32 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("mid"), "value"))
 
 
+def _leading_bytes(batches):
+    """For each file, whether its first bytes are a UTF-8 byte-order mark (3 bytes read per file)."""
+    import pandas as pd
+    from pyarrow import fs
+
+    for pdf in batches:
+        flags = []
+        for uri in pdf["file"]:
+            filesystem, path = fs.FileSystem.from_uri(uri)
+            with filesystem.open_input_stream(path) as stream:
+                flags.append(stream.read(3) == b"\xef\xbb\xbf")
+        yield pd.DataFrame({"file": pdf["file"], "has_bom": flags})
+
+
 def detect_encodings(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Per file: 'utf-8' if every line is valid UTF-8 (with or without a byte-order mark), else 'latin-1'."""
+    """Per file: 'utf-8' if every line is valid UTF-8 (with or without a byte-order mark), else 'latin-1'.
+
+    Line readers drop a leading byte-order mark, so the mark is checked separately by reading
+    the first three bytes of each file inside a task.
+    """
     lines = _lines(spark, paths)
-    g = lines.groupBy("file").agg(
-        F.bool_and(F.is_valid_utf8("value")).alias("valid_utf8"),
-        F.min_by(F.col("value").startswith(BOM), F.when(F.col("block") == 0, F.col("mid"))).alias("has_bom"),
-        F.count("*").alias("lines"))
-    return g.select("file", F.when(F.col("valid_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
-                    F.coalesce("has_bom", F.lit(False)).alias("has_bom"), "valid_utf8", "lines")
+    g = lines.groupBy("file").agg(F.bool_and(F.is_valid_utf8("value")).alias("valid_utf8"), F.count("*").alias("lines"))
+    bom = g.select("file").mapInPandas(_leading_bytes, "file string, has_bom boolean")
+    return g.join(bom, "file", "left").select(
+        "file", F.when(F.col("valid_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
+        F.coalesce("has_bom", F.lit(False)).alias("has_bom"), "valid_utf8", "lines")
 
 
 def header_table(spark: SparkSession, paths: list[str]) -> DataFrame:
