@@ -14,10 +14,13 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
 # Forecast method labels.
 INSUFFICIENT = "Insufficient Data"
@@ -63,15 +66,43 @@ def _bucket_count(first: Column, last: Column, freq: str) -> Column:
     return F.datediff(last, first) + 1
 
 
-def resample(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str = "M") -> DataFrame:
-    """(keys, period, idx, qty): gap-free bucket sums per series; rows missing date or value drop."""
+def _bucket_index(period: Column, first: Column, freq: str) -> Column:
+    if freq == "M":
+        return F.round(F.months_between(period, first)).cast("int")
+    if freq == "W":
+        return (F.datediff(period, first) / 7).cast("int")
+    return F.datediff(period, first)
+
+
+def _bucket_sums(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str) -> DataFrame:
     rows = df.where(F.col(date_col).isNotNull() & F.col(value_col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    sums = rows.groupBy(*keys, bucket_end(F.col(date_col), freq).alias("period")).agg(
-        F.sum(value_col).alias("qty"))
+    return rows.groupBy(*keys, bucket_end(F.col(date_col), freq).alias("period")).agg(F.sum(value_col).alias("qty"))
+
+
+def sparse_series(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str = "M") -> DataFrame:
+    """Per series: first and last bucket end, bucket count `n`, and its non-empty buckets as
+    parallel arrays `idx` (bucket index from 0) and `vals` (summed value).
+
+    Values are summed per (series, bucket) with partial aggregation; each series then holds
+    only its non-empty buckets, bounded by its calendar span. Empty buckets are implied zeros.
+    """
+    sums = _bucket_sums(df, keys, date_col, value_col, freq)
+    per = sums.groupBy(*keys).agg(F.min("period").alias("first"), F.max("period").alias("last"),
+                                  F.collect_list(F.struct("period", "qty")).alias("entries"))
+    return per.select(
+        *keys, "first", "last", _bucket_count(F.col("first"), F.col("last"), freq).alias("n"),
+        F.transform("entries", lambda e: _bucket_index(e["period"], F.col("first"), freq)).alias("idx"),
+        F.transform("entries", lambda e: e["qty"]).alias("vals"))
+
+
+def resample(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str = "M") -> DataFrame:
+    """(keys, period, idx, qty): gap-free bucket sums per series; rows missing date or value drop."""
+    sums = _bucket_sums(df, keys, date_col, value_col, freq)
     span = sums.groupBy(*keys).agg(F.min("period").alias("first"), F.max("period").alias("last"))
-    grid = span.select(*keys, "first", F.explode(F.sequence(F.lit(0), _bucket_count(F.col("first"), F.col("last"), freq) - 1)).alias("idx"))
+    n = _bucket_count(F.col("first"), F.col("last"), freq)
+    grid = span.select(*keys, "first", F.explode(F.sequence(F.lit(0), n - 1)).alias("idx"))
     grid = grid.select(*keys, shift_period(F.col("first"), F.col("idx"), freq).alias("period"), F.col("idx").cast("int"))
     return (grid.join(sums, [*keys, "period"], "left")
             .select(*keys, "period", "idx", F.coalesce("qty", F.lit(0.0)).alias("qty")))
@@ -92,101 +123,164 @@ def trend_forecast(series: DataFrame, keys: list[str], periods: int = 3, freq: s
 
 # --------------------------------------------------------------------------- Holt-Winters
 
-_ALPHAS = np.array([0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9])
-_BETAS = np.array([0.01, 0.05, 0.1, 0.2, 0.4])
-_GAMMAS = np.array([0.01, 0.05, 0.1, 0.3, 0.5])
-_PHIS = np.array([0.8, 0.9, 0.95, 0.98])
+# Candidate smoothing parameters: level, trend, season and trend damping.
+_ALPHAS = np.array([0.1, 0.3, 0.5, 0.8])
+_BETAS = np.array([0.02, 0.1, 0.3])
+_GAMMAS = np.array([0.05, 0.2, 0.5])
+_PHIS = np.array([0.8, 0.9, 0.98])
 _GRID = [g.ravel() for g in np.meshgrid(_ALPHAS, _BETAS, _GAMMAS, _PHIS, indexing="ij")]
+_MAX_SEASON = 12
+_CHUNK = 256  # series fitted together in one set of array operations
 
 
-def holt_winters_values(y: np.ndarray, horizon: int) -> np.ndarray | None:
-    """Forecast `horizon` steps of a damped additive-trend, additive-season model.
+def holt_winters_batch(ys: list[np.ndarray], horizon: int) -> list[np.ndarray | None]:
+    """Damped additive-trend, additive-season forecasts for many series at once.
 
-    Season length is min(n // 2, 12). Smoothing parameters come from a deterministic grid
-    search minimising one-step-ahead squared error (first best on ties). Returns None when the
-    series is too short or the fit is not finite.
+    Season length per series is min(n // 2, 12). Smoothing parameters come from a fixed grid
+    searched for the least one-step-ahead squared error (first best on ties). Series are
+    grouped by season length and sorted by length, and each chunk shares one
+    (season x series x grid) state array; a shorter series keeps its state frozen after its
+    last value. A series shorter than 4 values, or whose fit is not finite, gives None.
     """
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    m = min(n // 2, 12)
-    if n < 4 or m < 2:
-        return None
+    out: list[np.ndarray | None] = [None] * len(ys)
+    lengths = [len(y) for y in ys]
+    todo = sorted((i for i, n in enumerate(lengths) if n >= 4),
+                  key=lambda i: (min(lengths[i] // 2, _MAX_SEASON), lengths[i]))
+    start = 0
+    while start < len(todo):
+        m = min(lengths[todo[start]] // 2, _MAX_SEASON)
+        stop = start
+        while stop < len(todo) and stop - start < _CHUNK and min(lengths[todo[stop]] // 2, _MAX_SEASON) == m:
+            stop += 1
+        idx = todo[start:stop]
+        for i, vals in zip(idx, _fit_chunk([np.asarray(ys[i], dtype=float) for i in idx], m, horizon)):
+            out[i] = vals
+        start = stop
+    return out
+
+
+def _fit_chunk(ys: list[np.ndarray], m: int, horizon: int) -> list[np.ndarray | None]:
     a, b_, g, p = _GRID
-    first = y[:m].mean()
-    trend0 = (y[m:2 * m].mean() - first) / m if n >= 2 * m else 0.0
-    # The first season's mean sits at its middle; de-trend its values for the seasonal start
-    # and step the level back to just before the first observation.
+    S, N = len(ys), max(len(y) for y in ys)
+    n = np.array([len(y) for y in ys])
+    Y = np.zeros((S, N))
+    level0, trend0 = np.zeros(S), np.zeros(S)
+    season0 = np.zeros((m, S))
     mid = (m - 1) / 2
-    level = np.full(a.shape, first - trend0 * (mid + 1))
-    trend = np.full(a.shape, trend0)
-    season = np.tile(y[:m] - (first + trend0 * (np.arange(m) - mid)), (a.size, 1))
-    sse = np.zeros(a.shape)
-    for t in range(n):
-        j = t % m
-        s = season[:, j]
-        err = y[t] - (level + p * trend + s)
-        sse += err * err
-        new_level = a * (y[t] - s) + (1 - a) * (level + p * trend)
-        trend = b_ * (new_level - level) + (1 - b_) * p * trend
-        season[:, j] = g * (y[t] - new_level) + (1 - g) * s
-        level = new_level
-    if not np.isfinite(sse).any():
-        return None
-    best = int(np.nanargmin(sse))
-    phi = p[best]
-    damp = np.cumsum(phi ** np.arange(1, horizon + 1))
-    idx = (n + np.arange(horizon)) % m
-    out = level[best] + damp * trend[best] + season[best, idx]
-    return out if np.isfinite(out).all() else None
+    for i, y in enumerate(ys):
+        Y[i, :n[i]] = y
+        first = y[:m].mean()
+        tr = (y[m:2 * m].mean() - first) / m if n[i] >= 2 * m else 0.0
+        # The first season's mean sits at its middle: de-trend its values for the seasonal
+        # start and step the level back to just before the first observation.
+        level0[i], trend0[i] = first - tr * (mid + 1), tr
+        season0[:, i] = y[:m] - (first + tr * (np.arange(m) - mid))
+    G = a.size
+    level = np.repeat(level0[:, None], G, axis=1)
+    trend = np.repeat(trend0[:, None], G, axis=1)
+    season = np.repeat(season0[:, :, None], G, axis=2)
+    sse = np.zeros((S, G))
+    one_a, one_b, one_g = 1 - a, 1 - b_, 1 - g
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(N):
+            live = (t < n)[:, None]
+            s = season[t % m]
+            yt = Y[:, t][:, None]
+            damped = level + p * trend
+            err = yt - damped - s
+            sse += np.where(live, err * err, 0.0)
+            new_level = a * (yt - s) + one_a * damped
+            new_trend = b_ * (new_level - level) + one_b * p * trend
+            season[t % m] = np.where(live, g * (yt - new_level) + one_g * s, s)
+            level = np.where(live, new_level, level)
+            trend = np.where(live, new_trend, trend)
+        results = []
+        for i in range(S):
+            row = np.where(np.isfinite(sse[i]), sse[i], np.inf)
+            if not np.isfinite(row).any():
+                results.append(None)
+                continue
+            k = int(np.argmin(row))
+            damp = np.cumsum(p[k] ** np.arange(1, horizon + 1))
+            fc = level[i, k] + damp * trend[i, k] + season[(n[i] + np.arange(horizon)) % m, i, k]
+            results.append(fc if np.isfinite(fc).all() else None)
+    return results
+
+
+def holt_winters_values(y: np.ndarray, horizon: int) -> np.ndarray | None:
+    """Holt-Winters forecast of one series (see `holt_winters_batch`)."""
+    return holt_winters_batch([np.asarray(y, dtype=float)], horizon)[0]
 
 
 def _line_values(y: np.ndarray, horizon: int) -> np.ndarray | None:
+    """Least-squares line on the bucket index, in closed form (exact for small whole numbers)."""
     n = len(y)
     if n < 2:
         return None
     x = np.arange(n, dtype=float)
-    b, a = np.polyfit(x, y, 1)
+    dx = x - x.mean()
+    b = float(np.dot(dx, y - y.mean()) / np.dot(dx, dx))
+    a = float(y.mean() - b * x.mean())
     out = a + b * (n - 1 + np.arange(1, horizon + 1))
     return out if np.isfinite(out).all() else None
 
 
+def _route(y: np.ndarray, horizon: int, smooth: np.ndarray | None) -> tuple[np.ndarray, str]:
+    """Forecast values and method for one dense series (smoothing result precomputed)."""
+    if len(y) == 1:
+        return y[:1], NEXT_PERIOD
+    if len(y) >= 4 and smooth is not None:
+        return smooth, HOLT_WINTERS
+    line = _line_values(y, horizon)
+    if line is not None:
+        return line, LINEAR
+    return np.full(horizon, y.mean()), MEAN
+
+
 def _fit_batches(keys: list[str], horizon: int):
     def fit(batches):
         for pdf in batches:
+            ys = []
+            for n, idx, vals in zip(pdf["n"], pdf["idx"], pdf["vals"]):
+                y = np.zeros(int(n))
+                y[np.asarray(idx, dtype=int)] = np.asarray(vals, dtype=float)
+                ys.append(y)
+            smoothed = holt_winters_batch(ys, horizon)
             out = {k: [] for k in keys}
-            out.update(last=[], h=[], qty=[], method=[])
-            for row in pdf.itertuples(index=False):
-                y = np.asarray(row.ys, dtype=float)
-                vals, method = holt_winters_values(y, horizon), HOLT_WINTERS
-                if vals is None:
-                    vals, method = _line_values(y, horizon), LINEAR
-                if vals is None:
-                    vals, method = np.full(horizon, y.mean() if len(y) else 0.0), MEAN
+            out.update(last=[], h=[], qty=[], method=[], buckets=[])
+            for r, (y, sm) in enumerate(zip(ys, smoothed)):
+                vals, method = _route(y, horizon, sm)
                 for h, v in enumerate(vals, start=1):
                     for k in keys:
-                        out[k].append(getattr(row, k))
-                    out["last"].append(row.last)
+                        out[k].append(pdf[k].iat[r])
+                    out["last"].append(pdf["last"].iat[r])
                     out["h"].append(h)
-                    out["qty"].append(max(0, int(v)))
+                    out["qty"].append(max(0, int(v)) if method != NEXT_PERIOD else int(v))
                     out["method"].append(method)
+                    out["buckets"].append(len(y))
             yield pd.DataFrame(out)
     return fit
 
 
-def holt_winters(series: DataFrame, keys: list[str], periods: int = 3, freq: str = "M",
-                 min_buckets: int = 4) -> DataFrame:
-    """Damped Holt-Winters forecast for every series with at least `min_buckets` buckets.
+def _fit(sparse: DataFrame, keys: list[str], periods: int, freq: str) -> DataFrame:
+    schema = ", ".join([f"{k} string" for k in keys]
+                       + ["last date", "h int", "qty long", "method string", "buckets int"])
+    # Spread whole series over a fixed number of tasks: the series table is small next to the
+    # rows it summarises, and adaptive coalescing would otherwise pack the fitting into one task.
+    tasks = max(8, sparse.sparkSession.sparkContext.defaultParallelism * 2)
+    fitted = (sparse.select(*keys, "last", "n", "idx", "vals").repartition(tasks, *keys)
+              .mapInPandas(_fit_batches(keys, periods), schema))
+    return fitted.select(*keys, "h", shift_period(F.col("last"), F.col("h"), freq).alias("period"),
+                         "qty", "method", "buckets")
+
 
-    keys must be string columns. A series whose fit fails falls back to a straight line, then
-    to its mean; `method` says which was used.
+def holt_winters(sparse: DataFrame, keys: list[str], periods: int = 3, freq: str = "M",
+                 min_buckets: int = 4) -> DataFrame:
+    """Damped Holt-Winters forecast for every series (`sparse_series` output) with at least
+    `min_buckets` buckets. keys must be string columns. A series whose fit fails falls back to
+    a straight line, then to its mean; `method` says which was used.
     """
-    arrays = (series.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.max("period").alias("last"),
-        F.transform(F.array_sort(F.collect_list(F.struct("idx", "qty"))), lambda s: s["qty"]).alias("ys"))
-        .where(F.col("n") >= min_buckets))
-    schema = ", ".join([f"{k} string" for k in keys] + ["last date", "h int", "qty long", "method string"])
-    fitted = arrays.select(*keys, "last", "ys").mapInPandas(_fit_batches(keys, periods), schema)
-    return fitted.select(*keys, "h", shift_period(F.col("last"), F.col("h"), freq).alias("period"), "qty", "method")
+    return _fit(sparse.where(F.col("n") >= min_buckets), keys, periods, freq).drop("buckets")
 
 
 def forecast(df: DataFrame, keys: list[str], date_col: str, value_col: str, periods: int = 3,
@@ -195,28 +289,19 @@ def forecast(df: DataFrame, keys: list[str], date_col: str, value_col: str, peri
 
     Buckets after resampling decide the method: none -> one row of 0 (Insufficient Data); one
     -> that bucket's whole value (Next Period); two or three -> straight line (Linear Trend);
-    four or more -> Holt-Winters, falling back to a line, then to the mean.
+    four or more -> Holt-Winters, falling back to a line, then to the mean. Every series with
+    buckets is fitted in one Arrow-batched pass.
     """
-    series = resample(df, keys, date_col, value_col, freq)
-    counts = series.groupBy(*keys).agg(F.count("*").alias("buckets"), F.max("period").alias("last"),
-                                       F.first("qty").alias("only"))
+    sparse = sparse_series(df, keys, date_col, value_col, freq)
     entities = df
     for k in keys:
         entities = entities.where(F.col(k).isNotNull())
     entities = entities.select(*keys).distinct()
-    none = entities.join(counts, keys, "left_anti").select(
+    none = entities.join(sparse.select(*keys), keys, "left_anti").select(
         *keys, F.lit(1).alias("h"), F.lit(None).cast("date").alias("period"), F.lit(0).cast("long").alias("qty"),
-        F.lit(INSUFFICIENT).alias("method"), F.lit(0).cast("long").alias("buckets"))
-    one = counts.where(F.col("buckets") == 1).select(
-        *keys, F.lit(1).alias("h"), shift_period(F.col("last"), F.lit(1), freq).alias("period"),
-        F.col("only").cast("long").alias("qty"), F.lit(NEXT_PERIOD).alias("method"), "buckets")
-    few = series.join(counts.where(F.col("buckets").between(2, 3)).select(*keys, "buckets"), keys)
-    line = (trend_forecast(few.drop("buckets"), keys, periods, freq)
-            .join(counts.select(*keys, "buckets"), keys).withColumn("method", F.lit(LINEAR)))
-    many = series.join(counts.where(F.col("buckets") >= 4).select(*keys), keys, "left_semi")
-    smooth = holt_winters(many, keys, periods, freq).join(counts.select(*keys, "buckets"), keys)
+        F.lit(INSUFFICIENT).alias("method"), F.lit(0).alias("buckets"))
     cols = [*keys, "h", "period", "qty", "method", "buckets"]
-    return none.select(*cols).unionByName(one.select(*cols)).unionByName(line.select(*cols)).unionByName(smooth.select(*cols))
+    return none.select(*cols).unionByName(_fit(sparse, keys, periods, freq).select(*cols))
 
 
 def forecast_insights(fc: DataFrame, keys: list[str]) -> DataFrame:
@@ -232,3 +317,8 @@ def forecast_insights(fc: DataFrame, keys: list[str]) -> DataFrame:
                     trend.alias("trend"), advice.alias("advice"),
                     F.format_string(PEAK_NOTE, F.col("peak.qty"), F.date_format("peak.period", "yyyy-MM-dd")).alias("peak_note"),
                     F.format_string(TREND_NOTE, trend).alias("trend_note"))
+
+
+# Functions of this module run inside Python workers (mapInPandas); pickle them by value
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

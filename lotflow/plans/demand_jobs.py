@@ -77,8 +77,8 @@ def _feeds(s: Stages) -> DataFrame:
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["source", "entity"]
-    series = FC.resample(_feeds(load_stages(spark, data_dir)), keys, "event_date", "qty", "M")
-    return FC.holt_winters(series, keys, 3, "M")
+    sparse = FC.sparse_series(_feeds(load_stages(spark, data_dir)), keys, "event_date", "qty", "M")
+    return FC.holt_winters(sparse, keys, 3, "M")
 
 
 def forecast_router(spark: SparkSession, data_dir: str) -> DataFrame:

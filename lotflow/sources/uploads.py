@@ -7,9 +7,12 @@ into one task or the driver.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from pyspark import cloudpickle
 
 BOM = "﻿"
 
@@ -163,3 +166,8 @@ def read_stage_csv(spark: SparkSession, path: str, columns: list[str], encoding:
     rows = raw.join(blocks.select("_file", "_block", "_first", "_before"), ["_file", "_block"])
     line = (F.lit(2) + F.col("_before") + F.col("_mid") - F.col("_first")).cast("long")
     return rows.where(F.col("_overflow").isNull()).select(line.alias("line_no"), *columns)
+
+
+# Functions of this module run inside Python workers (mapInPandas); pickle them by value
+# so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
