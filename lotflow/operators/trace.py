@@ -99,15 +99,8 @@ def hop_tags(to_stage: Column, days: Column, transit_days: int = 7, stock_days:
     )
 
 
-def _hop(i: Column, stops: Column, transit_days: int, stock_days: int) -> Column:
-    a, b = F.element_at(stops, i), F.element_at(stops, i + 1)
-    frm, to = _name(a["k"]), _name(b["k"])
-    days = F.datediff(b["d"], a["d"])
-    hop = F.when(to == F.lit(STOCK_DISPLAY), F.lit(STOCK_HOP)).otherwise(F.concat(frm, F.lit(ARROW), to))
-    tags = hop_tags(to, days, transit_days, stock_days)
-    return F.struct(i.cast("int").alias("hop_no"), frm.alias("from_stage"), to.alias("to_stage"),
-                    hop.alias("hop"), days.alias("days"), tags.alias("tags"),
-                    (F.size(tags) > 0).alias("is_anomaly"))
+_HOP_TYPE = ("array<struct<hop_no:int,from_stage:string,to_stage:string,hop:string,days:int,"
+             "tags:array<string>,is_anomaly:boolean>>")
 
 
 def batch_chains(stages: Stages, transit_days: int = 7, stock_days: int = 30,
@@ -117,6 +110,10 @@ def batch_chains(stages: Stages, transit_days: int = 7, stock_days: int = 30,
     Each stage contributes its first row (lowest line_no); a stage whose first row has no date
     drops out. Stages are ordered by date with stage order breaking ties (`order='stage'`
     keeps plain stage order, where negative hops become visible).
+
+    The per-batch arrays are built in steps (stops, neighbour pairs, hops, tags), each its own
+    projected column: expressions inside lambdas are not shared, so a step that referenced an
+    earlier step's expression would recompute it at every reference.
     """
     linked = linked_stages(stages)
     firsts = stage_firsts(linked.events())
@@ -126,16 +123,31 @@ def batch_chains(stages: Stages, transit_days: int = 7, stock_days: int = 30,
     )
     if order == "date":
         stops = F.array_sort(stops)
-    n = F.size(stops)
+    step = firsts.select("batch_id", stops.alias("stops")).where(F.size("stops") > 0)
+    step = step.select("batch_id", "stops", F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("stops") - 1, F.lit(1))),
+        lambda i: F.struct(i.cast("int").alias("hop_no"), F.element_at(F.col("stops"), i).alias("a"),
+                           F.element_at(F.col("stops"), i + 1).alias("b"))).alias("pairs"))
+    step = step.select("batch_id", F.transform("pairs", lambda p: F.struct(
+        p["hop_no"].alias("hop_no"), _name(p["a"]["k"]).alias("from_stage"), _name(p["b"]["k"]).alias("to_stage"),
+        F.datediff(p["b"]["d"], p["a"]["d"]).alias("days"))).alias("raw"), F.size("stops").alias("n"),
+        _name(F.col("stops")[0]["k"]).alias("only"))
+    step = step.select("batch_id", "n", "only", F.transform("raw", lambda h: F.struct(
+        h["hop_no"].alias("hop_no"), h["from_stage"].alias("from_stage"), h["to_stage"].alias("to_stage"),
+        F.when(h["to_stage"] == F.lit(STOCK_DISPLAY), F.lit(STOCK_HOP))
+         .otherwise(F.concat(h["from_stage"], F.lit(ARROW), h["to_stage"])).alias("hop"),
+        h["days"].alias("days"),
+        hop_tags(h["to_stage"], h["days"], transit_days, stock_days).alias("tags"))).alias("tagged"))
     start = F.array(F.struct(
-        F.lit(1).alias("hop_no"), _name(stops[0]["k"]).alias("from_stage"),
-        F.lit(None).cast("string").alias("to_stage"),
-        F.concat(_name(stops[0]["k"]), F.lit(" (Start)")).alias("hop"),
-        F.lit(0).alias("days"), F.array().cast("array<string>").alias("tags"),
-        F.lit(False).alias("is_anomaly")))
-    hops = F.when(n == 1, start).otherwise(
-        F.transform(F.sequence(F.lit(1), n - 1), lambda i: _hop(i, stops, transit_days, stock_days)))
-    return firsts.select("batch_id", n.alias("_n"), hops.alias("hops")).where(F.col("_n") > 0).drop("_n")
+        F.lit(1).alias("hop_no"), F.col("only").alias("from_stage"), F.lit(None).cast("string").alias("to_stage"),
+        F.concat(F.col("only"), F.lit(" (Start)")).alias("hop"), F.lit(0).alias("days"),
+        F.array().cast("array<string>").alias("tags"), F.lit(False).alias("is_anomaly")))
+    full = F.transform("tagged", lambda h: F.struct(
+        h["hop_no"].alias("hop_no"), h["from_stage"].alias("from_stage"), h["to_stage"].alias("to_stage"),
+        h["hop"].alias("hop"), h["days"].alias("days"), h["tags"].alias("tags"),
+        (F.size(h["tags"]) > 0).alias("is_anomaly")))
+    hops = F.when(F.col("n") == 1, start).otherwise(full).cast(_HOP_TYPE)
+    return step.select("batch_id", hops.alias("hops"))
 
 
 def _explode_hops(chains: DataFrame) -> DataFrame:
@@ -154,44 +166,53 @@ def flag_hops(stages: Stages, transit_days: int = 7, stock_days: int = 30) -> Da
         "batch_id", "hop_no", "hop", "days", "tags", "is_anomaly")
 
 
-def _summary_columns(hops: Column) -> list[Column]:
-    fastest = F.array_min(F.transform(hops, lambda h: F.struct(h["days"].alias("d"), h["hop_no"].alias("n"), h["hop"].alias("h"))))
-    slowest = F.array_max(F.transform(hops, lambda h: F.struct(h["days"].alias("d"), (-h["hop_no"]).alias("n"), h["hop"].alias("h"))))
+def _with_extremes(chains: DataFrame) -> DataFrame:
+    """Adds `fastest` / `slowest` (days, hop order, hop) and `bad` (anomalous hops) columns."""
+    return chains.select(
+        "*",
+        F.array_min(F.transform("hops", lambda h: F.struct(h["days"].alias("d"), h["hop_no"].alias("n"),
+                                                           h["hop"].alias("h")))).alias("fastest"),
+        F.array_max(F.transform("hops", lambda h: F.struct(h["days"].alias("d"), (-h["hop_no"]).alias("n"),
+                                                           h["hop"].alias("h")))).alias("slowest"),
+        F.filter("hops", lambda h: h["is_anomaly"]).alias("bad"))
+
+
+def _summary_columns() -> list[Column]:
+    hops = F.col("hops")
     return [
         F.size(hops).cast("int").alias("hop_count"),
         F.aggregate(hops, F.lit(0), lambda acc, h: acc + h["days"]).cast("int").alias("total_days"),
-        fastest["h"].alias("fastest_hop"), fastest["d"].cast("int").alias("fastest_days"),
-        slowest["h"].alias("slowest_hop"), slowest["d"].cast("int").alias("slowest_days"),
+        F.col("fastest.h").alias("fastest_hop"), F.col("fastest.d").cast("int").alias("fastest_days"),
+        F.col("slowest.h").alias("slowest_hop"), F.col("slowest.d").cast("int").alias("slowest_days"),
     ]
 
 
-def _digest_columns(hops: Column) -> list[Column]:
-    bad = F.filter(hops, lambda h: h["is_anomaly"])
-    items = F.transform(bad, lambda h: F.concat(h["hop"], F.lit(": "), F.array_join(h["tags"], ", ")))
-    return [F.size(bad).cast("int").alias("anomaly_count"),
-            F.when(F.size(bad) > 0, F.array_join(items, "; ")).alias("digest")]
+def _digest_columns() -> list[Column]:
+    items = F.transform("bad", lambda h: F.concat(h["hop"], F.lit(": "), F.array_join(h["tags"], ", ")))
+    return [F.size("bad").cast("int").alias("anomaly_count"),
+            F.when(F.size("bad") > 0, F.array_join(items, "; ")).alias("digest")]
 
 
 def chain_summary(stages: Stages) -> DataFrame:
     """Per batch: hop count, total days, fastest and slowest hop (ties to the lower hop_no)."""
-    return batch_chains(stages).select("batch_id", *_summary_columns(F.col("hops")))
+    return _with_extremes(batch_chains(stages)).select("batch_id", *_summary_columns())
 
 
 def anomaly_digest(stages: Stages, transit_days: int = 7, stock_days: int = 30) -> DataFrame:
     """Per batch with an anomalous hop: count and a `hop: tag, tag; hop: tag` line."""
-    return (batch_chains(stages, transit_days, stock_days)
-            .select("batch_id", *_digest_columns(F.col("hops")))
+    return (_with_extremes(batch_chains(stages, transit_days, stock_days))
+            .select("batch_id", *_digest_columns())
             .where(F.col("anomaly_count") > 0))
 
 
 def trace_batch_chains(stages: Stages, transit_days: int = 7, stock_days: int = 30) -> DataFrame:
     """Bulk trace report: one row per batch with its tagged hops, totals and digest."""
-    chains = batch_chains(stages, transit_days, stock_days)
-    hops = F.col("hops")
-    compact = F.transform(hops, lambda h: F.struct(h["hop"].alias("hop"), h["days"].alias("days"),
-                                                   h["tags"].alias("tags")))
-    return chains.select("batch_id", compact.alias("hops"), *_summary_columns(hops),
-                         *_digest_columns(hops))
+    chains = _with_extremes(batch_chains(stages, transit_days, stock_days))
+    compact = F.transform("hops", lambda h: F.struct(h["hop"].alias("hop"), h["days"].alias("days"),
+                                                     h["tags"].alias("tags")))
+    return chains.select("batch_id", *_summary_columns(), *_digest_columns(), compact.alias("compact")) \
+        .select("batch_id", F.col("compact").alias("hops"), "hop_count", "total_days", "fastest_hop", "fastest_days",
+                "slowest_hop", "slowest_days", "anomaly_count", "digest")
 
 
 # ------------------------------------------------------------------- manufacturing chains
@@ -212,26 +233,29 @@ def trace_chains(stages: Stages) -> DataFrame:
                 *[F.struct(F.lit(k).alias("k"), F.col(f"d{k}").alias("d"), F.col(f"l{k}").isNotNull().alias("p"))
                   for k in range(2, 7)]),
         lambda m: m["p"])
-    n = F.size(members)
+    # Each step is its own column so lambdas reference computed arrays, not expressions.
+    step = chained.select("batch_id", "start_line_no", members.alias("members"))
 
     def hop(i):
-        a, b = F.element_at(members, i), F.element_at(members, i + 1)
+        a, b = F.element_at(F.col("members"), i), F.element_at(F.col("members"), i + 1)
         unknown = a["d"].isNull() | b["d"].isNull()
         days = F.when(unknown, F.lit(0)).otherwise(F.datediff(b["d"], a["d"]))
         return F.struct(unknown.alias("unknown"), days.alias("days"), (b["k"] == 6).alias("shelf"))
 
-    hops = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1), hop)).otherwise(
+    n = F.size("members")
+    hops = F.when(n >= 2, F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), hop)).otherwise(
         F.array().cast("array<struct<unknown:boolean,days:int,shelf:boolean>>"))
+    step = step.select("batch_id", "start_line_no", hops.alias("hops"))
 
     def total(pred):
-        return F.aggregate(F.filter(hops, pred), F.lit(0), lambda acc, h: acc + h["days"]).cast("int")
+        return F.aggregate(F.filter("hops", pred), F.lit(0), lambda acc, h: acc + h["days"]).cast("int")
 
-    return chained.select(
+    return step.select(
         "batch_id", "start_line_no",
-        F.size(hops).cast("int").alias("hop_count"),
+        F.size("hops").cast("int").alias("hop_count"),
         total(lambda h: ~h["shelf"]).alias("total_transit_days"),
         total(lambda h: h["shelf"]).alias("total_shelf_days"),
-        F.size(F.filter(hops, lambda h: h["unknown"])).cast("int").alias("unknown_hops"),
+        F.size(F.filter("hops", lambda h: h["unknown"])).cast("int").alias("unknown_hops"),
     )
 
 
