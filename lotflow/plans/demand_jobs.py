@@ -11,7 +11,7 @@ from lotflow.operators import demand as D
 from lotflow.operators import forecast as FC
 from lotflow.operators.lifecycle import receipts_with_product as _rwp
 from lotflow.session import new_output_dir
-from lotflow.sources.stages import Stages, load_stages
+from lotflow.sources.stages import Stages, load_stages, report_stages
 
 RESAMPLE_FREQ = "M"
 
@@ -146,20 +146,21 @@ def _nest(df: DataFrame, key: str, name: str, *cols: str) -> DataFrame:
 
 def dealer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dealer with factory dispatches: history, next-month forecast, city sales (nested)."""
-    s = load_stages(spark, data_dir)
+    out = new_output_dir(spark, "dealer_report")
+    s = report_stages(spark, data_dir, f"{out}/_conformed")
     dealers = s.fd.where(F.col("dealer").isNotNull()).select("dealer").distinct()
     history = _nest(D.dispatch_history(s.fd), "dealer", "history", "rank", "line_no", "dispatch_date", "qty", "category")
     fc = _dealer_forecast(s).select("dealer", F.struct("period", "qty", "method", "expected_date", "cycle_status").alias("forecast"))
     cities = _nest(D.dealer_city_sales(s.dd), "dealer", "city_sales", "city", "total_sales", "performance")
     report = dealers.join(history, "dealer", "left").join(fc, "dealer", "left").join(cities, "dealer", "left")
-    out = new_output_dir(spark, "dealer_report")
-    report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 def retailer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per retailer with stock or receipts: stock history, forecasts, rankings, movers (nested)."""
-    s = load_stages(spark, data_dir)
+    out = new_output_dir(spark, "retailer_report")
+    s = report_stages(spark, data_dir, f"{out}/_conformed")
     retailers = (s.rs.select("retailer").unionByName(s.rr.select("retailer"))
                  .where(F.col("retailer").isNotNull()).distinct())
     history = _nest(D.stock_history(D.implied_sales(s.rs)), "retailer", "stock_history", "position", "as_on_date",
@@ -173,6 +174,5 @@ def retailer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = retailers
     for part in (history, rfc, ranking, pfc, mover):
         report = report.join(part, "retailer", "left")
-    out = new_output_dir(spark, "retailer_report")
-    report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")

@@ -9,7 +9,7 @@ from lotflow.operators import lifecycle as L
 from lotflow.operators import procurement as P
 from lotflow.session import new_output_dir
 from lotflow.sources.lookups import read_scenarios
-from lotflow.sources.stages import load_stages
+from lotflow.sources.stages import load_stages, report_stages
 
 # The planning date the jobs run with.
 AS_OF = "2025-07-01"
@@ -70,10 +70,10 @@ def dealer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested lifecycle report (replacing an earlier one) and return it."""
-    s = load_stages(spark, data_dir)
     out = new_output_dir(spark, "batch_lifecycle_report")
-    L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    s = report_stages(spark, data_dir, f"{out}/_conformed")
+    L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr).write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 # ------------------------------------------------------------------------- procurement
@@ -178,7 +178,9 @@ def procurement_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def procurement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested procurement report per batch (replacing an earlier one) and return it."""
-    s, f = _facts(spark, data_dir)
+    out = new_output_dir(spark, "procurement_report")
+    s = report_stages(spark, data_dir, f"{out}/_conformed")
+    f = P.batch_facts(s)
     plan = P.recommend_production(f, AS_OF)
     cities = P.city_facts(s, f)
     cv = P.city_velocity(cities)
@@ -197,6 +199,5 @@ def procurement_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(nest(P.distribution_plan(s.dd, plan), "distribution", "city", "dealer", "retailer", "share_pct", "allocated"), "batch_id", "left")
               .join(nest(P.city_allocation(cv, plan), "city_allocation", "city", "allocation_qty", "share_pct", "band", "timing_rule"), "batch_id", "left")
               .join(nest(P.retailer_allocation(rv, plan), "retailer_allocation", "retailer", "allocation_qty", "share_pct", "band"), "batch_id", "left"))
-    out = new_output_dir(spark, "procurement_report")
-    report.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")

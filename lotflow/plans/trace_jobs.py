@@ -88,8 +88,8 @@ def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_batch_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bulk trace report (replacing an earlier one) and return it."""
     out = new_output_dir(spark, "trace_batch_chains")
-    trace.trace_batch_chains(load_stages(spark, data_dir)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    trace.trace_batch_chains(load_stages(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
 
 
 def trace_chains(spark: SparkSession, data_dir: str) -> DataFrame:
