@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LAST_DAY_KEY = 2**31 - 1  # sorts rows without a date after every dated row
-
+from lotflow.operators.ordering import number_by_date
 
 def implied_sales(rs: DataFrame) -> DataFrame:
     """Per retailer, sales implied between consecutive stock snapshots.
@@ -23,21 +22,11 @@ def implied_sales(rs: DataFrame) -> DataFrame:
     """
     rows = rs.where(F.col("retailer").isNotNull()).select(
         "retailer", "line_no", F.col("event_date").alias("as_on_date"),
-        F.coalesce("stock", F.lit(0.0)).alias("stock"), F.coalesce("qty", F.lit(0.0)).alias("received"),
-        F.coalesce(F.unix_date("event_date"), F.lit(_LAST_DAY_KEY)).alias("dk"))
-    in_day = Window.partitionBy("retailer", "dk").orderBy("line_no")
-    rows = rows.withColumn("k", F.row_number().over(in_day)).withColumn("prev_in_day", F.lag("stock").over(in_day))
-    days = rows.groupBy("retailer", "dk").agg(F.count("*").alias("n"), F.max_by("stock", "line_no").alias("last_stock"))
-    by_day = Window.partitionBy("retailer").orderBy("dk")
-    days = days.select(
-        "retailer", "dk",
-        F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
-        F.lag("last_stock").over(by_day).alias("prev_day_stock"))
-    j = rows.join(days, ["retailer", "dk"])
-    prev = F.when(F.col("k") == 1, F.coalesce("prev_day_stock", "stock")).otherwise(F.col("prev_in_day"))
+        F.coalesce("stock", F.lit(0.0)).alias("stock"), F.coalesce("qty", F.lit(0.0)).alias("received"))
+    j = number_by_date(rows, ["retailer"], "as_on_date", ["line_no"], lag_cols=("stock",))
+    prev = F.coalesce("prev_stock", "stock")
     sales = F.greatest(prev + F.col("received") - F.col("stock"), F.lit(0.0))
-    return j.select("retailer", (F.col("before") + F.col("k")).cast("long").alias("row_no"), "line_no",
-                    "as_on_date", "stock", "received", sales.alias("sales"))
+    return j.select("retailer", "row_no", "line_no", "as_on_date", "stock", "received", sales.alias("sales"))
 
 
 def stock_history(sales: DataFrame, n: int = 7) -> DataFrame:
@@ -118,9 +107,9 @@ def product_history(ranking: DataFrame, receipts: DataFrame) -> DataFrame:
     """Receipt history (date order) of each ranked product of each retailer."""
     ranked = ranking.select("retailer", "product").distinct()
     rows = receipts.join(ranked, ["retailer", "product"], "left_semi")
-    w = Window.partitionBy("retailer", "product").orderBy(F.col("receipt_date").asc_nulls_last(), "rr_line_no", "fm_line_no")
-    return rows.select("retailer", "product", F.row_number().over(w).cast("int").alias("seq_no"), "receipt_date",
-                       F.coalesce("qty", F.lit(0.0)).cast("long").alias("qty"), "batch_id")
+    numbered = number_by_date(rows, ["retailer", "product"], "receipt_date", ["rr_line_no", "fm_line_no"])
+    return numbered.select("retailer", "product", F.col("row_no").cast("int").alias("seq_no"), "receipt_date",
+                           F.coalesce("qty", F.lit(0.0)).cast("long").alias("qty"), "batch_id")
 
 
 def dispatch_history(fd: DataFrame, n: int = 50) -> DataFrame:
