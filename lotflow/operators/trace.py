@@ -124,10 +124,12 @@ def batch_chains(stages: Stages, transit_days: int = 7, stock_days: int = 30,
     if order == "date":
         stops = F.array_sort(stops)
     step = firsts.select("batch_id", stops.alias("stops")).where(F.size("stops") > 0)
-    step = step.select("batch_id", "stops", F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("stops") - 1, F.lit(1))),
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.size("stops") - 1),
         lambda i: F.struct(i.cast("int").alias("hop_no"), F.element_at(F.col("stops"), i).alias("a"),
-                           F.element_at(F.col("stops"), i + 1).alias("b"))).alias("pairs"))
+                           F.element_at(F.col("stops"), i + 1).alias("b")))
+    no_pairs = F.array().cast("array<struct<hop_no:int,a:struct<d:date,k:int>,b:struct<d:date,k:int>>>")
+    step = step.select("batch_id", "stops", F.when(F.size("stops") >= 2, pairs).otherwise(no_pairs).alias("pairs"))
     step = step.select("batch_id", F.transform("pairs", lambda p: F.struct(
         p["hop_no"].alias("hop_no"), _name(p["a"]["k"]).alias("from_stage"), _name(p["b"]["k"]).alias("to_stage"),
         F.datediff(p["b"]["d"], p["a"]["d"]).alias("days"))).alias("raw"), F.size("stops").alias("n"),

@@ -153,7 +153,7 @@ def dealer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fc = _dealer_forecast(s).select("dealer", F.struct("period", "qty", "method", "expected_date", "cycle_status").alias("forecast"))
     cities = _nest(D.dealer_city_sales(s.dd), "dealer", "city_sales", "city", "total_sales", "performance")
     report = dealers.join(history, "dealer", "left").join(fc, "dealer", "left").join(cities, "dealer", "left")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -174,5 +174,5 @@ def retailer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = retailers
     for part in (history, rfc, ranking, pfc, mover):
         report = report.join(part, "retailer", "left")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")

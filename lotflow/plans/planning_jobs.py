@@ -72,7 +72,7 @@ def batch_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested lifecycle report (replacing an earlier one) and return it."""
     out = new_output_dir(spark, "batch_lifecycle_report")
     s = report_stages(spark, data_dir, f"{out}/_conformed")
-    L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr).write.mode("overwrite").parquet(f"{out}/report")
+    L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -199,5 +199,5 @@ def procurement_report(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(nest(P.distribution_plan(s.dd, plan), "distribution", "city", "dealer", "retailer", "share_pct", "allocated"), "batch_id", "left")
               .join(nest(P.city_allocation(cv, plan), "city_allocation", "city", "allocation_qty", "share_pct", "band", "timing_rule"), "batch_id", "left")
               .join(nest(P.retailer_allocation(rv, plan), "retailer_allocation", "retailer", "allocation_qty", "share_pct", "band"), "batch_id", "left"))
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")

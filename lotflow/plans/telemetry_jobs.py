@@ -62,8 +62,8 @@ def gps_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_output_dir(spark, "tracker_sync")
     exports = spark.read.schema(T.EXPORT_SCHEMA).parquet(f"{data_dir}/tracker_exports.parquet")
-    T.export_readings(exports).write.mode("append").parquet(f"{base}/telemetry")
-    T.device_registry(T.export_devices(exports)).write.mode("overwrite").parquet(f"{base}/registry")
+    T.export_readings(exports).write.parquet(f"{base}/telemetry")
+    T.device_registry(T.export_devices(exports)).write.parquet(f"{base}/registry")
     return spark.read.parquet(f"{base}/telemetry")
 
 
@@ -73,7 +73,7 @@ def device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = T.read_stream(spark, _source(data_dir, "tracker_exports"), T.EXPORT_SCHEMA)
     updates = T.webhook_devices(T.gps_events(hooks)).unionByName(T.export_devices(exports))
     T.start_upsert_table(T.device_registry(updates), f"{base}/registry", f"{base}/_chk").awaitTermination()
-    return spark.read.parquet(f"{base}/registry")
+    return T.read_upsert_table(spark, f"{base}/registry")
 
 
 def latest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def latest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = T.export_readings(T.read_stream(spark, _source(data_dir, "tracker_exports"), T.EXPORT_SCHEMA))
     latest = T.latest_telemetry(T.tagged_readings(sensor, hooks, exports))
     T.start_upsert_table(latest, f"{base}/latest", f"{base}/_chk").awaitTermination()
-    return spark.read.parquet(f"{base}/latest")
+    return T.read_upsert_table(spark, f"{base}/latest")
 
 
 def temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

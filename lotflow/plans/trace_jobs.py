@@ -18,9 +18,12 @@ LOGGED_AT = "2025-07-01 00:00:00"
 
 
 def conform_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one conformed table per stage (replacing earlier ones) and return their union."""
+    """Write one conformed table per stage as a new version, with a per-stage report of rows
+    whose date or quantity did not parse, and return the conformed rows."""
     out = new_output_dir(spark, "conformed")
-    paths = profile.write_conformed(load_raw_stages(spark, data_dir), out)
+    raw = load_raw_stages(spark, data_dir)
+    paths = profile.write_conformed(raw, f"{out}/tables")
+    profile.conform_report(raw).write.parquet(f"{out}/parse_report")
     frames = [spark.read.parquet(paths[s]) for s in STAGE_NAMES]
     result = frames[0]
     for f in frames[1:]:
@@ -88,7 +91,7 @@ def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_batch_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bulk trace report (replacing an earlier one) and return it."""
     out = new_output_dir(spark, "trace_batch_chains")
-    trace.trace_batch_chains(load_stages(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/report")
+    trace.trace_batch_chains(load_stages(spark, data_dir)).write.parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 

@@ -1,8 +1,9 @@
-"""The persistent anomaly log: an appendable Parquet table, idempotent per logging run.
+"""The persistent anomaly log: an append-only Parquet table, idempotent per logging time.
 
-Each run's rows land in their own `log_run` partition (derived from `logged_at`) and are
-written with dynamic partition overwrite, so rerunning a run replaces its partition instead
-of adding a second copy, and no run ever has to read the rest of the log.
+Rows are partitioned by `log_run` (derived from `logged_at`). Ids are determined by (batch,
+hop, logged_at), so a second copy could only sit in the same partition: before appending, a
+run reads just that partition's ids and appends only rows not yet logged. Nothing already in
+the log is rewritten or removed, and the rest of the log is never read.
 """
 
 from __future__ import annotations
@@ -26,10 +27,32 @@ LOG_SCHEMA = StructType([
 _RUN = "log_run"
 
 
+def _run_key(ts) -> F.Column:
+    return F.date_format(ts, "yyyyMMdd'T'HHmmss")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def append_anomalies(rows: DataFrame, path: str) -> None:
-    (rows.withColumn(_RUN, F.date_format("logged_at", "yyyyMMdd'T'HHmmss"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(_RUN).parquet(path))
+    """Append rows whose ids are not yet in the log (rows must share one `logged_at`)."""
+    spark = rows.sparkSession
+    new = rows.withColumn(_RUN, _run_key(F.col("logged_at")))
+    if _exists(spark, path):
+        runs = [r[0] for r in new.select(_RUN).distinct().limit(2).collect()]
+        if len(runs) > 1:
+            raise ValueError("append one logging time at a time")
+        if runs:
+            logged = read_anomaly_log_partition(spark, path, runs[0]).select("anomaly_id")
+            new = new.join(logged, "anomaly_id", "left_anti")
+    new.write.mode("append").partitionBy(_RUN).parquet(path)
+
+
+def read_anomaly_log_partition(spark: SparkSession, path: str, run: str) -> DataFrame:
+    schema = StructType(LOG_SCHEMA.fields + [StructField(_RUN, StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col(_RUN) == run)
 
 
 def read_anomaly_log(spark: SparkSession, path: str) -> DataFrame:

@@ -79,11 +79,15 @@ def conform_report(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_conformed(raw: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write one conformed Parquet table per stage (a rerun replaces them)."""
+    """Write one conformed Parquet table per stage into a new folder `out_dir`.
+
+    Each run writes its own folder and never touches an earlier one; the newest folder is the
+    current version, so a rerun replaces what readers see without deleting anything.
+    """
     paths = {}
     for stage in STAGE_NAMES:
         path = f"{out_dir}/{stage}"
-        conform(raw[stage], stage).select(*CONFORMED_COLUMNS).write.mode("overwrite").parquet(path)
+        conform(raw[stage], stage).select(*CONFORMED_COLUMNS).write.parquet(path)
         paths[stage] = path
     return paths
 
@@ -97,10 +101,10 @@ def entity_scan(events: DataFrame, column: str, value: str) -> DataFrame:
 
 
 def export_stage_rows(events: DataFrame, batches: DataFrame, path: str) -> None:
-    """Write the chosen batches' stage rows as JSON records, one folder per stage."""
+    """Write the chosen batches' stage rows as JSON records, one folder per stage, into a new folder."""
     rows = events.join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
     (rows.select("stage", "line_no", "batch_id", "dealer", "retailer", "city", "product", "category",
                  F.date_format("event_date", "yyyy-MM-dd").alias("event_date"), "qty", "stock")
-     .write.mode("overwrite").partitionBy("stage").json(path))
+     .write.partitionBy("stage").json(path))
 
 

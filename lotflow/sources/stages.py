@@ -155,7 +155,7 @@ def load_stages(spark: SparkSession, data_dir: str) -> Stages:
 
 def write_stages(stages: Stages, out_dir: str) -> None:
     """Write all conformed stages (with helper columns) in one job, partitioned by stage."""
-    stages.events().write.mode("overwrite").partitionBy("stage").parquet(out_dir)
+    stages.events().write.partitionBy("stage").parquet(out_dir)
 
 
 def read_stages(spark: SparkSession, out_dir: str) -> Stages:

@@ -9,8 +9,13 @@ The `start_*` functions wire them into Structured Streaming queries:
   failure rewrites the same partition, so a restart from the checkpoint neither loses nor
   repeats rows.
 * the device registry and the latest reading per device are stateful aggregations (one row
-  per device, kept in the checkpointed state store) written in complete mode, so the table is
-  current after every micro-batch.
+  per device, kept in the checkpointed state store) emitted in complete mode. Each micro-batch
+  publishes the whole table as a new `version=<batch id>` partition and readers take the
+  newest version, so the table is current after every micro-batch and no earlier version is
+  ever deleted.
+
+Only a replay of the same micro-batch by the same query rewrites anything: its own
+`stream_batch` or `version` partition, which makes the sinks idempotent under restarts.
 """
 
 from __future__ import annotations
@@ -235,8 +240,17 @@ def start_alerts(messages: DataFrame, alerts_path: str, checkpoint: str, limit:
 
 
 def start_upsert_table(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Publish a one-row-per-key streaming aggregate as a table, rewritten after each batch."""
+    """Publish a one-row-per-key streaming aggregate as a new table version after each batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        (batch.withColumn("version", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(path))
     return _trigger(aggregated.writeStream.outputMode("complete").foreachBatch(write)
                     .option("checkpointLocation", checkpoint), available_now).start()
+
+
+def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table published by `start_upsert_table`."""
+    df = spark.read.parquet(path)
+    newest = df.agg(F.max("version")).first()[0]
+    return df.where(F.col("version") == newest).drop("version")

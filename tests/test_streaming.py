@@ -38,7 +38,7 @@ def test_registry_and_latest_match_batch_form(spark, sf0001, tmp_path):
     T.start_upsert_table(registry, f"{base}/registry", f"{base}/chk").awaitTermination()
     batch_hooks = spark.read.schema(T.WEBHOOK_SCHEMA).parquet(os.path.join(sf0001, "gps_webhooks.parquet"))
     want = T.device_registry(T.webhook_devices(T.gps_events(batch_hooks)))
-    got = spark.read.parquet(f"{base}/registry")
+    got = T.read_upsert_table(spark, f"{base}/registry")
     assert got.count() == want.count() > 0
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
