@@ -46,22 +46,43 @@ def stage_points(events: DataFrame, coords: DataFrame) -> DataFrame:
     return _geocode(pts, coords).drop("city_key")
 
 
-def movements(events: DataFrame) -> DataFrame:
-    """Edges between every point of stage s and every point of stage s + 1 of the same batch.
-
-    Dispatch -> receipt and receipt -> dispatch at dealers (from stages 2 and 3) drop pairs whose
-    dealers are both known and differ. Signed transit days, 0 when a date is missing. This is an
-    equi-join on (batch_id, stage); adaptive skew handling splits an oversized batch.
+def movements(events: DataFrame, pairing: str = "batch") -> DataFrame:
+    """Edges between points of stage s and stage s + 1 of the same batch, with signed days.
+
+    `pairing='batch'` pairs every point of a stage with every point of the next stage of the
+    batch; from stages 2 and 3 (dealer hops) pairs whose dealers are both known and differ are
+    dropped. This grows with the square of a batch's rows per stage. `pairing='party'` pairs
+    only rows that share the party the hop moves through - the dealer into and out of dealer
+    receipt, the retailer out of dealer dispatch and into stock, the batch alone from
+    manufacturing - which keeps edges proportional to rows. Days are 0 when a date is missing.
+    Both forms are equi-joins; adaptive skew handling splits an oversized key.
     """
+    if pairing not in ("batch", "party"):
+        raise ValueError("pairing must be 'batch' or 'party'")
     pts = _points(events)
-    a = pts.where(F.col("stage_no") <= 5).select(
-        "batch_id", (F.col("stage_no") + 1).alias("join_stage"), F.col("stage_no").alias("from_stage_no"),
-        F.col("line_no").alias("from_line_no"), F.col("city").alias("from_city"),
-        F.col("event_date").alias("from_date"), F.col("dealer").alias("from_dealer"))
-    b = pts.where(F.col("stage_no") >= 2).select(
-        "batch_id", F.col("stage_no").alias("join_stage"), F.col("line_no").alias("to_line_no"),
-        F.col("city").alias("to_city"), F.col("event_date").alias("to_date"), F.col("dealer").alias("to_dealer"))
-    j = a.join(b, ["batch_id", "join_stage"])
+    party = pairing == "party"
+
+    def side(stage_cond, stage_col, prefix, dealer_from, retailer_from):
+        cols = [
+            "batch_id", stage_col.alias("join_stage"), F.col("line_no").alias(f"{prefix}_line_no"),
+            F.col("city").alias(f"{prefix}_city"), F.col("event_date").alias(f"{prefix}_date"),
+            F.col("dealer").alias(f"{prefix}_dealer"),
+            # a missing party is null and so pairs with nothing
+            F.when(F.col("stage_no").isin(*dealer_from), F.col("dealer"))
+             .when(F.col("stage_no").isin(*retailer_from), F.col("retailer")).alias("party")
+            if party else F.lit("").alias("party"),
+        ]
+        return pts.where(stage_cond).select(*cols)
+
+    # The "from" side of hop s uses its stage s row; the "to" side its stage s + 1 row.
+    a = side(F.col("stage_no") <= 5, F.col("stage_no") + 1, "from", (2, 3), (4, 5)) \
+        .withColumn("from_stage_no", F.col("join_stage") - 1)
+    b = side(F.col("stage_no") >= 2, F.col("stage_no"), "to", (3, 4), (5, 6))
+    if party:
+        # a hop out of manufacturing has no party to share; it pairs on the batch alone
+        a = a.withColumn("party", F.when(F.col("from_stage_no") == 1, F.lit("")).otherwise(F.col("party")))
+        b = b.withColumn("party", F.when(F.col("join_stage") == 2, F.lit("")).otherwise(F.col("party")))
+    j = a.join(b, ["batch_id", "join_stage", "party"])
     clash = (F.col("from_stage_no").isin(2, 3) & F.col("from_dealer").isNotNull() & F.col("to_dealer").isNotNull()
              & (F.col("from_dealer") != F.col("to_dealer")))
     days = F.coalesce(F.datediff("to_date", "from_date"), F.lit(0))

@@ -32,16 +32,25 @@ def first_receipts(rr: DataFrame) -> DataFrame:
     )
 
 
-def stock_with_links(rr: DataFrame, rs: DataFrame) -> DataFrame:
-    """Stock rows with batch ids filled in from matching first receipts.
+def _receipt_keys(rr: DataFrame, receipts: str) -> DataFrame:
+    if receipts == "first":
+        return first_receipts(rr)
+    if receipts == "all":
+        return rr.where(F.col("batch_id").isNotNull()).select("batch_id", "retailer", "qty").distinct()
+    raise ValueError("receipts must be 'first' or 'all'")
+
+
+def stock_with_links(rr: DataFrame, rs: DataFrame, receipts: str = "first") -> DataFrame:
+    """Stock rows with batch ids filled in from matching retailer receipts.
 
     Rows with their own batch_id pass through (linked false, candidates 0). A row without one
-    joins every batch whose first receipt has the same (retailer, quantity): one output row
-    per match (linked true, candidates = matches); unmatched rows stay once with a null batch.
-    The join is an equi-join on (retailer, qty); a hot key on the stock side is split by
-    adaptive skew-join handling rather than funnelled into one task.
+    joins every batch whose receipt has the same (retailer, quantity) - the batch's first
+    receipt by default, or any of its receipts with `receipts='all'`: one output row per match
+    (linked true, candidates = matches); unmatched rows stay once with a null batch. The join
+    is an equi-join on (retailer, qty); a hot key on the stock side is split by adaptive
+    skew-join handling rather than funnelled into one task.
     """
-    keys = first_receipts(rr).where(F.col("retailer").isNotNull() & F.col("qty").isNotNull())
+    keys = _receipt_keys(rr, receipts).where(F.col("retailer").isNotNull() & F.col("qty").isNotNull())
     counted = keys.join(keys.groupBy("retailer", "qty").agg(F.count("*").cast("int").alias("candidates")),
                         ["retailer", "qty"])
     own = (rs.where(F.col("batch_id").isNotNull())
@@ -59,9 +68,9 @@ def stock_with_links(rr: DataFrame, rs: DataFrame) -> DataFrame:
     return own.unionByName(linked)
 
 
-def link_stock(rr: DataFrame, rs: DataFrame) -> DataFrame:
+def link_stock(rr: DataFrame, rs: DataFrame, receipts: str = "first") -> DataFrame:
     """(line_no, batch_id, linked, candidates) for every stock row and each of its matches."""
-    return stock_with_links(rr, rs).select("line_no", "batch_id", "linked", "candidates")
+    return stock_with_links(rr, rs, receipts).select("line_no", "batch_id", "linked", "candidates")
 
 
 def linked_stages(stages: Stages) -> Stages:
