@@ -171,3 +171,57 @@ def read_stage_csv(spark: SparkSession, path: str, columns: list[str], encoding:
 # Functions of this module run inside Python workers (mapInPandas); pickle them by value
 # so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _pick(headers: list[str], matches: dict[str, str], fields: list[str], *words: str,
+          avoid: tuple[str, ...] = ()) -> str | None:
+    """The matched header of the first field present, else the first header containing all words."""
+    for f in fields:
+        if matches.get(f):
+            return matches[f]
+    for h in headers:
+        low = h.lower()
+        if words and all(w in low for w in words) and not any(a in low for a in avoid):
+            return h
+    return None
+
+
+def stage_columns_from_headers(stage: str, headers: list[str], matches: dict[str, str]) -> dict[str, str | None]:
+    """Which uploaded header feeds each raw column of `stage` (None when the file lacks it).
+
+    Dates prefer the stage's own date field, then manufacturing, dispatch, receipt and stock
+    dates, the generic date, and finally any header with "date". The batch id falls back to a
+    header with "batch" and "id"; the product to the first header that names a product and is
+    not a date, id, category or location.
+    """
+    from lotflow.sources.stages import FIELD_SOURCES, RAW_COLUMNS
+
+    own_date = {"factory_manufacturing": "manufacturing_date", "factory_dispatch": "dispatch_date",
+                "dealer_receipt": "receipt_date", "dealer_dispatch": "dispatch_date",
+                "retailer_receipt": "receipt_date", "retailer_stock": "stock_date"}[stage]
+    date_order = [own_date] + [f for f in ("manufacturing_date", "dispatch_date", "receipt_date", "stock_date", "date")
+                               if f != own_date]
+    src = FIELD_SOURCES[stage]
+    by_field = {
+        "batch_id": _pick(headers, matches, ["batch_id"], "batch", "id"),
+        "date": _pick(headers, matches, date_order, "date"),
+        "city": _pick(headers, matches, ["city"], "city"),
+        "retailer": _pick(headers, matches, ["retailer_name"], "retailer"),
+        "qty": _pick(headers, matches, ["received_quantity"], "quantity") or _pick(headers, {}, [], "qty"),
+        "dealer": _pick(headers, {}, [], "dealer"),
+        "stock": _pick(headers, {}, [], "stock", avoid=("date", "as_on")),
+        "product": _pick(headers, {}, [], "product", avoid=("date", "id", "cat", "loc")),
+        "category": _pick(headers, {}, [], "cat"),
+    }
+    out = {"batch_id": by_field["batch_id"]}
+    for field, raw in src.items():
+        out[raw] = by_field.get(field)
+    return {c: out.get(c) for c in RAW_COLUMNS[stage]}
+
+
+def as_raw_stage(df: DataFrame, stage: str, columns: dict[str, str | None]) -> DataFrame:
+    """An uploaded table reshaped to a raw stage table (all text, `line_no` kept) for conforming."""
+    from lotflow.sources.stages import RAW_COLUMNS
+
+    return df.select("line_no", *[(F.col(f"`{columns[c]}`") if columns.get(c) else F.lit(None)).cast("string").alias(c)
+                                  for c in RAW_COLUMNS[stage]])

@@ -33,3 +33,20 @@ def test_read_stage_csv_skips_long_rows_and_pads_short_ones(spark, tmp_path):
     f = _write(tmp_path / "s.csv", "a,b,c\n1,2,3\n4,5,6,7\n8,9\n10,11,12\n")
     rows = [tuple(r) for r in uploads.read_stage_csv(spark, f, ["a", "b", "c"]).orderBy("line_no").collect()]
     assert rows == [(2, "1", "2", "3"), (4, "8", "9", None), (5, "10", "11", "12")]
+
+
+def test_uploaded_file_conforms_like_a_stage_table(spark, tmp_path):
+    from lotflow.sources.stages import conform
+
+    # an invented receipt file with synonym headers and one bad quantity
+    f = _write(tmp_path / "r.csv", "Lot No,Store_Name,Town,Date Received,Received Qty\nBF1, Shop A ,Pune,4-3-2024,12\n"
+                                   "BF2,Shop B,Agra,31-02-2024,abc\n")
+    headers = [r.header for r in uploads.header_table(spark, [f]).orderBy("position").collect()]
+    matches = {r.field: r.header for r in uploads.match_headers(uploads.header_table(spark, [f])).collect()}
+    cols = uploads.stage_columns_from_headers("retailer_receipt", headers, matches)
+    assert cols == {"batch_id": "Lot No", "rr_retailer_name": "Store_Name", "rr_city": "Town",
+                    "rr_receipt_date": "Date Received", "rr_received_quantity": "Received Qty"}
+    raw = uploads.as_raw_stage(uploads.read_stage_csv(spark, f, headers), "retailer_receipt", cols)
+    rows = {r.batch_id: r for r in conform(raw, "retailer_receipt").collect()}
+    assert (rows["BF1"].retailer, str(rows["BF1"].event_date), rows["BF1"].qty) == ("Shop A", "2024-03-04", 12.0)
+    assert (rows["BF2"].event_date, rows["BF2"].qty) == (None, 0.0)
