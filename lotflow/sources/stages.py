@@ -196,8 +196,3 @@ def report_stages(spark: SparkSession, data_dir: str, out_dir: str) -> Stages:
         write_stages(load_stages(spark, data_dir), out_dir)
         return read_stages(spark, out_dir)
     return load_stages(spark, data_dir)
-
-
-def conformed_only(df: DataFrame) -> DataFrame:
-    """Drop helper columns, keeping the canonical conformed shape."""
-    return df.select(*CONFORMED_COLUMNS)
