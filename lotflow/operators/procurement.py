@@ -373,10 +373,10 @@ def procurement_brief(facts: DataFrame, plan: DataFrame, city_alloc: DataFrame,
     empty = F.array().cast("array<string>")
     restricted = F.coalesce(F.col("restricted"), empty)
     at_risk = F.coalesce(F.col("at_risk"), empty)
-    verdict = F.when(F.col("needed"), F.lit("Production needed")).otherwise(F.lit("Stock sufficient"))
+    sufficiency = F.when(F.col("needed"), F.lit("Production needed")).otherwise(F.lit("Stock sufficient"))
     text = F.format_string(
         "%s. Cover %.1f days. Quantity %d units, start %s. Top cities: %s. Restricted: %s. At-risk retailers: %s.",
-        verdict, F.col("cover_days"), F.col("quantity"),
+        sufficiency, F.col("cover_days"), F.col("quantity"),
         F.when(F.col("immediate"), F.lit("immediately")).otherwise(F.date_format("start_date", "yyyy-MM-dd")),
         F.coalesce(F.nullif(F.array_join(top_cities, ", "), F.lit("")), F.lit("none")),
         F.coalesce(F.nullif(F.array_join(restricted, ", "), F.lit("")), F.lit("none")),
