@@ -140,7 +140,9 @@ def batch_shelf_status(header: DataFrame, shelf: DataFrame, rr: DataFrame) -> Da
                        shelf_status(remaining, F.col("shelf_life_days")).alias("status"))
 
 
-def dealer_profiles(fm: DataFrame, fd: DataFrame, dr: DataFrame, dd: DataFrame, rr: DataFrame) -> DataFrame:
+def dealer_profiles(fm: DataFrame, fd: DataFrame, dr: DataFrame, dd: DataFrame, rr: DataFrame,
+                    header: DataFrame | None = None, shelf: DataFrame | None = None,
+                    rtransit: DataFrame | None = None, quadrants: DataFrame | None = None) -> DataFrame:
     """Per (batch, dealer) with a factory dispatch and a dated outbound shipment.
 
     From the last dispatch to the dealer: quantity, date, location and season. days_elapsed runs
@@ -148,9 +150,11 @@ def dealer_profiles(fm: DataFrame, fd: DataFrame, dr: DataFrame, dd: DataFrame,
     remaining = shelf life - elapsed, graded, then floored at 0. Legs: factory -> dealer (last
     receipt - last dispatch) and holding (latest outbound - last receipt), both floored at 0.
     last_mile_days is the mean of the dealer's rounded quadrant transit means, else 0.
+    Frames a caller already built (header, shelf life, retailer transit, quadrants) can be
+    passed in, so a report that also shows them computes each once.
     """
-    header = batch_header(fm)
-    shelf = shelf_life_days(header)
+    header = header if header is not None else batch_header(fm)
+    shelf = shelf if shelf is not None else shelf_life_days(header)
     key = ["batch_id", "dealer"]
     last_fd = (fd.where(_nn(*key)).groupBy(*key)
                .agg(F.max_by(F.struct("qty", "event_date", "city"), "line_no").alias("f"))
@@ -160,11 +164,12 @@ def dealer_profiles(fm: DataFrame, fd: DataFrame, dr: DataFrame, dd: DataFrame,
                .agg(F.max_by("event_date", "line_no").alias("receipt_date")))
     outbound = (dd.where(_nn(*key) & F.col("event_date").isNotNull()).groupBy(*key)
                 .agg(F.max("event_date").alias("latest_outbound")))
-    rt = retailer_transit(rr, dd)
+    rt = rtransit if rtransit is not None else retailer_transit(rr, dd)
     last_rr = (rt.groupBy("batch_id", "retailer").agg(F.max_by("receipt_date", "line_no").alias("rdate")))
     reached = (dd.where(_nn(*key, "retailer")).select(*key, "retailer").distinct()
                .join(last_rr, ["batch_id", "retailer"]).groupBy(*key).agg(F.max("rdate").alias("last_retail")))
-    quads = city_quadrants(dd, rt).groupBy(*key).agg(F.avg("avg_transit").alias("last_mile"))
+    quads = (quadrants if quadrants is not None else city_quadrants(dd, rt)) \
+        .groupBy(*key).agg(F.avg("avg_transit").alias("last_mile"))
     rows = (last_fd.join(outbound, key).join(last_dr, key, "left").join(reached, key, "left")
             .join(quads, key, "left").join(header.select("batch_id", "mfg_date"), "batch_id", "left")
             .join(shelf, "batch_id", "left"))
@@ -204,10 +209,11 @@ def batch_lifecycle_report(fm: DataFrame, fd: DataFrame, dr: DataFrame, dd: Data
     ships = _nested(dealer_dispatches(dd), "shipments", "line_no", "dealer", "retailer", "city", "qty", "dispatch_date")
     rt = retailer_transit(rr, dd)
     retail = _nested(rt, "retailer_receipts", "line_no", "retailer", "city", "receipt_date", "transit_days", "status")
-    profiles = _nested(dealer_profiles(fm, fd, dr, dd, rr), "dealer_profiles", "dealer", "location", "dispatch_qty",
-                       "days_elapsed", "remaining_days", "status", "season", "factory_to_dealer_days",
-                       "holding_days", "last_mile_days")
-    quads = _nested(city_quadrants(dd, rt), "quadrants", "dealer", "city", "sales", "avg_transit", "insight")
+    quadrant_rows = city_quadrants(dd, rt)
+    profiles = _nested(dealer_profiles(fm, fd, dr, dd, rr, header, shelf, rt, quadrant_rows), "dealer_profiles", "dealer",
+                       "location", "dispatch_qty", "days_elapsed", "remaining_days", "status", "season",
+                       "factory_to_dealer_days", "holding_days", "last_mile_days")
+    quads = _nested(quadrant_rows, "quadrants", "dealer", "city", "sales", "avg_transit", "insight")
     metrics = transit_metrics(dt, rt)
     out = header.join(status, "batch_id", "left")
     for part in (metrics, dwell, receipts, ships, retail, profiles, quads):
