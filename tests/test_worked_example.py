@@ -141,3 +141,31 @@ def test_small_series(spark):
     f = FC.trend_forecast(FC.resample(line, ["k"], "d", "v", "M"), ["k"], 3, "M").orderBy("h").collect()
     assert [r.qty for r in f] == [40, 50, 60]
     assert [r.period for r in f] == [dt.date(2024, 4, 30), dt.date(2024, 5, 31), dt.date(2024, 6, 30)]
+
+
+def test_dealer_profiles(stages):
+    got = {r.dealer: r for r in L.dealer_profiles(stages.fm, stages.fd, stages.dr, stages.dd, stages.rr).collect()}
+    da, db = got["DA"], got["DB"]
+    assert (da.days_elapsed, da.remaining_days, da.factory_to_dealer_days, da.holding_days, da.last_mile_days) == (26, 244, 3, 14, 4.5)
+    assert (db.days_elapsed, db.remaining_days, db.factory_to_dealer_days, db.holding_days, db.last_mile_days) == (27, 243, 10, 10, 3.0)
+    assert {da.status, db.status} == {"Fresh"} and {da.season, db.season} == {"Winter"}
+
+
+def test_procurement_brief(stages, facts):
+    plan = P.recommend_production(facts, AS_OF)
+    cv = P.city_allocation(P.city_velocity(P.city_facts(stages, facts)), plan)
+    rv = P.retailer_velocity(P.retailer_positions(stages, facts))
+    b = P.procurement_brief(facts, plan, cv, rv).collect()[0]
+    assert (b.production_needed, b.quantity, b.top_cities) == (True, 413, ["Pune", "Delhi", "Mumbai"])
+    assert (b.restricted_cities, b.at_risk_retailers) == (["Mumbai"], ["RC"])
+    assert b.brief.startswith("Production needed. Cover 6.9 days. Quantity 413 units, start immediately.")
+
+
+def test_batch_flow_links_through_parties(stages):
+    from lotflow.operators import geo
+
+    coords = stages.fm.sparkSession.createDataFrame([("pune", 18.5, 73.9)], "city_key string, lat double, lon double")
+    flows = {(r.from_stage_no, r.from_city, r.to_city): r for r in geo.batch_flow(stages.events(), coords).collect()}
+    assert set(k for k in flows if k[0] == 4) == {(4, "Pune", "Pune"), (4, "Delhi", "Delhi"), (4, "Mumbai", "Mumbai")}
+    assert flows[(4, "Delhi", "Delhi")].avg_transit_days == 7.0 and flows[(1, "Kolhapur", "Pune")].dealers_involved == 2
+    assert flows[(1, "Kolhapur", "Pune")].from_lat == 20.5937 and flows[(1, "Kolhapur", "Pune")].to_lat == 18.5
