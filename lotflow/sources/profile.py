@@ -47,29 +47,35 @@ def distinct_values(df: DataFrame, column: str, page: int = 1, per_page: int = 5
 
 
 def stage_validation(raw: dict[str, DataFrame]) -> DataFrame:
-    """Per stage: rows, null keys, bad and null dates, zeroed quantities, repeats, padding."""
+    """Per stage: rows, null keys, bad and null dates, zeroed quantities, repeats, padding.
+
+    All stages go through one grouped aggregation keyed by stage. A repeated row equals an
+    earlier one in every column but line_no, so each row's other columns are encoded as JSON
+    text (exact and injective for one stage's fixed columns) and counted distinct.
+    """
     parts = []
     for stage in STAGE_NAMES:
         df = raw[stage]
         src = FIELD_SOURCES[stage]
         date_raw = F.col(src["date"])
         date_txt = trim_blanks(date_raw)
-        conformed_date = parse_date(date_raw)
-        counts = df.agg(
-            F.count("*").alias("rows"),
-            F.count_if(clean_key(F.col("batch_id")).isNull()).alias("null_batch_ids"),
-            F.count_if(date_txt.isNotNull() & (date_txt != "") & conformed_date.isNull()).alias("bad_dates"),
-            F.count_if(conformed_date.isNull()).alias("null_dates"),
-            F.count_if(quantity_is_junk(F.col(src["qty"]))).alias("zeroed_quantities"),
-            F.count_if(F.col("batch_id").isNotNull() & (F.col("batch_id") != trim_blanks("batch_id"))).alias("padded_keys"),
-            # a repeated row equals an earlier one in every column but line_no
-            F.count_distinct(F.struct(*[c for c in df.columns if c != "line_no"])).alias("distinct_rows"),
-        )
-        parts.append(counts.select(
-            F.lit(stage).alias("stage"), "rows", "null_batch_ids", "bad_dates", "null_dates",
-            "zeroed_quantities", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-            "padded_keys"))
-    return reduce(DataFrame.unionByName, parts)
+        parts.append(df.select(
+            F.lit(stage).alias("stage"),
+            clean_key(F.col("batch_id")).isNull().alias("null_batch"),
+            (date_txt.isNotNull() & (date_txt != "") & parse_date(date_raw).isNull()).alias("bad_date"),
+            parse_date(date_raw).isNull().alias("null_date"),
+            quantity_is_junk(F.col(src["qty"])).alias("junk_qty"),
+            (F.col("batch_id").isNotNull() & (F.col("batch_id") != trim_blanks("batch_id"))).alias("padded"),
+            F.to_json(F.struct(*[c for c in df.columns if c != "line_no"])).alias("row_text"),
+        ))
+    rows = reduce(DataFrame.unionByName, parts)
+    g = rows.groupBy("stage").agg(
+        F.count("*").alias("rows"), F.count_if("null_batch").alias("null_batch_ids"),
+        F.count_if("bad_date").alias("bad_dates"), F.count_if("null_date").alias("null_dates"),
+        F.count_if("junk_qty").alias("zeroed_quantities"), F.count_if("padded").alias("padded_keys"),
+        F.count_distinct("row_text").alias("distinct_rows"))
+    return g.select("stage", "rows", "null_batch_ids", "bad_dates", "null_dates", "zeroed_quantities",
+                    (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "padded_keys")
 
 
 def conform_report(raw: dict[str, DataFrame]) -> DataFrame:
