@@ -18,7 +18,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
@@ -304,6 +304,25 @@ def forecast(df: DataFrame, keys: list[str], date_col: str, value_col: str, peri
     return none.select(*cols).unionByName(_fit(sparse, keys, periods, freq).select(*cols))
 
 
+def with_insights(fc: DataFrame, keys: list[str]) -> DataFrame:
+    """Forecast rows with their series' peak, trend and advice attached, in one pass.
+
+    The same figures as `forecast_insights`, computed by window aggregates over each series
+    (a handful of rows) instead of an aggregate joined back, so the forecast is not computed
+    twice.
+    """
+    w = Window.partitionBy(*keys)
+    dated = F.col("period").isNotNull()
+    peak = F.max_by(F.when(dated, F.struct("period", "qty")), F.when(dated, F.struct("qty", (-F.col("h")).alias("nh")))).over(w)
+    first = F.min_by(F.when(dated, F.col("qty")), F.when(dated, F.col("h"))).over(w)
+    last = F.max_by(F.when(dated, F.col("qty")), F.when(dated, F.col("h"))).over(w)
+    trend = (F.when(last > first * 1.1, "Increasing").when(last < first * 0.9, "Decreasing")
+             .when(first.isNotNull(), "Stable"))
+    advice = F.element_at(F.create_map(*[F.lit(x) for kv in TREND_ADVICE.items() for x in kv]), trend)
+    return fc.select("*", peak["period"].alias("peak_period"), peak["qty"].alias("peak_qty"),
+                     trend.alias("trend"), advice.alias("advice"))
+
+
 def forecast_insights(fc: DataFrame, keys: list[str]) -> DataFrame:
     """Per forecast series: total, peak period (earliest on ties), trend and stock advice."""
     g = fc.where(F.col("period").isNotNull()).groupBy(*keys).agg(

@@ -112,10 +112,8 @@ def _product_forecast(s: Stages) -> DataFrame:
     ranked = D.product_ranking(totals).select("retailer", "product").distinct()
     receipts = _rwp(s.rr, s.fm).join(ranked, ["retailer", "product"], "left_semi")
     keys = ["retailer", "product"]
-    fc = FC.forecast(receipts, keys, "receipt_date", "qty", 12, "W")
-    insights = FC.forecast_insights(fc, keys)
-    return (fc.join(totals.withColumnRenamed("total_qty", "history_total"), keys, "left")
-            .join(insights.select(*keys, "peak_period", "peak_qty", "trend", "advice"), keys, "left"))
+    fc = FC.with_insights(FC.forecast(receipts, keys, "receipt_date", "qty", 12, "W"), keys)
+    return fc.join(totals.withColumnRenamed("total_qty", "history_total"), keys, "left")
 
 
 def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
