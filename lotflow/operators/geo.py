@@ -17,9 +17,14 @@ from lotflow.session import bounded_broadcast
 FALLBACK_LAT, FALLBACK_LON = 20.5937, 78.9629
 
 
-def _geocode(df: DataFrame, coords: DataFrame, city_col: str = "city") -> DataFrame:
-    c = bounded_broadcast(coords.select(F.col("city_key").alias("_k"), F.col("lat").alias("_lat"),
-                                        F.col("lon").alias("_lon")))
+def _gazetteer(coords: DataFrame) -> DataFrame:
+    """The gazetteer keyed for joining, broadcast only if its size check passes."""
+    return bounded_broadcast(coords.select(F.col("city_key").alias("_k"), F.col("lat").alias("_lat"),
+                                           F.col("lon").alias("_lon")))
+
+
+def _geocode(df: DataFrame, coords: DataFrame, city_col: str = "city", keyed: DataFrame | None = None) -> DataFrame:
+    c = keyed if keyed is not None else _gazetteer(coords)
     j = df.withColumn("city_key", city_key(F.col(city_col))).join(c, F.col("city_key") == F.col("_k"), "left")
     return (j.withColumn("lat", F.coalesce("_lat", F.lit(FALLBACK_LAT)))
             .withColumn("lon", F.coalesce("_lon", F.lit(FALLBACK_LON)))
@@ -165,7 +170,8 @@ def batch_flow(events: DataFrame, coords: DataFrame, view: str = "all") -> DataF
         out = out.where(~F.col("from_stage_no").isin(2, 4))
     elif view != "all":
         raise ValueError("view must be 'all', 'transit' or 'inventory'")
-    out = _geocode(out, coords, "from_city").withColumnRenamed("lat", "from_lat").withColumnRenamed("lon", "from_lon") \
+    keyed = _gazetteer(coords)
+    out = _geocode(out, coords, "from_city", keyed).withColumnRenamed("lat", "from_lat").withColumnRenamed("lon", "from_lon") \
         .drop("city_key", "geocoded")
-    return _geocode(out, coords, "to_city").withColumnRenamed("lat", "to_lat").withColumnRenamed("lon", "to_lon") \
+    return _geocode(out, coords, "to_city", keyed).withColumnRenamed("lat", "to_lat").withColumnRenamed("lon", "to_lon") \
         .drop("city_key", "geocoded")
