@@ -56,3 +56,14 @@ def test_neutral_scenario_equals_the_recommendation(spark):
     differ = sim.where((F.col("lead_days") >= 1) & ((F.col("sim_qty") != F.col("quantity"))
                                                     | (F.col("sim_start") != F.col("start_date"))))
     assert sim.count() > 0 and differ.count() == 0
+
+
+def test_conforming_once_and_rereading_changes_nothing(spark, tmp_path):
+    from lotflow.sources.stages import read_stages, write_stages
+
+    s = _stages(spark)
+    write_stages(s, str(tmp_path / "conformed"))
+    again = read_stages(spark, str(tmp_path / "conformed"))
+    for op in (T.chain_summary, lambda st: P.batch_balance(P.batch_facts(st))):
+        a, b = op(s), op(again)
+        assert a.count() == b.count() > 0 and a.exceptAll(b).count() == 0
