@@ -9,6 +9,7 @@ from lotflow.functions.columns import (
     display_date,
     parse_date,
     quantity_is_junk,
+    quantity_text,
     season,
     shelf_life_match,
     shelf_status,
