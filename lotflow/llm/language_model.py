@@ -71,6 +71,13 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
+def _pick(values: np.ndarray, at: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`values` at these places, and `other` where the place is -1."""
+    out, found = np.array(other, dtype=float), at >= 0
+    out[found] = values[at[found]]
+    return out
+
+
 @dataclass
 class Automaton:
     """Sorted words with their log10 probability at the root; failure weights; sorted arcs."""
@@ -89,11 +96,12 @@ class Automaton:
         """
         word = _find(self.words, tokens)
         known = word >= 0
-        at_root = np.where(known, self.root[word], 0.0)
+        none = np.zeros(len(tokens))
+        at_root = _pick(self.root, word, none)
         state = _find(self.states, np.concatenate([[END], tokens[:-1]]))
         arc = _find(self.arcs, np.where(known & (state >= 0), state * MAX_WORDS + word, -1))
-        backed_off = at_root + np.where(state >= 0, self.failure[state], 0.0)
-        return at_root.sum(), np.where(arc >= 0, self.weights[arc], backed_off).sum(), tokens[~known]
+        backed_off = at_root + _pick(self.failure, state, none)
+        return at_root.sum(), _pick(self.weights, arc, backed_off).sum(), tokens[~known]
 
 
 def build_automaton(training: DataFrame, counts: DataFrame, total: int, distinct: int) -> Automaton:

@@ -66,10 +66,10 @@ def shingle_sets(text: Column, width: int, keep: int | None = None) -> Column:
 
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
-    """(list, set_id) for every run of retained values that at least two different sets share."""
+    """(list, set_id, n) for every run of retained values that at least two different sets share."""
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("hashes") - (RUN - 1), F.lit(1))),
                        lambda i: F.xxhash64(F.slice("hashes", i, RUN)))
-    entries = sketches.where("n > 0").select("set_id", F.explode(runs).alias("list"))
+    entries = sketches.where("n > 0").select("set_id", "n", F.explode(runs).alias("list"))
     shared = entries.groupBy("list").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("list")
     return entries.join(shared, "list").distinct()
 
@@ -91,7 +91,6 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     union = F.slice(F.sort_array(F.array_union("h_a", "h_b")), 1, SKETCH)
     shared = F.size(F.array_intersect(union, F.array_intersect("h_a", "h_b")))
     likely = (pairs.join(side("a", sketch), "a").join(side("b", sketch), "b")
-              .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
               .where(shared >= (percent / 100 - MARGIN) * F.size(union)).select("a", "b"))
     both = F.size(F.array_intersect("h_a", "h_b"))
     return (likely.join(side("a", F.col("hashes")), "a").join(side("b", F.col("hashes")), "b")
@@ -104,12 +103,14 @@ def _linked_sets(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     links = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "node long, root long")
     tried, turn = links, 0
+    # sets that differ too much in size cannot be linked, so such pairs are never made
+    alike = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
     while True:
         grouped = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "list", "set_id", F.coalesce("root", "set_id").alias("root"))
-        hub = F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", F.lit(turn))).alias("hub")
+            "list", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
+        hub = F.min_by(F.struct("set_id", "n", "root"), F.xxhash64("set_id", F.lit(turn))).alias("hub")
         hubs = grouped.groupBy("list").agg(hub, F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 <> r2")
-        pairs = (grouped.join(hubs, "list").where(F.col("root") != F.col("hub.root"))
+        pairs = (grouped.join(hubs, "list").where((F.col("root") != F.col("hub.root")) & alike)
                  .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct())
         pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"), "near_pairs")
         new = staged(_links(pairs, sets, percent), "near_links")
