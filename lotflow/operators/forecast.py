@@ -29,14 +29,8 @@ LINEAR = "Linear Trend"
 HOLT_WINTERS = "Holt-Winters"
 MEAN = "Estimated Next"
 
-# Advice text per demand trend, and the peak / trend sentences of the insight report.
-TREND_ADVICE = {
-    "Increasing": "Increase safety stock by 15% immediately.",
-    "Decreasing": "Reduce replenishment frequency to avoid overstock.",
-    "Stable": "Maintain standard inventory levels.",
-}
-PEAK_NOTE = "Expected peak demand of %d units on week of %s."
-TREND_NOTE = "%s demand trend observed over next 3 months."
+# What to do with stock for each demand trend.
+TREND_ADVICE = {"Increasing": "Order more", "Decreasing": "Order less", "Stable": "Order as before"}
 
 
 def bucket_end(d: Column, freq: str) -> Column:
@@ -121,6 +115,23 @@ def trend_forecast(series: DataFrame, keys: list[str], periods: int = 3, freq: s
                        F.greatest(pred.cast("long"), F.lit(0)).alias("qty"))
 
 
+def backtest(series: DataFrame, key: str) -> DataFrame:
+    """Mean errors of one-step forecasts per series: a straight line, and the last value repeated.
+
+    `series` is the output of `resample`. Each bucket from the third on is forecast from running
+    sums over the buckets before it, so later values never count.
+    """
+    past = Window.partitionBy(key).orderBy("idx").rowsBetween(Window.unboundedPreceding, -1)
+    total = lambda value: F.sum(value).over(past)
+    x, y, n = F.col("idx").cast("double"), F.col("qty"), F.col("idx")
+    rows = series.select(key, "idx", "qty", total(x).alias("sx"), total(y).alias("sy"), total(x * y).alias("sxy"), total(x * x).alias("sxx"),
+                         F.lag("qty").over(Window.partitionBy(key).orderBy("idx")).alias("last")).where("idx >= 2")
+    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / (n * F.col("sxx") - F.col("sx") * F.col("sx"))
+    line = F.greatest((F.col("sy") - slope * F.col("sx")) / n + slope * n, F.lit(0.0))
+    return rows.groupBy(key).agg(F.count("*").alias("months"), F.round(F.avg(F.abs(line - y)), 6).alias("trend_mae"),
+                                 F.round(F.avg(F.abs(F.col("last") - y)), 6).alias("naive_mae"))
+
+
 # --------------------------------------------------------------------------- Holt-Winters
 
 # Candidate smoothing parameters: level, trend, season and trend damping.
@@ -237,14 +248,32 @@ def _route(y: np.ndarray, horizon: int, smooth: np.ndarray | None) -> tuple[np.n
     return np.full(horizon, y.mean()), MEAN
 
 
-def _fit_batches(keys: list[str], horizon: int):
+# A series with fewer filled buckets than this share is mostly gap, as after a mistyped year.
+_LEAST_FILLED = 0.001
+
+
+def _dense(n: int, idx: np.ndarray, vals: np.ndarray, level: bool) -> np.ndarray:
+    """All buckets of a series: gaps are zero, or keep the last value if it is a `level`.
+
+    A series that is nearly all gap is fitted from its filled buckets alone.
+    """
+    order = np.argsort(idx)
+    idx, vals = idx[order], vals[order]
+    if len(idx) < _LEAST_FILLED * n:
+        return vals
+    if level:
+        return vals[np.searchsorted(idx, np.arange(n), side="right") - 1]
+    y = np.zeros(n)
+    y[idx] = vals
+    return y
+
+
+def _fit_batches(keys: list[str], horizon: int, level: bool = False):
     def fit(batches):
         for pdf in batches:
             ys = []
             for n, idx, vals in zip(pdf["n"], pdf["idx"], pdf["vals"]):
-                y = np.zeros(int(n))
-                y[np.asarray(idx, dtype=int)] = np.asarray(vals, dtype=float)
-                ys.append(y)
+                ys.append(_dense(int(n), np.asarray(idx, dtype=int), np.asarray(vals, dtype=float), level))
             smoothed = holt_winters_batch(ys, horizon)
             out = {k: [] for k in keys}
             out.update(last=[], h=[], qty=[], method=[], buckets=[])
@@ -262,14 +291,14 @@ def _fit_batches(keys: list[str], horizon: int):
     return fit
 
 
-def _fit(sparse: DataFrame, keys: list[str], periods: int, freq: str) -> DataFrame:
+def _fit(sparse: DataFrame, keys: list[str], periods: int, freq: str, level: bool = False) -> DataFrame:
     schema = ", ".join([f"{k} string" for k in keys]
                        + ["last date", "h int", "qty long", "method string", "buckets int"])
     # Spread whole series over a fixed number of tasks: the series table is small next to the
     # rows it summarises, and adaptive coalescing would otherwise pack the fitting into one task.
     tasks = max(8, sparse.sparkSession.sparkContext.defaultParallelism * 2)
     fitted = (sparse.select(*keys, "last", "n", "idx", "vals").repartition(tasks, *keys)
-              .mapInPandas(_fit_batches(keys, periods), schema))
+              .mapInPandas(_fit_batches(keys, periods, level), schema))
     return fitted.select(*keys, "h", shift_period(F.col("last"), F.col("h"), freq).alias("period"),
                          "qty", "method", "buckets")
 
@@ -284,9 +313,12 @@ def holt_winters(sparse: DataFrame, keys: list[str], periods: int = 3, freq: str
 
 
 def forecast(df: DataFrame, keys: list[str], date_col: str, value_col: str, periods: int = 3,
-             freq: str = "M") -> DataFrame:
+             freq: str = "M", level: bool = False) -> DataFrame:
     """Forecast every keyed series: (keys, h, period, qty, method, buckets).
 
+    Empty buckets count as zero. With `level`, the value is a level such as stock on a shelf, which
+    stays as it was until the next reading.
+
     Buckets after resampling decide the method: none -> one row of 0 (Insufficient Data); one
     -> that bucket's whole value (Next Period); two or three -> straight line (Linear Trend);
     four or more -> Holt-Winters, falling back to a line, then to the mean. Every series with
@@ -301,7 +333,7 @@ def forecast(df: DataFrame, keys: list[str], date_col: str, value_col: str, peri
         *keys, F.lit(1).alias("h"), F.lit(None).cast("date").alias("period"), F.lit(0).cast("long").alias("qty"),
         F.lit(INSUFFICIENT).alias("method"), F.lit(0).alias("buckets"))
     cols = [*keys, "h", "period", "qty", "method", "buckets"]
-    return none.select(*cols).unionByName(_fit(sparse, keys, periods, freq).select(*cols))
+    return none.select(*cols).unionByName(_fit(sparse, keys, periods, freq, level).select(*cols))
 
 
 def with_insights(fc: DataFrame, keys: list[str]) -> DataFrame:
@@ -334,8 +366,7 @@ def forecast_insights(fc: DataFrame, keys: list[str]) -> DataFrame:
     advice = F.element_at(F.create_map(*[F.lit(x) for kv in TREND_ADVICE.items() for x in kv]), trend)
     return g.select(*keys, "total", F.col("peak.period").alias("peak_period"), F.col("peak.qty").alias("peak_qty"),
                     trend.alias("trend"), advice.alias("advice"),
-                    F.format_string(PEAK_NOTE, F.col("peak.qty"), F.date_format("peak.period", "yyyy-MM-dd")).alias("peak_note"),
-                    F.format_string(TREND_NOTE, trend).alias("trend_note"))
+                    F.round(100 * (F.col("last_qty") / F.nullif("first_qty", F.lit(0)) - 1), 1).alias("change_percent"))
 
 
 # Functions of this module run inside Python workers (mapInPandas); pickle them by value

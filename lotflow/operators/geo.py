@@ -1,7 +1,7 @@
 """Geography: gazetteer lookup, map points, stage-to-stage movements, journeys and flows.
 
-The gazetteer is a fixed-size lookup; it is broadcast only after its size is checked
-(`bounded_broadcast`), otherwise joined normally. Unknown cities fall back to a fixed point.
+The gazetteer is a plain join; Spark broadcasts it where its own statistics show that it is
+small. Unknown cities fall back to a fixed point.
 """
 
 from __future__ import annotations
@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 
 from lotflow.functions.columns import city_key
 from lotflow.operators.trace import DISPLAY_NAMES
-from lotflow.session import bounded_broadcast
 
 # Where a city missing from the gazetteer is placed (the centre of the country).
 FALLBACK_LAT, FALLBACK_LON = 20.5937, 78.9629
 
 
 def _gazetteer(coords: DataFrame) -> DataFrame:
-    """The gazetteer keyed for joining, broadcast only if its size check passes."""
-    return bounded_broadcast(coords.select(F.col("city_key").alias("_k"), F.col("lat").alias("_lat"),
-                                           F.col("lon").alias("_lon")))
+    """The gazetteer keyed for joining."""
+    return coords.select(F.col("city_key").alias("_k"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
 
 
 def _geocode(df: DataFrame, coords: DataFrame, city_col: str = "city", keyed: DataFrame | None = None) -> DataFrame:
@@ -128,28 +126,25 @@ def batch_flow(events: DataFrame, coords: DataFrame, view: str = "all") -> DataF
     Rows of consecutive stages are linked by the party they share - the dealer for factory
     dispatch -> dealer receipt -> dealer dispatch, the retailer for dealer dispatch -> retailer
     receipt -> retailer stock, the batch alone from manufacturing - so flows grow with the rows,
-    not with their pairs. Each flow carries shipments, quantity, mean transit and the batch's
+not with their pairs. Goods are counted where they arrive: a party that was served from
+    several rows or cities counts as one sender, placed in the city of its earliest row, so every
+    arrival is counted once. Each flow carries shipments, quantity, mean transit and the batch's
     number of dealers. `view`: 'all', 'transit' (hops from stages 2 and 4) or 'inventory'.
     """
+    def link(stages_by_dealer: tuple[int, int], stages_by_retailer: tuple[int, int]):
+        party = (F.when(F.col("stage_no").isin(*stages_by_dealer), F.col("dealer"))
+                 .when(F.col("stage_no").isin(*stages_by_retailer), F.col("retailer")))
+        return F.coalesce(party, F.lit("")).alias("link")
+
     pts = _points(events)
-    nodes = (pts.select("batch_id", "stage_no", "city", "qty", "event_date", "dealer", "retailer")
-             .groupBy("batch_id", "stage_no", "city", "dealer", "retailer")
-             .agg(F.count("*").alias("n"), F.sum("qty").alias("qty"),
-                  F.sum(F.unix_date("event_date")).alias("dsum"), F.count("event_date").alias("dn")))
-    a = nodes.where(F.col("stage_no") <= 5).select(
-        "batch_id", F.col("stage_no").alias("from_stage_no"), F.col("city").alias("from_city"),
-        F.when(F.col("stage_no").isin(2, 3), F.col("dealer")).alias("kd"),
-        F.when(F.col("stage_no").isin(4, 5), F.col("retailer")).alias("kr"),
-        F.col("dsum").alias("fs"), F.col("dn").alias("fn"))
-    b = nodes.where(F.col("stage_no") >= 2).select(
-        "batch_id", (F.col("stage_no") - 1).alias("from_stage_no"), F.col("city").alias("to_city"),
-        F.when(F.col("stage_no").isin(3, 4), F.col("dealer")).alias("kd"),
-        F.when(F.col("stage_no").isin(5, 6), F.col("retailer")).alias("kr"),
-        F.col("n").alias("shipments"), F.col("qty").alias("qty"), F.col("dsum").alias("ts"), F.col("dn").alias("tn"))
-    j = a.join(b, ["batch_id", "from_stage_no"]).where(
-        (F.col("from_stage_no") == 1)
-        | (F.col("from_stage_no").isin(2, 3) & a["kd"].eqNullSafe(b["kd"]))
-        | (F.col("from_stage_no").isin(4, 5) & a["kr"].eqNullSafe(b["kr"])))
+    days = F.unix_date("event_date")
+    a = (pts.where(F.col("stage_no") <= 5)
+         .groupBy("batch_id", F.col("stage_no").alias("from_stage_no"), link((2, 3), (4, 5)))
+         .agg(F.min_by("city", "line_no").alias("from_city"), F.sum(days).alias("fs"), F.count("event_date").alias("fn")))
+    b = (pts.where(F.col("stage_no") >= 2)
+         .groupBy("batch_id", (F.col("stage_no") - 1).alias("from_stage_no"), link((3, 4), (5, 6)), F.col("city").alias("to_city"))
+         .agg(F.count("*").alias("shipments"), F.sum("qty").alias("qty"), F.sum(days).alias("ts"), F.count("event_date").alias("tn")))
+    j = a.join(b, ["batch_id", "from_stage_no", "link"])
     flows = j.groupBy("batch_id", "from_stage_no", "from_city", "to_city").agg(
         F.sum("shipments").alias("shipments"), F.sum("qty").alias("qty"),
         F.sum("fs").alias("fs"), F.sum("fn").alias("fn"), F.sum("ts").alias("ts"), F.sum("tn").alias("tn"))

@@ -140,6 +140,23 @@ def batch_shelf_status(header: DataFrame, shelf: DataFrame, rr: DataFrame) -> Da
                        shelf_status(remaining, F.col("shelf_life_days")).alias("status"))
 
 
+def expiring_stock(header: DataFrame, shelf: DataFrame, stock: DataFrame, as_of: str) -> DataFrame:
+    """Per batch and retailer: units on the shelf on a day, with their expiry date and status.
+
+    `stock` has stock rows with batch ids, linked ones where only a single batch fits. The latest
+    count up to the day decides; shelves counted empty give no row.
+    """
+    day = F.to_date(F.lit(as_of))
+    now = (stock.where(_nn("batch_id") & _nn("retailer") & (F.col("event_date") <= day) & (~F.col("linked") | (F.col("candidates") == 1)))
+           .groupBy("batch_id", "retailer").agg(F.max_by(F.struct("event_date", "stock"), F.struct("event_date", "line_no")).alias("last"))
+           .where("last.stock > 0"))
+    expiry = F.date_add("mfg_date", F.col("shelf_life_days"))
+    left = F.datediff(expiry, day)
+    return (now.join(header.where(_nn("mfg_date")).select("batch_id", "mfg_date"), "batch_id").join(shelf, "batch_id")
+            .select("batch_id", "retailer", F.col("last.event_date").alias("snapshot_date"), F.col("last.stock").alias("units"),
+                    expiry.alias("expiry_date"), left.alias("remaining_days"), shelf_status(left, F.col("shelf_life_days")).alias("status")))
+
+
 def dealer_profiles(fm: DataFrame, fd: DataFrame, dr: DataFrame, dd: DataFrame, rr: DataFrame,
                     header: DataFrame | None = None, shelf: DataFrame | None = None,
                     rtransit: DataFrame | None = None, quadrants: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ def number_by_date(df: DataFrame, keys: list[str], date_col: str, tiebreak: list
     for each column c in `lag_cols` a column `prev_c` holding the previous row's value (null on
     the first row). `tiebreak` must order the rows of a key and day completely.
     """
-    rows = df.withColumn("_dk", F.coalesce(F.unix_date(date_col), F.lit(_NO_DATE)))
+    rows = df.withColumn("_dk", F.coalesce(F.unix_date(F.col(date_col).cast("date")), F.lit(_NO_DATE)))
     in_day = Window.partitionBy(*keys, "_dk").orderBy(*tiebreak)
     rows = rows.withColumn("_k", F.row_number().over(in_day))
     for c in lag_cols:

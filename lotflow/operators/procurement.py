@@ -20,7 +20,6 @@ from lotflow.sources.stages import Stages
 SALES_WINDOW_DAYS = 15.0
 GROWTH = 1.1
 SAFETY = 0.2
-MAX_SCENARIOS = 10_000
 
 
 def _s(k: int, c) -> Column:
@@ -315,21 +314,18 @@ def what_if(facts: DataFrame, slow: DataFrame, scenarios: DataFrame, as_of: str,
             moq: int = 500, lot: int = 100, cap: int = 20000) -> DataFrame:
     """Re-plan every batch under every scenario (batches x scenarios rows).
 
-    The scenario table is a parameter set, not data: it is checked to be small, brought in as a
-    literal array and exploded next to each batch row, so no join of any kind is needed.
+    All scenarios form one array value, which is laid beside each batch and unfolded there. An empty
+    table of scenarios gives no rows.
     """
-    rows = scenarios.limit(MAX_SCENARIOS + 1).collect()
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios")
-    if not rows:
-        return facts.limit(0).select("batch_id")
-    lits = [F.struct(F.lit(r["scenario_id"]).cast("long").alias("scenario_id"),
-                     F.lit(r["demand_change"] or 0.0).cast("double").alias("demand_change"),
-                     F.lit(r["lead_time_change"] or 0).cast("int").alias("lead_time_change"),
-                     F.lit(bool(r["remove_slow_dealers"])).alias("remove_slow_dealers"),
-                     F.lit(bool(r["use_constraints"])).alias("use_constraints")) for r in rows]
+    given = scenarios.agg(F.collect_list(F.struct(
+        F.col("scenario_id").cast("long").alias("scenario_id"),
+        F.coalesce("demand_change", F.lit(0.0)).alias("demand_change"),
+        F.coalesce("lead_time_change", F.lit(0)).alias("lead_time_change"),
+        F.coalesce("remove_slow_dealers", F.lit(False)).alias("remove_slow_dealers"),
+        F.coalesce("use_constraints", F.lit(False)).alias("use_constraints"))))
     has_slow = slow.select("batch_id").distinct().withColumn("has_slow", F.lit(True))
-    base = facts.join(has_slow, "batch_id", "left").select("*", F.inline(F.array(*lits)))
+    base = (facts.join(has_slow, "batch_id", "left").withColumn("_given", given.scalar())
+            .select("*", F.inline("_given")).drop("_given"))
     f = 1 + F.col("demand_change") / 100
     hold = F.when(F.col("remove_slow_dealers") & F.coalesce(F.col("has_slow"), F.lit(False)),
                   F.col("holding_days") * 0.85).otherwise(F.col("holding_days").cast("double"))
@@ -355,20 +351,24 @@ def what_if(facts: DataFrame, slow: DataFrame, scenarios: DataFrame, as_of: str,
 
 # ------------------------------------------------------------------------------ reports
 
-def procurement_brief(facts: DataFrame, plan: DataFrame, city_alloc: DataFrame,
-                      retail_alloc_all: DataFrame) -> DataFrame:
+def procurement_brief(facts: DataFrame, plan: DataFrame, city_alloc: DataFrame, cities: DataFrame,
+                      retailers: DataFrame, top: int = 5) -> DataFrame:
     """Rule-based digest per batch: sufficiency, cover, quantity, start, top and risky places.
 
-    Per batch, the top five cities by allocation, up to two high shelf-life-risk cities and up
-    to five low-performing retailers; each list comes from the batch's own (few) rows.
+    `top` cities by allocation; all cities with high shelf-life risk and all low-performing
+    retailers, lowest sell-through first, whether or not the batch needs production.
     """
-    top = (city_alloc.groupBy("batch_id").agg(F.slice(F.array_sort(F.collect_list(
-        F.struct((-F.col("allocation_qty")).alias("k"), F.col("city").alias("city")))), 1, 5).alias("t"),
-        F.slice(F.array_sort(F.collect_list(F.when(F.col("band") == "High Shelf-Life Risk", F.col("city")))), 1, 2).alias("restricted")))
-    risky = (retail_alloc_all.where(F.col("band") == "Low Perf / High Risk").groupBy("batch_id")
-             .agg(F.slice(F.array_sort(F.collect_list("retailer")), 1, 5).alias("at_risk")))
+    best = city_alloc.groupBy("batch_id").agg(F.slice(F.array_sort(F.collect_list(
+        F.struct((-F.col("allocation_qty")).alias("k"), F.col("city").alias("city")))), 1, top).alias("t"))
+
+    def worst(rows: DataFrame, band: str, name: str, alias: str) -> DataFrame:
+        listed = F.array_sort(F.collect_list(F.struct("sell_through", name)))
+        return rows.where(F.col("band") == band).groupBy("batch_id").agg(F.transform(listed, lambda r: r[name]).alias(alias))
+
+    restricted = worst(cities, "High Shelf-Life Risk", "city", "restricted")
+    risky = worst(retailers, "Low Perf / High Risk", "retailer", "at_risk")
     rows = (facts.select("batch_id", "cover_days").join(plan, "batch_id")
-            .join(top, "batch_id", "left").join(risky, "batch_id", "left"))
+            .join(best, "batch_id", "left").join(restricted, "batch_id", "left").join(risky, "batch_id", "left"))
     top_cities = F.transform(F.coalesce(F.col("t"), F.array().cast("array<struct<k:bigint,city:string>>")), lambda s: s["city"])
     empty = F.array().cast("array<string>")
     restricted = F.coalesce(F.col("restricted"), empty)

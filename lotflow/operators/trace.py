@@ -74,9 +74,16 @@ def link_stock(rr: DataFrame, rs: DataFrame, receipts: str = "first") -> DataFra
 
 
 def linked_stages(stages: Stages) -> Stages:
-    """Stages whose stock rows carry linked batch ids (tracing treats those as the batch's)."""
-    rs = stock_with_links(stages.rr, stages.rs).drop("linked", "candidates")
-    return stages.replace(rs=rs)
+    """Stages whose stock rows carry linked batch ids, as far as first rows need them.
+
+    Of the stock rows without a batch id, only the first per (retailer, quantity) can become the
+    first row of a batch. Keeping just that one leaves at most one linked row for each batch.
+    """
+    own = stages.rs.where(F.col("batch_id").isNotNull())
+    others = [c for c in stages.rs.columns if c not in ("batch_id", "retailer", "qty")]
+    lone = (stages.rs.where(F.col("batch_id").isNull()).groupBy("retailer", "qty")
+            .agg(F.min_by(F.struct(*others), "line_no").alias("first")).select("retailer", "qty", "first.*"))
+    return stages.replace(rs=own.unionByName(lone.join(first_receipts(stages.rr), ["retailer", "qty"])))
 
 
 # ------------------------------------------------------------------------------ first rows
@@ -124,8 +131,11 @@ def batch_chains(stages: Stages, transit_days: int = 7, stock_days: int = 30,
     projected column: expressions inside lambdas are not shared, so a step that referenced an
     earlier step's expression would recompute it at every reference.
     """
-    linked = linked_stages(stages)
-    firsts = stage_firsts(linked.events())
+    return _chains(stage_firsts(linked_stages(stages).events()), transit_days, stock_days, order)
+
+
+def _chains(firsts: DataFrame, transit_days: int, stock_days: int, order: str = "date") -> DataFrame:
+    """Hop arrays from `stage_firsts` rows."""
     stops = F.filter(
         F.array(*[F.struct(F.col(f"d{k}").alias("d"), F.lit(k).alias("k")) for k in range(1, 7)]),
         lambda s: s["d"].isNotNull(),
@@ -177,6 +187,17 @@ def flag_hops(stages: Stages, transit_days: int = 7, stock_days: int = 30) -> Da
         "batch_id", "hop_no", "hop", "days", "tags", "is_anomaly")
 
 
+def trace_entity_chains(events: DataFrame, transit_days: int = 7, stock_days: int = 30) -> DataFrame:
+    """The hops of every dealer, retailer and city, from the first row of each stage that names it.
+
+    An entity takes the place of the batch: same order, names, days and tags as in `flag_hops`.
+    """
+    named = F.array(*[F.struct(F.lit(t).alias("entity_type"), F.col(t).alias("entity")) for t in ("dealer", "retailer", "city")])
+    rows = events.select("stage_no", "line_no", "event_date", F.explode(named).alias("batch_id")).where("batch_id.entity is not null")
+    return _explode_hops(_chains(stage_firsts(rows), transit_days, stock_days)).select(
+        "batch_id.*", "hop_no", "from_stage", "to_stage", "hop", "days", "tags")
+
+
 def _with_extremes(chains: DataFrame) -> DataFrame:
     """Adds `fastest` / `slowest` (days, hop order, hop) and `bad` (anomalous hops) columns."""
     return chains.select(

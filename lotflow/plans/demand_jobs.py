@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotflow.operators import demand as D
 from lotflow.operators import forecast as FC
 from lotflow.operators.lifecycle import receipts_with_product as _rwp
-from lotflow.session import new_output_dir
+from lotflow.session import new_output_dir, publish, table_place
 from lotflow.sources.stages import Stages, load_stages, report_stages
 
 RESAMPLE_FREQ = "M"
@@ -85,6 +85,10 @@ def forecast_router(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast(_feeds(load_stages(spark, data_dir)), ["source", "entity"], "event_date", "qty", 3, "M")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.backtest(FC.resample(load_stages(spark, data_dir).fd, ["dealer"], "event_date", "qty", "M"), "dealer")
+
+
 def _dealer_forecast(s: Stages) -> DataFrame:
     fc = FC.forecast(s.fd, ["dealer"], "event_date", "qty", 1, "M")
     cycle = D.reorder_cycle(s.fd).select("dealer", "expected_date", F.col("status").alias("cycle_status"))
@@ -97,10 +101,11 @@ def dealer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _retailer_forecast(s: Stages) -> DataFrame:
     sales = D.implied_sales(s.rs)
-    long = sales.select("retailer", "as_on_date", F.inline(F.array(
-        F.struct(F.lit("stock").alias("measure"), F.col("stock").alias("value")),
-        F.struct(F.lit("sales").alias("measure"), F.col("sales").alias("value")))))
-    return FC.forecast(long, ["retailer", "measure"], "as_on_date", "value", 3, "D")
+    counts = sales.groupBy("retailer", "as_on_date").agg(F.max_by("stock", "line_no").alias("value"))
+    parts = {"stock": counts, "sales": sales.select("retailer", "as_on_date", F.col("sales").alias("value"))}
+    stock, sold = (FC.forecast(df.withColumn("measure", F.lit(measure)), ["retailer", "measure"], "as_on_date", "value", 3, "D",
+                               level=measure == "stock") for measure, df in parts.items())
+    return stock.unionByName(sold)
 
 
 def retailer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,21 +149,18 @@ def _nest(df: DataFrame, key: str, name: str, *cols: str) -> DataFrame:
 
 def dealer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dealer with factory dispatches: history, next-month forecast, city sales (nested)."""
-    out = new_output_dir(spark, "dealer_report")
-    s = report_stages(spark, data_dir, f"{out}/_conformed")
+    s = report_stages(spark, data_dir, new_output_dir(spark, "conformed_for_reports"))
     dealers = s.fd.where(F.col("dealer").isNotNull()).select("dealer").distinct()
     history = _nest(D.dispatch_history(s.fd), "dealer", "history", "rank", "line_no", "dispatch_date", "qty", "category")
     fc = _dealer_forecast(s).select("dealer", F.struct("period", "qty", "method", "expected_date", "cycle_status").alias("forecast"))
     cities = _nest(D.dealer_city_sales(s.dd), "dealer", "city_sales", "city", "total_sales", "performance")
     report = dealers.join(history, "dealer", "left").join(fc, "dealer", "left").join(cities, "dealer", "left")
-    report.write.parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return publish(report, table_place(spark, data_dir, "dealer_report"))
 
 
 def retailer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per retailer with stock or receipts: stock history, forecasts, rankings, movers (nested)."""
-    out = new_output_dir(spark, "retailer_report")
-    s = report_stages(spark, data_dir, f"{out}/_conformed")
+    s = report_stages(spark, data_dir, new_output_dir(spark, "conformed_for_reports"))
     retailers = (s.rs.select("retailer").unionByName(s.rr.select("retailer"))
                  .where(F.col("retailer").isNotNull()).distinct())
     history = _nest(D.stock_history(D.implied_sales(s.rs)), "retailer", "stock_history", "position", "as_on_date",
@@ -172,5 +174,4 @@ def retailer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = retailers
     for part in (history, rfc, ranking, pfc, mover):
         report = report.join(part, "retailer", "left")
-    report.write.parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return publish(report, table_place(spark, data_dir, "retailer_report"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lotflow.operators import lifecycle as L
 from lotflow.operators import procurement as P
-from lotflow.session import new_output_dir
+from lotflow.operators.trace import stock_with_links
+from lotflow.session import new_output_dir, publish, table_place
 from lotflow.sources.lookups import read_scenarios
 from lotflow.sources.stages import load_stages, report_stages
 
@@ -63,6 +64,12 @@ def batch_shelf_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.batch_shelf_status(header, L.shelf_life_days(header), s.rr)
 
 
+def expiring_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = load_stages(spark, data_dir)
+    header = L.batch_header(s.fm)
+    return L.expiring_stock(header, L.shelf_life_days(header), stock_with_links(s.rr, s.rs), AS_OF)
+
+
 def dealer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     s = load_stages(spark, data_dir)
     return L.dealer_profiles(s.fm, s.fd, s.dr, s.dd, s.rr)
@@ -70,10 +77,8 @@ def dealer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested lifecycle report (replacing an earlier one) and return it."""
-    out = new_output_dir(spark, "batch_lifecycle_report")
-    s = report_stages(spark, data_dir, f"{out}/_conformed")
-    L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr).write.parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    s = report_stages(spark, data_dir, new_output_dir(spark, "conformed_for_reports"))
+    return publish(L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr), table_place(spark, data_dir, "batch_lifecycle_report"))
 
 
 # ------------------------------------------------------------------------- procurement
@@ -173,14 +178,15 @@ def procurement_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     s, f = _facts(spark, data_dir)
     plan = P.recommend_production(f, AS_OF)
     rv = P.retailer_velocity(P.retailer_positions(s, f))
-    return P.procurement_brief(f, plan, P.city_allocation(P.city_velocity(P.city_facts(s, f)), plan), rv)
+    cv = P.city_velocity(P.city_facts(s, f))
+    return P.procurement_brief(f, plan, P.city_allocation(cv, plan), cv, rv)
 
 
 def procurement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested procurement report per batch (replacing an earlier one) and return it."""
-    out = new_output_dir(spark, "procurement_report")
-    s = report_stages(spark, data_dir, f"{out}/_conformed")
-    f = P.batch_facts(s)
+    s = report_stages(spark, data_dir, new_output_dir(spark, "conformed_for_reports"))
+    # written once, so that each section below reads a few columns of it
+    f = publish(P.batch_facts(s), table_place(spark, data_dir, "batch_facts"))
     plan = P.recommend_production(f, AS_OF)
     cities = P.city_facts(s, f)
     cv = P.city_velocity(cities)
@@ -193,11 +199,14 @@ def procurement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     insights = P.stage_lags(f).join(nest(P.key_events(s, f), "key_events", "stage_no", "rank", "event"), "batch_id", "left")
     report = (summary.join(insights, "batch_id", "left")
               .join(P.timing_risk(f), "batch_id", "left")
+              .join(P.demand_projection(f).select("batch_id", F.struct("*").alias("demand")), "batch_id", "left")
+              .join(nest(P.slow_dealers(s.dd), "slow_dealers", "dealer"), "batch_id", "left")
+              .join(nest(P.consumption_meter(f, AS_OF).withColumn("meter", F.struct("*")), "shelf_life_meter", "meter"), "batch_id", "left")
+              .join(nest(P.city_freshness(cities, AS_OF).withColumn("place", F.struct("*")), "city_freshness", "place"), "batch_id", "left")
               .join(P.allocation_lock(f, AS_OF), "batch_id", "left")
               .join(plan, "batch_id", "left")
               .join(P.order_constraints(plan).select("batch_id", "constrained", "message"), "batch_id", "left")
               .join(nest(P.distribution_plan(s.dd, plan), "distribution", "city", "dealer", "retailer", "share_pct", "allocated"), "batch_id", "left")
               .join(nest(P.city_allocation(cv, plan), "city_allocation", "city", "allocation_qty", "share_pct", "band", "timing_rule"), "batch_id", "left")
               .join(nest(P.retailer_allocation(rv, plan), "retailer_allocation", "retailer", "allocation_qty", "share_pct", "band"), "batch_id", "left"))
-    report.write.parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return publish(report, table_place(spark, data_dir, "procurement_report"))

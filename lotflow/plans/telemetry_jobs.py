@@ -1,7 +1,7 @@
 """Jobs for telemetry: stream each feed into stored tables and return what they hold.
 
-Each job runs its streaming queries with an available-now trigger against a fresh output
-folder under the shared work folder, waits for them, and returns the written table.
+Each job keeps its tables and stream checkpoints in one place per input folder. It takes in what
+has arrived since its last run, waits for that, and returns the whole table.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotflow.session import new_output_dir
+from lotflow.session import publish, table_place
+from lotflow.operators.excursions import temperature_spells
 from lotflow.streaming import telemetry as T
 
 
@@ -34,7 +35,7 @@ def _schema_of(df: DataFrame, extra: str = "stream_batch") -> StructType:
 
 
 def sensor_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_output_dir(spark, "sensor_ingest")
+    base = table_place(spark, data_dir, "sensor_ingest")
     stream = T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA)
     T.start_sensor_ingest(stream, f"{base}/telemetry", f"{base}/drops", f"{base}/_chk").awaitTermination()
     schema = _schema_of(T.sensor_readings(spark.createDataFrame([], T.SENSOR_SCHEMA)))
@@ -42,7 +43,7 @@ def sensor_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_output_dir(spark, "sensor_ingest")
+    base = table_place(spark, data_dir, "sensor_ingest")
     stream = T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA)
     T.start_sensor_ingest(stream, f"{base}/telemetry", f"{base}/drops", f"{base}/_chk").awaitTermination()
     d = _read(spark, f"{base}/drops", StructType().add("drop_reason", "string").add("count", "long").add("stream_batch", "long"))
@@ -50,7 +51,7 @@ def sensor_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gps_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_output_dir(spark, "gps_ingest")
+    base = table_place(spark, data_dir, "gps_ingest")
     hooks = T.read_stream(spark, _source(data_dir, "gps_webhooks"), T.WEBHOOK_SCHEMA)
     T.start_gps_ingest(hooks, f"{base}/telemetry", f"{base}/device_updates", f"{base}/_chk").awaitTermination()
     registry = T.device_registry(T.webhook_devices(T.gps_events(hooks)))
@@ -60,15 +61,14 @@ def gps_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracker_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_output_dir(spark, "tracker_sync")
+    base = table_place(spark, data_dir, "tracker_sync")
     exports = spark.read.schema(T.EXPORT_SCHEMA).parquet(f"{data_dir}/tracker_exports.parquet")
-    T.export_readings(exports).write.parquet(f"{base}/telemetry")
-    T.device_registry(T.export_devices(exports)).write.parquet(f"{base}/registry")
-    return spark.read.parquet(f"{base}/telemetry")
+    publish(T.device_registry(T.export_devices(exports)), f"{base}/registry")
+    return publish(T.export_readings(exports), f"{base}/telemetry")
 
 
 def device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_output_dir(spark, "device_registry")
+    base = table_place(spark, data_dir, "device_registry")
     hooks = T.read_stream(spark, _source(data_dir, "gps_webhooks"), T.WEBHOOK_SCHEMA)
     exports = T.read_stream(spark, _source(data_dir, "tracker_exports"), T.EXPORT_SCHEMA)
     updates = T.webhook_devices(T.gps_events(hooks)).unionByName(T.export_devices(exports))
@@ -77,7 +77,7 @@ def device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_output_dir(spark, "latest_telemetry")
+    base = table_place(spark, data_dir, "latest_telemetry")
     sensor = T.sensor_readings(T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA))
     hooks = T.gps_events(T.read_stream(spark, _source(data_dir, "gps_webhooks"), T.WEBHOOK_SCHEMA))
     exports = T.export_readings(T.read_stream(spark, _source(data_dir, "tracker_exports"), T.EXPORT_SCHEMA))
@@ -86,8 +86,13 @@ def latest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_upsert_table(spark, f"{base}/latest")
 
 
+def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = spark.read.schema(T.SENSOR_SCHEMA).parquet(f"{data_dir}/sensor_messages.parquet")
+    return temperature_spells(T.sensor_readings(messages))
+
+
 def temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = new_output_dir(spark, "temperature_alerts")
+    base = table_place(spark, data_dir, "temperature_alerts")
     stream = T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA)
     T.start_alerts(stream, f"{base}/alerts", f"{base}/_chk").awaitTermination()
     schema = T.temperature_alerts(T.sensor_readings(spark.createDataFrame([], T.SENSOR_SCHEMA))).schema

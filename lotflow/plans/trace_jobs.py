@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.operators import trace
-from lotflow.session import new_output_dir
+from lotflow.session import new_output_dir, publish, table_place
 from lotflow.sources import anomaly_log, profile
-from lotflow.sources.stages import (CONFORMED_COLUMNS, STAGE_NAMES, load_raw_stages, load_stages)
+from lotflow.sources.stages import (CONFORMED_COLUMNS, STAGE_NAMES, conform, load_raw_stages, load_stages)
 
 # Parameters the jobs run with.
 ENTITY_COLUMN, ENTITY_VALUE = "retailer", "Meridian Hypermart Central"
@@ -18,13 +18,12 @@ LOGGED_AT = "2025-07-01 00:00:00"
 
 
 def conform_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one conformed table per stage as a new version, with a per-stage report of rows
-    whose date or quantity did not parse, and return the conformed rows."""
-    out = new_output_dir(spark, "conformed")
+    """Write one conformed table per stage, with a per-stage report of rows whose date or quantity
+    did not parse, and return the conformed rows. A rerun publishes new versions of the tables."""
+    place = table_place(spark, data_dir, "conformed")
     raw = load_raw_stages(spark, data_dir)
-    paths = profile.write_conformed(raw, f"{out}/tables")
-    profile.conform_report(raw).write.parquet(f"{out}/parse_report")
-    frames = [spark.read.parquet(paths[s]) for s in STAGE_NAMES]
+    publish(profile.conform_report(raw), f"{place}/parse_report")
+    frames = [publish(conform(raw[s], s).select(*CONFORMED_COLUMNS), f"{place}/{s}") for s in STAGE_NAMES]
     result = frames[0]
     for f in frames[1:]:
         result = result.unionByName(f)
@@ -90,9 +89,11 @@ def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_batch_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bulk trace report (replacing an earlier one) and return it."""
-    out = new_output_dir(spark, "trace_batch_chains")
-    trace.trace_batch_chains(load_stages(spark, data_dir)).write.parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return publish(trace.trace_batch_chains(load_stages(spark, data_dir)), table_place(spark, data_dir, "trace_batch_chains"))
+
+
+def trace_entity_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trace.trace_entity_chains(load_stages(spark, data_dir).events())
 
 
 def trace_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +104,15 @@ def chain_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.chain_metrics(trace.trace_chains(load_stages(spark, data_dir)))
 
 
-def _log_path(spark: SparkSession) -> str:
-    return new_output_dir(spark, "anomaly_log")
-
-
 def log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append this run's anomalous hops to a fresh anomaly log and return the log."""
-    path = _log_path(spark)
+    """Append this run's anomalous hops to the anomaly log and return what the log has of the run."""
+    path = table_place(spark, data_dir, "anomaly_log")
     rows = trace.anomaly_log_rows(trace.flag_hops(load_stages(spark, data_dir)), LOGGED_AT)
     anomaly_log.append_anomalies(rows, path)
-    return anomaly_log.read_anomaly_log(spark, path)
+    return anomaly_log.read_anomaly_log(spark, path).where(F.col("logged_at") == F.to_timestamp(F.lit(LOGGED_AT)))
 
 
 def recent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly_log.recent_anomalies(log_anomalies(spark, data_dir))
+    """The newest rows of the whole log, earlier runs included, once this run is logged."""
+    log_anomalies(spark, data_dir)
+    return anomaly_log.recent_anomalies(anomaly_log.read_anomaly_log(spark, table_place(spark, data_dir, "anomaly_log")))

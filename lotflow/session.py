@@ -1,16 +1,13 @@
-"""Session helpers: tuned session for local runs, a shared work folder, guarded broadcasts."""
+"""Session helpers: tuned session for local runs, a shared work folder, tables kept between runs."""
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A lookup is broadcast only when it is proven to be at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lotflow") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
@@ -49,7 +46,25 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast `df` only when its row count is proven small; otherwise join normally."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def table_place(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The lasting place of a table, log or stream that a job keeps for one input folder."""
+    return f"{work_dir(spark)}/{name}/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"
+
+
+def publish(df: DataFrame, place: str, *partition_by: str) -> DataFrame:
+    """Write `df` as the newest version of the table at `place` and return it as written.
+
+    Readers take the newest complete version, so a rerun replaces what they see while earlier
+    files stay untouched.
+    """
+    path = f"{place}/version={time.time_ns():020d}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_published(spark: SparkSession, place: str) -> DataFrame:
+    """The newest complete version of a table written by `publish`."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(place)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{place}/version=*/_SUCCESS"))
+    return spark.read.parquet(max(str(f.getPath().getParent()) for f in done))

@@ -84,20 +84,6 @@ def conform_report(raw: dict[str, DataFrame]) -> DataFrame:
     return v.select("stage", "rows", "bad_dates", "zeroed_quantities")
 
 
-def write_conformed(raw: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write one conformed Parquet table per stage into a new folder `out_dir`.
-
-    Each run writes its own folder and never touches an earlier one; the newest folder is the
-    current version, so a rerun replaces what readers see without deleting anything.
-    """
-    paths = {}
-    for stage in STAGE_NAMES:
-        path = f"{out_dir}/{stage}"
-        conform(raw[stage], stage).select(*CONFORMED_COLUMNS).write.parquet(path)
-        paths[stage] = path
-    return paths
-
-
 def entity_scan(events: DataFrame, column: str, value: str) -> DataFrame:
     """Every conformed stage row whose `column` equals the trimmed `value` (case-sensitive)."""
     if column not in ("batch_id", "dealer", "retailer", "city"):

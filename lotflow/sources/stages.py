@@ -166,33 +166,7 @@ def read_stages(spark: SparkSession, out_dir: str) -> Stages:
     return Stages(*[df.where(F.col("stage") == s).select(*cols) for s in STAGE_NAMES])
 
 
-# Raw stage bytes above which multi-pass jobs conform once and re-read (Spark conf override).
-MATERIALIZE_CONF = "spark.lotflow.materializeStagesBytes"
-MATERIALIZE_DEFAULT_BYTES = 1 << 30
-
-
-def raw_stage_bytes(spark: SparkSession, data_dir: str) -> int:
-    """Total size of the six raw stage tables (file-system metadata only, nothing is read)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for stage in STAGE_NAMES:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{stage}.parquet")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            total += fs.getContentSummary(path).getLength()
-    return total
-
-
 def report_stages(spark: SparkSession, data_dir: str, out_dir: str) -> Stages:
-    """Stages for a job that scans them many times.
-
-    Large inputs are conformed once, written under `out_dir` and read back, so raw text is
-    parsed once and every later scan is a pruned columnar read with a short lineage. Small
-    inputs are conformed on the fly: there a write round trip costs more than rescanning.
-    """
-    limit = int(spark.conf.get(MATERIALIZE_CONF, str(MATERIALIZE_DEFAULT_BYTES)))
-    if raw_stage_bytes(spark, data_dir) > limit:
-        write_stages(load_stages(spark, data_dir), out_dir)
-        return read_stages(spark, out_dir)
-    return load_stages(spark, data_dir)
+    """Stages for a job that scans them many times: conformed once, written and read back."""
+    write_stages(load_stages(spark, data_dir), out_dir)
+    return read_stages(spark, out_dir)

@@ -1,227 +1,158 @@
-"""Uploaded stage files (headered CSV): encodings, header matching and reading in file order.
+"""Stage files as users upload them: encodings, header wording and records of CSV bytes.
 
-Everything here runs distributed: files are read as lines or CSV records split across tasks,
-per-file facts are grouped aggregates keyed by file path, and no file is ever pulled whole
-into one task or the driver.
+Uploads arrive as rows with a file's bytes. A file is small enough for one task; the work is
+spread over the files.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import re
 import sys
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-BOM = "﻿"
-
-# Logical fields and the header spellings that identify them, in matching priority order.
-# The field name itself is tried first, then these variants.
-HEADER_SYNONYMS = {
-    "batch_id": [
-        "batch", "batch_id", "batchno", "batch_no", "lot", "lot_no", "lot_number",
-        "lotid", "lot_id", "batchcode", "batch_code", "production_batch", "prod_batch",
-        "batchnumber", "Batch Number", "LotNumber", "bf_batch", "bf_batch_id",
-        "shipment_id", "consignment_no", "consignment_id", "dispatch_batch",
-    ],
-    "date": [
-        "date", "datetime", "timestamp", "time", "created_at", "updated_at",
-        "event_date", "transaction_date", "trans_date",
-    ],
-    "manufacturing_date": [
-        "mfg_date", "manufacturing_date", "prod_date", "production_date",
-        "manf_date", "fm_manufacturing_date", "date_of_manufacture",
-    ],
-    "dispatch_date": [
-        "dispatch_date", "ship_date", "shipping_date", "shipped_on",
-        "dd_dispatch_date", "fd_factory_dispatch_date", "dispatch_time",
-    ],
-    "receipt_date": [
-        "receipt_date", "received_date", "arrival_date", "dr_receipt_date",
-        "rr_receipt_date", "date_received", "receiving_date",
-    ],
-    "stock_date": [
-        "stock_date", "stock_as_on", "stock_as_on_date", "inventory_date",
-        "rs_stock_as_on_date", "as_on_date", "position_date",
-    ],
-    "retailer_name": [
-        "retailer", "retailer_name", "shop_name", "store_name", "rr_retailer_name",
-        "rs_retailer_name", "dd_retailer_name", "customer_name",
-    ],
-    "received_quantity": [
-        "received_qty", "received_quantity", "qty_received", "rr_received_quantity",
-        "rs_received_quantity", "dr_received_quantity", "inward_qty",
-    ],
-    "city": [
-        "city", "location", "town", "place", "dd_city", "rr_city", "dr_city",
-        "fd_city", "destination", "source_city",
-    ],
+from lotflow.functions.columns import clean_key, parse_date, to_quantity
+
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+# The wordings by which a header is known, letters only, the surest first.
+HEADER_TERMS = {
+    "batch_id": ("batchid", "lotno"),
+    "date": ("date",),
+    "manufacturing_date": ("manufacturingdate", "mfgdate"),
+    "dispatch_date": ("dispatchdate", "shipdate"),
+    "receipt_date": ("receiptdate", "arrivaldate"),
+    "stock_date": ("stockasondate", "stockdate"),
+    "retailer_name": ("retailername", "storename"),
+    "received_quantity": ("receivedquantity", "receivedqty"),
+    "city": ("city", "location"),
 }
-FUZZY_THRESHOLD = 85
+# A misspelt header may differ from a term of this length by so many letters.
+MISSPELT_LENGTH, MISSPELT_LETTERS = 7, 2
+# Dates in the order in which a file's own date is looked for.
+DATE_FIELDS = ("manufacturing_date", "dispatch_date", "receipt_date", "stock_date", "date")
+
+
+def detect_encodings(uploads: DataFrame) -> DataFrame:
+    """Per upload: utf-8-sig (valid, with a byte-order mark), utf-8 (valid) or latin1."""
+    valid = F.is_valid_utf8(F.col("content").cast("string"))
+    marked = F.substring("content", 1, 3) == F.lit(BYTE_ORDER_MARK)
+    encoding = F.when(valid & marked, "utf-8-sig").when(valid, "utf-8").otherwise("latin1")
+    return uploads.select("upload_id", encoding.alias("encoding"))
+
+
+def _edits(a: str, b: str) -> int:
+    """Single-letter insertions, deletions and replacements that turn `a` into `b`."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def match_field(headers: list[str], field: str) -> tuple[int, int] | None:
+    """Which header serves a field, by position, and how: 1 same, 2 containing, 3 misspelt."""
+    letters = [re.sub("[^a-z]", "", h.lower()) for h in headers]
+    terms = HEADER_TERMS[field]
+    for term in terms:
+        if term in letters:
+            return letters.index(term), 1
+    for at, header in enumerate(letters):
+        if any(term in header for term in terms):
+            return at, 2
+    close = [(_edits(header, term), at) for at, header in enumerate(letters) for term in terms
+             if len(term) >= MISSPELT_LENGTH and abs(len(header) - len(term)) <= MISSPELT_LETTERS]
+    if close and min(close)[0] <= MISSPELT_LETTERS:
+        return min(close)[1], 3
+    return None
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Raw lines with their file, block start and a per-task increasing id (file order)."""
-    return (spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"), "value"))
+def _records(content: bytes, encoding: str) -> Iterator[list[str]]:
+    """The records of a file, header first, without empty lines."""
+    csv.field_size_limit(1 << 31)
+    text = io.TextIOWrapper(io.BytesIO(content or b""), encoding=encoding, newline="")
+    return (record for record in csv.reader(text) if record)
 
 
-def _leading_bytes(batches):
-    """For each file, whether its first bytes are a UTF-8 byte-order mark (3 bytes read per file)."""
-    import pandas as pd
-    from pyarrow import fs
+def _with_encoding(uploads: DataFrame, *columns: str) -> DataFrame:
+    return uploads.join(detect_encodings(uploads), "upload_id").select("upload_id", *columns, "content", "encoding")
 
-    for pdf in batches:
-        flags = []
-        for uri in pdf["file"]:
-            filesystem, path = fs.FileSystem.from_uri(uri)
-            with filesystem.open_input_stream(path) as stream:
-                flags.append(stream.read(3) == b"\xef\xbb\xbf")
-        yield pd.DataFrame({"file": pdf["file"], "has_bom": flags})
 
+def match_headers(uploads: DataFrame) -> DataFrame:
+    """Per upload and logical field: the header that serves it and the tier of the match, or nulls."""
 
-def detect_encodings(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Per file: 'utf-8' if every line is valid UTF-8 (with or without a byte-order mark), else 'latin-1'.
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for upload in batch.to_pylist():
+                headers = next(_records(upload["content"], upload["encoding"]), [])
+                for field in HEADER_TERMS:
+                    found = match_field(headers, field)
+                    rows.append({"upload_id": upload["upload_id"], "field": field,
+                                 "header": found and headers[found[0]], "tier": found and found[1]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(
+                [("upload_id", pa.int64()), ("field", pa.string()), ("header", pa.string()), ("tier", pa.int32())]))
 
-    Line readers drop a leading byte-order mark, so the mark is checked separately by reading
-    the first three bytes of each file inside a task.
-    """
-    lines = _lines(spark, paths)
-    g = lines.groupBy("file").agg(F.bool_and(F.is_valid_utf8("value")).alias("valid_utf8"), F.count("*").alias("lines"))
-    bom = g.select("file").mapInPandas(_leading_bytes, "file string, has_bom boolean")
-    return g.join(bom, "file", "left").select(
-        "file", F.when(F.col("valid_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
-        F.coalesce("has_bom", F.lit(False)).alias("has_bom"), "valid_utf8", "lines")
-
-
-def header_table(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(file, position, header) from the first line of each file (position counts from 0)."""
-    lines = _lines(spark, paths).where(F.col("block") == 0)
-    first = lines.groupBy("file").agg(F.min_by("value", "mid").alias("line"))
-    cleaned = F.regexp_replace(F.col("line"), "^" + BOM, "")
-    return first.select("file", F.posexplode(F.split(cleaned, ",")).alias("position", "header"))
-
-
-def _terms() -> Column:
-    items = []
-    for field, variants in HEADER_SYNONYMS.items():
-        for rank, term in enumerate([field] + variants):
-            items.append(F.struct(F.lit(field).alias("field"), F.lit(rank).alias("rank"), F.lit(term).alias("term")))
-    return F.array(*items)
-
-
-def _partial_similarity(a: Column, b: Column) -> Column:
-    """Best 0-100 edit similarity of the shorter string against every window of the longer."""
-    short = F.when(F.length(a) <= F.length(b), a).otherwise(b)
-    long_ = F.when(F.length(a) <= F.length(b), b).otherwise(a)
-    m = F.length(short)
-    starts = F.sequence(F.lit(1), F.greatest(F.length(long_) - m + 1, F.lit(1)))
-    dists = F.transform(starts, lambda i: F.levenshtein(short, F.substring(long_, i, m)))
-    best = F.array_min(dists)
-    return F.when(m > 0, F.round((1 - best / m) * 100)).otherwise(F.lit(0.0))
-
-
-def match_headers(headers: DataFrame) -> DataFrame:
-    """For each file and logical field, the raw header that serves it, and how it matched.
-
-    Tier 1: a header equal to a term ignoring case and padding (earlier terms win). Tier 2: the
-    leftmost header containing a term. Tier 3: the best fuzzy similarity above 85 (first best
-    wins). The term list is a literal array exploded beside each header, so no join is needed.
-    """
-    h = headers.select("file", "position", "header", F.inline(_terms()))
-    low = F.lower(F.col("header"))
-    exact = F.lower(F.trim(F.col("header"))) == F.lower(F.trim(F.col("term")))
-    contains = low.contains(F.col("term"))
-    score = _partial_similarity(F.col("term"), low)
-    tier = F.when(exact, 1).when(contains, 2).when(score > FUZZY_THRESHOLD, 3)
-    order = F.struct(
-        tier.alias("tier"),
-        F.when(tier == 1, F.col("rank")).when(tier == 2, F.col("position")).otherwise(-score).alias("k1"),
-        F.when(tier == 1, F.col("position")).when(tier == 2, F.col("rank")).otherwise(F.col("position")).alias("k2"),
-        F.col("rank").alias("k3"))
-    cand = h.withColumn("tier", tier).withColumn("score", score).withColumn("order", order).where(F.col("tier").isNotNull())
-    best = cand.groupBy("file", "field").agg(F.min_by(F.struct("header", "position", "tier", "term", "score"), "order").alias("b"))
-    return best.select("file", "field", F.col("b.header").alias("header"), F.col("b.position").alias("position"),
-                       F.col("b.tier").alias("tier"), F.col("b.term").alias("matched_term"), F.col("b.score").alias("score"))
-
-
-def read_stage_csv(spark: SparkSession, path: str, columns: list[str], encoding: str = "utf-8") -> DataFrame:
-    """Headered CSV as all-text columns plus `line_no` in file order.
-
-    Rows with more fields than the header are skipped, short rows are padded with nulls. The
-    line number is rebuilt without a global sort: each file block's row count and first row id
-    are aggregated (one row per block), block offsets are summed per file, and each row adds
-    its position inside its block. Blank lines, which the reader skips, are not counted.
-    """
-    schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("_overflow", StringType())])
-    raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-           .option("encoding", encoding).option("enforceSchema", True).csv(path)
-           .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_mid")))
-    blocks = raw.groupBy("_file", "_block").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    rows = raw.join(blocks.select("_file", "_block", "_first", "_before"), ["_file", "_block"])
-    line = (F.lit(2) + F.col("_before") + F.col("_mid") - F.col("_first")).cast("long")
-    return rows.where(F.col("_overflow").isNull()).select(line.alias("line_no"), *columns)
-
-
-# Functions of this module run inside Python workers (mapInPandas); pickle them by value
-# so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return _with_encoding(uploads).mapInArrow(match, "upload_id long, field string, header string, tier int")
 
 
-def _pick(headers: list[str], matches: dict[str, str], fields: list[str], *words: str,
-          avoid: tuple[str, ...] = ()) -> str | None:
-    """The matched header of the first field present, else the first header containing all words."""
-    for f in fields:
-        if matches.get(f):
-            return matches[f]
-    for h in headers:
-        low = h.lower()
-        if words and all(w in low for w in words) and not any(a in low for a in avoid):
-            return h
-    return None
+def column_positions(headers: list[str]) -> dict[str, int | None]:
+    """The position of each stage column among an upload's headers."""
+    def matched(*fields: str) -> int | None:
+        return next((found[0] for f in fields if (found := match_field(headers, f))), None)
+
+    def naming(*words: str, but: str = "\0") -> int | None:
+        return next((i for i, h in enumerate(headers) if any(w in h.lower() for w in words) and but not in h.lower()), None)
+
+    return {"batch_id": matched("batch_id"), "dealer": naming("dealer"), "retailer": matched("retailer_name"), "city": matched("city"),
+            "product": naming("product", but="category"), "category": naming("category"), "event_date": matched(*DATE_FIELDS),
+            "qty": naming("quantity", "qty"), "stock": naming("stock", but="date")}
 
 
-def stage_columns_from_headers(stage: str, headers: list[str], matches: dict[str, str]) -> dict[str, str | None]:
-    """Which uploaded header feeds each raw column of `stage` (None when the file lacks it).
+COLUMNS = ("batch_id", "dealer", "retailer", "city", "product", "category", "event_date", "qty", "stock")
 
-    Dates prefer the stage's own date field, then manufacturing, dispatch, receipt and stock
-    dates, the generic date, and finally any header with "date". The batch id falls back to a
-    header with "batch" and "id"; the product to the first header that names a product and is
-    not a date, id, category or location.
+
+def upload_records(uploads: DataFrame) -> DataFrame:
+    """Every record after the header as text, numbered from 1 in file order.
+
+    A record with more fields than the header has them in `rejected`, and its columns are null.
     """
-    from lotflow.sources.stages import FIELD_SOURCES, RAW_COLUMNS
-
-    own_date = {"factory_manufacturing": "manufacturing_date", "factory_dispatch": "dispatch_date",
-                "dealer_receipt": "receipt_date", "dealer_dispatch": "dispatch_date",
-                "retailer_receipt": "receipt_date", "retailer_stock": "stock_date"}[stage]
-    date_order = [own_date] + [f for f in ("manufacturing_date", "dispatch_date", "receipt_date", "stock_date", "date")
-                               if f != own_date]
-    src = FIELD_SOURCES[stage]
-    by_field = {
-        "batch_id": _pick(headers, matches, ["batch_id"], "batch", "id"),
-        "date": _pick(headers, matches, date_order, "date"),
-        "city": _pick(headers, matches, ["city"], "city"),
-        "retailer": _pick(headers, matches, ["retailer_name"], "retailer"),
-        "qty": _pick(headers, matches, ["received_quantity"], "quantity") or _pick(headers, {}, [], "qty"),
-        "dealer": _pick(headers, {}, [], "dealer"),
-        "stock": _pick(headers, {}, [], "stock", avoid=("date", "as_on")),
-        "product": _pick(headers, {}, [], "product", avoid=("date", "id", "cat", "loc")),
-        "category": _pick(headers, {}, [], "cat"),
-    }
-    out = {"batch_id": by_field["batch_id"]}
-    for field, raw in src.items():
-        out[raw] = by_field.get(field)
-    return {c: out.get(c) for c in RAW_COLUMNS[stage]}
-
-
-def as_raw_stage(df: DataFrame, stage: str, columns: dict[str, str | None]) -> DataFrame:
-    """An uploaded table reshaped to a raw stage table (all text, `line_no` kept) for conforming."""
-    from lotflow.sources.stages import RAW_COLUMNS
-
-    return df.select("line_no", *[(F.col(f"`{columns[c]}`") if columns.get(c) else F.lit(None)).cast("string").alias(c)
-                                  for c in RAW_COLUMNS[stage]])
+    texts = [(c, pa.string()) for c in COLUMNS]
+    schema = pa.schema([("upload_id", pa.int64()), ("stage", pa.string()), ("row_no", pa.int64()), *texts, ("rejected", pa.list_(pa.string()))])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for upload in batch.to_pylist():
+                records = _records(upload["content"], upload["encoding"])
+                headers = next(records, [])
+                at, rows = column_positions(headers), []
+                for number, record in enumerate(records, 1):
+                    row = {"upload_id": upload["upload_id"], "stage": upload["stage"], "row_no": number}
+                    if len(record) > len(headers):
+                        row["rejected"] = record
+                    else:
+                        row |= {c: record[i] for c, i in at.items() if i is not None and i < len(record)}
+                    rows.append(row)
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    columns = ", ".join(f"{c} string" for c in COLUMNS)
+    return _with_encoding(uploads, "stage").mapInArrow(parse, f"upload_id long, stage string, row_no long, {columns}, rejected array<string>")
+
+
+def conform_records(records: DataFrame) -> DataFrame:
+    """Accepted records with the types and reading rules of the stage tables."""
+    names = [clean_key(F.col(c)).alias(c) for c in COLUMNS[:6]]
+    return records.where("rejected is null").select(
+        "upload_id", "row_no", "stage", *names, parse_date(F.col("event_date")).alias("event_date"),
+        to_quantity(F.col("qty")).alias("qty"), to_quantity(F.col("stock")).alias("stock"))
+
+
+# Functions of this module run inside Python workers, which may not have it: pickle them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

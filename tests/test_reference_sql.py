@@ -35,17 +35,3 @@ def test_matches_reference_sql(spark, name, folder):
     ok, msg = same_rows(_job(name)(spark, d), _SQL[name], d)
     assert ok, msg
 
-
-def test_reports_match_when_stages_are_materialized(spark, tmp_path):
-    """Forcing the conform-once path must not change a report's rows."""
-    from lotflow.plans import planning_jobs
-
-    d = os.path.join(data_root(), "sf0.001")
-    spark.conf.set("spark.lotflow.materializeStagesBytes", "0")
-    try:
-        forced = planning_jobs.procurement_report(spark, d).drop("key_events")
-    finally:
-        spark.conf.unset("spark.lotflow.materializeStagesBytes")
-    direct = planning_jobs.procurement_report(spark, d).drop("key_events")
-    assert forced.count() == direct.count() > 0
-    assert forced.exceptAll(direct.select(*forced.columns)).count() == 0

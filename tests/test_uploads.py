@@ -1,52 +1,49 @@
-"""Uploaded CSV files: encodings, header matching and reading rows in file order."""
+"""Uploaded files: encodings, header wording and records. All files are made up for the test."""
 
+from lotflow.plans import upload_jobs
+from lotflow.session import read_published, table_place
 from lotflow.sources import uploads
 
-
-def _write(path, text, encoding="utf-8"):
-    path.write_bytes(text.encode(encoding))
-    return str(path)
-
-
-def test_detect_encodings(spark, tmp_path):
-    # small invented files: plain UTF-8, UTF-8 with a byte-order mark, and Latin-1 bytes
-    plain = _write(tmp_path / "plain.csv", "batch_id,city\nBF1,Pune\n")
-    bom = _write(tmp_path / "bom.csv", "﻿batch_id,city\nBF1,Pune\n")
-    latin = _write(tmp_path / "latin.csv", "batch_id,city\nBF1,Bogotá\n", "latin-1")
-    got = {r.file.rsplit("/", 1)[-1]: (r.encoding, r.has_bom) for r in uploads.detect_encodings(spark, [plain, bom, latin]).collect()}
-    assert got == {"plain.csv": ("utf-8", False), "bom.csv": ("utf-8", True), "latin.csv": ("latin-1", False)}
-
-
-def test_match_headers_tiers(spark, tmp_path):
-    # invented headers: exact synonym, containment, a misspelling and a decoy
-    f = _write(tmp_path / "h.csv", "﻿Lot_No,Shop Name,FM_Manufacturing_Date,Received Qty,Notes\nx,y,z,1,n\n")
-    got = {r.field: (r.header, r.tier) for r in uploads.match_headers(uploads.header_table(spark, [f])).collect()}
-    assert got["batch_id"] == ("Lot_No", 1)
-    assert got["manufacturing_date"] == ("FM_Manufacturing_Date", 1)
-    assert got["date"] == ("FM_Manufacturing_Date", 2)
-    assert got["received_quantity"] == ("Received Qty", 3)
-    assert "Notes" not in {h for h, _ in got.values()}
-
-
-def test_read_stage_csv_skips_long_rows_and_pads_short_ones(spark, tmp_path):
-    # invented rows: a normal row, a row with an extra field, a short row
-    f = _write(tmp_path / "s.csv", "a,b,c\n1,2,3\n4,5,6,7\n8,9\n10,11,12\n")
-    rows = [tuple(r) for r in uploads.read_stage_csv(spark, f, ["a", "b", "c"]).orderBy("line_no").collect()]
-    assert rows == [(2, "1", "2", "3"), (4, "8", "9", None), (5, "10", "11", "12")]
-
-
-def test_uploaded_file_conforms_like_a_stage_table(spark, tmp_path):
-    from lotflow.sources.stages import conform
-
-    # an invented receipt file with synonym headers and one bad quantity
-    f = _write(tmp_path / "r.csv", "Lot No,Store_Name,Town,Date Received,Received Qty\nBF1, Shop A ,Pune,4-3-2024,12\n"
-                                   "BF2,Shop B,Agra,31-02-2024,abc\n")
-    headers = [r.header for r in uploads.header_table(spark, [f]).orderBy("position").collect()]
-    matches = {r.field: r.header for r in uploads.match_headers(uploads.header_table(spark, [f])).collect()}
-    cols = uploads.stage_columns_from_headers("retailer_receipt", headers, matches)
-    assert cols == {"batch_id": "Lot No", "rr_retailer_name": "Store_Name", "rr_city": "Town",
-                    "rr_receipt_date": "Date Received", "rr_received_quantity": "Received Qty"}
-    raw = uploads.as_raw_stage(uploads.read_stage_csv(spark, f, headers), "retailer_receipt", cols)
-    rows = {r.batch_id: r for r in conform(raw, "retailer_receipt").collect()}
-    assert (rows["BF1"].retailer, str(rows["BF1"].event_date), rows["BF1"].qty) == ("Shop A", "2024-03-04", 12.0)
-    assert (rows["BF2"].event_date, rows["BF2"].qty) == (None, 0.0)
+FILES = {
+    1: 'Lot No,"Store Name",Town Location,Arrival Date,Received Qty\r\nBF1," Shop, A ",Pune,4-3-2024,12\r\n\r\nBF2,Shop B,Agra,31-02-2024,abc,extra\r\nBF3,"two\nlines"'.encode(),
+    2: b"\xef\xbb\xbfbatch_id,rs_stock,rs_stock_as_on_date\nBF1,5,2024-03-04\n",
+    3: "Batch Id,Dealer\nBF1,Bogotá\n".encode("latin-1"),
+    4: b"",
+    5: b"Recieved Quantity,Dispatch Dte\n",
+    6: b"\xef\xbb\xbfa\xff",
+}
+
+
+def _table(spark):
+    return spark.createDataFrame([(i, "retailer_receipt", bytearray(c)) for i, c in FILES.items()], "upload_id long, stage string, content binary")
+
+
+def test_encodings(spark):
+    got = {r.upload_id: r.encoding for r in uploads.detect_encodings(_table(spark)).collect()}
+    assert got == {1: "utf-8", 2: "utf-8-sig", 3: "latin1", 4: "utf-8", 5: "utf-8", 6: "latin1"}
+
+
+def test_headers_match_by_wording(spark):
+    rows = uploads.match_headers(_table(spark)).collect()
+    got = {(r.upload_id, r.field): (r.header, r.tier) for r in rows}
+    assert len(rows) == len(FILES) * 9
+    assert got[1, "batch_id"] == ("Lot No", 1) and got[1, "retailer_name"] == ("Store Name", 1)
+    assert got[1, "city"] == ("Town Location", 2) and got[1, "date"] == ("Arrival Date", 2)
+    assert got[2, "stock_date"] == ("rs_stock_as_on_date", 2)
+    assert got[5, "received_quantity"] == ("Recieved Quantity", 3) and got[5, "dispatch_date"] == ("Dispatch Dte", 3)
+    assert got[4, "city"] == (None, None)
+
+
+def test_ingest_keeps_rejects_aside_and_replaces_on_rerun(spark, tmp_path):
+    folder = str(tmp_path)
+    _table(spark).write.parquet(f"{folder}/stage_uploads.parquet")
+    for _ in range(2):
+        rows = {(r.upload_id, r.row_no): r for r in upload_jobs.ingest_uploads(spark, folder).collect()}
+    assert set(rows) == {(1, 1), (1, 3), (2, 1), (3, 1)}
+    first = rows[1, 1]
+    assert (first.batch_id, first.retailer, first.city, str(first.event_date), first.qty) == ("BF1", "Shop, A", "Pune", "2024-03-04", 12.0)
+    assert rows[1, 3].retailer == "two\nlines" and rows[1, 3].qty is None
+    assert (rows[2, 1].stock, str(rows[2, 1].event_date)) == (5.0, "2024-03-04") and rows[3, 1].dealer == "Bogotá"
+    place = table_place(spark, folder, "uploads")
+    assert [(r.row_no, len(r.rejected)) for r in read_published(spark, f"{place}/rejects").collect()] == [(2, 6)]
+    assert {r.upload_id: (r.accepted, r.rejected) for r in read_published(spark, f"{place}/counts").collect()}[1] == (2, 1)

@@ -153,9 +153,9 @@ def test_dealer_profiles(stages):
 
 def test_procurement_brief(stages, facts):
     plan = P.recommend_production(facts, AS_OF)
-    cv = P.city_allocation(P.city_velocity(P.city_facts(stages, facts)), plan)
+    cv = P.city_velocity(P.city_facts(stages, facts))
     rv = P.retailer_velocity(P.retailer_positions(stages, facts))
-    b = P.procurement_brief(facts, plan, cv, rv).collect()[0]
+    b = P.procurement_brief(facts, plan, P.city_allocation(cv, plan), cv, rv).collect()[0]
     assert (b.production_needed, b.quantity, b.top_cities) == (True, 413, ["Pune", "Delhi", "Mumbai"])
     assert (b.restricted_cities, b.at_risk_retailers) == (["Mumbai"], ["RC"])
     assert b.brief.startswith("Production needed. Cover 6.9 days. Quantity 413 units, start immediately.")
