@@ -79,6 +79,7 @@ def test_near_copies_match_all_pairs(documents):
             for _ in range(copy):
                 own[draw.randrange(len(own))] = f"new{draw.randrange(10**6)}"
             rows.append((len(rows), " ".join(own).upper() if copy == 1 else " ".join(own)))
+    rows += [(700 + 2 * i + j, " ".join(f"s{i}x{k}" for k in range(7 + j))) for i in range(12) for j in (0, 1)]
     rows += [(900 + i, t) for i, t in enumerate([None, "", "one two", "One two", "one two three"])]
     sets = {}
     for i, text in rows:
