@@ -25,6 +25,9 @@ from lotflow.llm.components import components
 from lotflow.llm.hashing import join_hashes, word_hashes
 
 SKETCH = 64
+# Lists are made from this many of the smallest values. Two sets at the limit of 80 % share none of
+# the 30 runs of three once in 100,000 pairs.
+INDEXED = 32
 RUN = 3
 SMALL = 5
 # The estimate from 64 values is off by 0.05 as a rule; pairs this far below the limit are no links.
@@ -67,16 +70,18 @@ def shingle_sets(text: Column, width: int, keep: int | None = None) -> Column:
 
 
 def _inverted_lists(sketches: DataFrame) -> DataFrame:
-    """(list, set_id, n) for every run of retained values that at least two different sets share."""
+    """(list, set_id, n) for every run of indexed values that at least two different sets share."""
     def runs_of(length: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size("hashes") - (length - 1), F.lit(1)))
         return F.transform(starts, lambda i: F.xxhash64(F.slice("hashes", i, length)))
 
     # one odd value may part the only run of three that two sets of up to five values could share
     runs = F.when(F.col("n") <= SMALL, F.array_union(runs_of(RUN), runs_of(RUN - 1))).otherwise(runs_of(RUN))
-    entries = sketches.where("n > 0").select("set_id", "n", F.explode(runs).alias("list"))
-    shared = entries.groupBy("list").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b").select("list")
-    return entries.join(shared, "list").distinct()
+    sets = (sketches.where("n > 0").select("set_id", "n", F.slice("hashes", 1, INDEXED).alias("hashes"))
+            .withColumn("lists", runs).select("set_id", "n", "lists").dropDuplicates(["set_id"]))
+    entries = sets.select("set_id", "n", F.explode("lists").alias("list"))
+    shared = entries.groupBy("list").agg(F.count("*").alias("members")).where("members > 1").select("list")
+    return entries.join(shared, "list")
 
 
 def _full_sets(docs: DataFrame, sketches: DataFrame, lists: DataFrame, width: int) -> DataFrame:
