@@ -59,8 +59,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
         if total > limit:
             break
         lowest = row["count"]
-    rows = counts.where(F.col("count") >= F.lit(lowest)).select("key", "count").toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows["count"].to_numpy(np.int64)
+    rows = counts.where(F.col("count") >= F.lit(lowest)).select("key", "count").toArrow()
+    keys, found = rows["key"].to_numpy(), rows["count"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], found[order]
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
