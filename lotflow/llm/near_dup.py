@@ -26,7 +26,7 @@ from lotflow.llm.hashing import join_hashes, word_hashes
 
 SKETCH = 64
 # Lists are made from this many of the smallest values. Two sets at the limit of 80 % share none of
-# the 30 runs of three once in 100,000 pairs.
+# the 30 runs of three about once in 70,000 pairs.
 INDEXED = 32
 RUN = 3
 SMALL = 5
