@@ -3,9 +3,9 @@
 The sketch of a document holds the smallest hashes of its word shingles. Inverted lists of
 retained values bring documents together: a list belongs to a short run of neighbouring values, so
 that a passage shared by otherwise different texts rarely makes one. Members of a list are
-compared with one of their number, the hub, and not all with each other; further rounds take
-other hubs where a list still spans several groups, until a round links nothing new. For each
-pair, the sketch of the union estimates the overlap, and the full shingle sets then decide.
+compared with the most central of their number, the hub, and not all with each other; where a
+list still spans several groups, the next most central ones follow. For each pair, the sketch of
+the union estimates the overlap, and the full shingle sets then decide.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotflow.llm.common import staged, table, whole_text
@@ -33,6 +33,8 @@ SMALL = 5
 # The estimate from 64 values is off by 0.05 as a rule; pairs this far below the limit are no links.
 MARGIN = 0.25
 LINK_PERCENT = 80
+# Members of a list are compared with its most central one, then with those up to place 9, then 33.
+HUB_PLACES = (1, 9, 33)
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -107,27 +109,39 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b"))
 
 
+def _hubs(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """(list, place, set_id, n): the most central members of each list, the first at place 1.
+
+    A set is central if many others hold the values of its sketch. The text that a group of copies
+    was made from is, and its copies are nearer to it than to each other.
+    """
+    values = sets.select("set_id", "n", F.explode(F.slice("hashes", 1, SKETCH)).alias("value"))
+    common = values.groupBy("value").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    central = values.join(common, "value").groupBy("set_id").agg(
+        (F.sum("others") / F.least(F.first("n"), F.lit(SKETCH))).alias("centrality"))
+    place = F.row_number().over(Window.partitionBy("list").orderBy(F.desc("centrality"), "set_id"))
+    return lists.join(central, "set_id").withColumn("place", place).where(F.col("place") <= HUB_PLACES[-1]).drop("centrality")
+
+
 def _linked_sets(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(set_id, root) for all sets that are linked with another."""
-    spark = lists.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    tried, turn = links, 0
+    """(node, root) for all sets that are linked with another."""
+    hubs = staged(_hubs(lists, sets), "near_hubs")
+    roots = lists.sparkSession.createDataFrame([], "node long, root long")
     # sets that differ too much in size cannot be linked, so such pairs are never made
-    alike = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
-    while True:
-        grouped = lists.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-            "list", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-        hub = F.min_by(F.struct("set_id", "n", "root"), F.xxhash64("set_id", F.lit(turn))).alias("hub")
-        hubs = grouped.groupBy("list").agg(hub, F.min("root").alias("r1"), F.max("root").alias("r2")).where("r1 <> r2")
-        pairs = (grouped.join(hubs, "list").where((F.col("root") != F.col("hub.root")) & alike)
-                 .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct())
-        pairs = staged(pairs.join(tried, ["a", "b"], "left_anti"), "near_pairs")
-        new = staged(_links(pairs, sets, percent), "near_links")
-        if turn and new.isEmpty():
-            return roots
-        links, tried, turn = links.union(new), tried.union(pairs), turn + 1
-        roots = staged(components(links), "near_roots")
+    alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
+    before = 0
+    for last in HUB_PLACES:
+        rooted = lambda rows: (rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                               .withColumn("root", F.coalesce("root", "set_id")))
+        turn = rooted(hubs.where(F.col("place").between(before + 1, last))).select(
+            "list", F.col("set_id").alias("hub"), F.col("n").alias("hub_n"), F.col("root").alias("hub_root"))
+        pairs = (rooted(lists).join(turn, "list").where((F.col("root") != F.col("hub_root")) & alike)
+                 .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+        links = staged(_links(staged(pairs, "near_pairs"), sets, percent), "near_links")
+        if before and links.isEmpty():
+            break
+        roots, before = staged(components(roots.union(links)), "near_roots"), last
+    return roots
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = LINK_PERCENT) -> DataFrame:
