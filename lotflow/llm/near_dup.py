@@ -3,9 +3,11 @@
 The sketch of a document holds the smallest hashes of its word shingles. Inverted lists of
 retained values bring documents together: a list belongs to a short run of neighbouring values, so
 that a passage shared by otherwise different texts rarely makes one. Members of a list are
-compared with the most central of their number, the hub, and not all with each other; where a
-list still spans several groups, the next most central ones follow. For each pair, the sketch of
-the union estimates the overlap, and the full shingle sets then decide.
+compared with the most central of their number, the hubs, which joins most of a large group at
+little cost. Lists that still span several groups are then dealt out anew by the rarest shingles
+of their members: two sets that are alike enough always share one of these, so no link is left
+out. For each pair, the sketch of the union estimates the overlap, and the full shingle sets then
+decide.
 """
 
 from __future__ import annotations
@@ -33,8 +35,11 @@ SMALL = 5
 # The estimate from 64 values is off by 0.05 as a rule; pairs this far below the limit are no links.
 MARGIN = 0.25
 LINK_PERCENT = 80
-# Members of a list are compared with its most central one, then with those up to place 9, then 33.
-HUB_PLACES = (1, 9, 33)
+# Members of a list are compared with its most central one, then with those up to place 9.
+HUB_PLACES = (1, 9)
+# How often a shingle occurs is counted in so many buckets. The counts only order the shingles of a
+# set, so two that share a bucket may cost time, but no link.
+BUCKETS = 1 << 18
 
 
 def shingle_hashes(text: bytes, width: int) -> np.ndarray:
@@ -123,25 +128,90 @@ def _hubs(lists: DataFrame, sets: DataFrame) -> DataFrame:
     return lists.join(central, "set_id").withColumn("place", place).where(F.col("place") <= HUB_PLACES[-1]).drop("centrality")
 
 
+def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the root of each set; a set without links is its own."""
+    return (rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+            .withColumn("root", F.coalesce("root", "set_id")))
+
+
+def _bucket_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each bucket."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy() & (BUCKETS - 1), minlength=BUCKETS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "count"])
+
+    rows = sets.select("hashes").mapInArrow(run, "bucket long, count long").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["count"].to_numpy()
+    return counts
+
+
+def _rarest(hashes: Column, counts, percent: int) -> Column:
+    """The rarest shingles of a set, one more than a set it is linked with may lack."""
+
+    def pick(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            kept, ends = [np.empty(0, np.int64)], [0]
+            for hashes in batch:
+                own = hashes.values.to_numpy()
+                order = np.lexsort((own, counts.value[own & (BUCKETS - 1)]))
+                kept.append(own[order[:len(own) * (100 - percent) // 100 + 1]])
+                ends.append(ends[-1] + len(kept[-1]))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept)))
+
+    pick.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(pick, "array<long>")(hashes)
+
+
+def _open_pairs(lists: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets under different roots that can be linked, from lists with several roots.
+
+    With the shingles of all sets in one order, the first one that two sets share bounds their
+    overlap by what follows it. In the smaller set of a linked pair it stands early. Of the sets
+    that hold a shingle, those under its most frequent root need no comparison with each other.
+    """
+    rooted = _rooted(lists.select("list", "set_id"), roots)
+    several = rooted.groupBy("list").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("list")
+    members = staged(rooted.join(several, "list").select("set_id", "root").distinct(), "near_open")
+    full = staged(sets.join(members, "set_id"), "near_open_sets")
+    counts = lists.sparkSession.sparkContext.broadcast(_bucket_counts(full))
+    entries = staged(full.select("set_id", "root", "n", F.posexplode(_rarest(F.col("hashes"), counts, percent)).alias("place", "value"))
+                     .select("set_id", "root", "n", "value", (F.col("n") - F.col("place")).alias("rest")), "near_rare")
+    largest = (entries.groupBy("value", "root").agg(F.count("*").alias("held")).groupBy("value")
+               .agg(F.max_by("root", "held").alias("largest"), F.count("*").alias("roots")).where("roots > 1").drop("roots"))
+    early = (100 + percent) * F.col("rest") >= 2 * percent * F.col("n")
+    shared = staged(entries.join(largest, "value").withColumn("early", early), "near_shared")
+    apart = shared.where("root <> largest").drop("largest")
+    others = shared.select("value", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "root", "n", "rest", "early")))
+    enough = (100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("n") + F.col("other_n"))
+    rows = (apart.where("early").join(others, "value").where((F.col("root") != F.col("other_root")) & enough)
+            .union(apart.where("not early").join(others.where("other_early"), "value").where((F.col("root") != F.col("other_root")) & enough)))
+    return rows.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct()
+
+
 def _linked_sets(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, root) for all sets that are linked with another."""
     hubs = staged(_hubs(lists, sets), "near_hubs")
     roots = lists.sparkSession.createDataFrame([], "node long, root long")
+
+    def joined(pairs: DataFrame) -> DataFrame:
+        links = staged(_links(staged(pairs, "near_pairs"), sets, percent), "near_links")
+        return roots if links.isEmpty() else staged(components(roots.union(links)), "near_roots")
+
     # sets that differ too much in size cannot be linked, so such pairs are never made
     alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
     before = 0
     for last in HUB_PLACES:
-        rooted = lambda rows: (rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                               .withColumn("root", F.coalesce("root", "set_id")))
-        turn = rooted(hubs.where(F.col("place").between(before + 1, last))).select(
+        turn = _rooted(hubs.where(F.col("place").between(before + 1, last)), roots).select(
             "list", F.col("set_id").alias("hub"), F.col("n").alias("hub_n"), F.col("root").alias("hub_root"))
-        pairs = (rooted(lists).join(turn, "list").where((F.col("root") != F.col("hub_root")) & alike)
-                 .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
-        links = staged(_links(staged(pairs, "near_pairs"), sets, percent), "near_links")
-        if before and links.isEmpty():
-            break
-        roots, before = staged(components(roots.union(links)), "near_roots"), last
-    return roots
+        roots = joined(_rooted(lists, roots).join(turn, "list").where((F.col("root") != F.col("hub_root")) & alike)
+                       .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+        before = last
+    return joined(_open_pairs(lists, sets, roots, percent))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = LINK_PERCENT) -> DataFrame:

@@ -95,6 +95,15 @@ def test_near_copies_match_all_pairs(documents):
     assert got == {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
+def test_near_copies_among_many_texts_of_one_form(documents):
+    form, rows = [f"form{i}" for i in range(179)], []
+    for pair in range(100):
+        own = [f"p{pair}x{i}" for i in range(24)]
+        rows += [(2 * pair, " ".join(form + own)), (2 * pair + 1, " ".join(form + own[:16] + [f"q{pair}x{i}" for i in range(8)]))]
+    got = {r.doc_id: r.component_id for r in near_dup.near_copies(documents(*rows), width=4).collect()}
+    assert got == {i: i - i % 2 for i in range(200)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
