@@ -1,19 +1,20 @@
 """Score texts with a smoothed n-gram model, run as a weighted automaton with failure arcs.
 
-States are frequent words. An arc to the next word carries its discounted log probability. Where a
+States are words. An arc to the next word carries its discounted log probability. Where a
 state has no arc for a word, its failure arc is taken: it carries the backoff weight and leads to
 the root, where every word has its add-one probability. One pass from left to right carries the
 state along and adds up.
 
-All counts cover the whole training part. The automaton holds the most frequent words and pairs up
-to a stated size, so it can be sent to every executor; the counts of all other words are joined to
-the texts that use them.
+The model holds every word and every pair of the training part. Its most frequent words and pairs,
+up to a stated size, are sent to every executor as an automaton; the weights of all others are
+joined to the texts that use them. The size therefore decides on time alone, not on scores.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotflow.llm.common import staged, table, whole_text
-from lotflow.llm.hashing import word_hashes
+from lotflow.llm.hashing import join_hashes, word_hashes
 
-# Size of the automaton: words known to it, of these the ones that are states, and arcs.
-MAX_WORDS, MAX_STATES, MAX_ARCS = 1 << 18, 1 << 14, 1 << 20
+# Size of the automaton that is sent out: words and arcs.
+MAX_WORDS, MAX_ARCS = 1 << 18, 1 << 20
 DISCOUNT = 0.75
 END = np.int64(0)
 
@@ -36,12 +37,18 @@ def token_hashes(text: bytes) -> np.ndarray:
     return np.append(word_hashes(text).view(np.int64), END)
 
 
-def _count(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def pair_hashes(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each one, which is the end for the first, and a number for the pair."""
+    before = np.append(END, tokens[:-1])
+    return before, join_hashes(before.view(np.uint64), tokens.view(np.uint64)).view(np.int64)
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
     """(key, count) over the texts, added up per batch before anything is shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keys(token_hashes(text.as_py())) for text in batch.column(0)]
+            found = [token_hashes(text.as_py()) for text in batch.column(0)]
             if found:
                 key, count = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], ["key", "count"])
@@ -50,8 +57,24 @@ def _count(docs: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFra
     return rows.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts, sorted by key, from the lowest count upwards that leaves `limit` keys at most."""
+def _count_pairs(docs: DataFrame) -> DataFrame:
+    """(key, source, target, count) for all pairs of neighbours, added up in the same way."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [token_hashes(text.as_py()) for text in batch.column(0)]
+            if texts:
+                before, pairs = map(np.concatenate, zip(*map(pair_hashes, texts)))
+                key, at, count = np.unique(pairs, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, before[at], np.concatenate(texts)[at], count)],
+                                                 ["key", "source", "target", "count"])
+
+    rows = docs.select(whole_text("text").cast("binary")).mapInArrow(run, "key long, source long, target long, count long")
+    return rows.groupBy("key").agg(F.first("source").alias("source"), F.first("target").alias("target"), F.sum("count").alias("count"))
+
+
+def _lowest_count(counts: DataFrame, limit: int) -> Column:
+    """The lowest count from which upwards there are `limit` keys at most; null if there is none."""
     sizes = counts.groupBy("count").agg(F.count("*").alias("keys")).orderBy(F.col("count").desc()).limit(limit).collect()
     lowest, total = None, 0
     for row in sizes:
@@ -59,10 +82,14 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
         if total > limit:
             break
         lowest = row["count"]
-    rows = counts.where(F.col("count") >= F.lit(lowest)).select("key", "count").toArrow()
-    keys, found = rows["key"].to_numpy(), rows["count"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], found[order]
+    return F.lit(lowest).cast("long")
+
+
+def _sorted_columns(rows: DataFrame) -> list[np.ndarray]:
+    """The columns as arrays, in the order of the first."""
+    columns = [c.to_numpy() for c in rows.toArrow().columns]
+    order = np.argsort(columns[0])
+    return [c[order] for c in columns]
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -82,70 +109,75 @@ def _pick(values: np.ndarray, at: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Automaton:
-    """Sorted words with their log10 probability at the root; failure weights; sorted arcs."""
+    """Sorted words with their log10 probability at the root and failure weight; sorted arcs.
+
+    An arc's gain is what it adds to the weight of failing to the root and going on from there.
+    """
 
     words: np.ndarray
     root: np.ndarray
-    states: np.ndarray
     failure: np.ndarray
     arcs: np.ndarray
-    weights: np.ndarray
+    gains: np.ndarray
 
-    def walk(self, tokens: np.ndarray) -> tuple[float, float, np.ndarray]:
-        """Log10 probabilities by the root alone and by the automaton, and the tokens it does not know.
+    def walk(self, tokens: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """Log10 probabilities by the root alone and by the automaton, and the tokens and pairs it does not know.
 
-        Both sums lack the root probability of the unknown tokens.
+        Each token is the state before another one once, the end being the state before the first.
         """
-        word = _find(self.words, tokens)
-        known = word >= 0
-        none = np.zeros(len(tokens))
-        at_root = _pick(self.root, word, none)
-        state = _find(self.states, np.concatenate([[END], tokens[:-1]]))
-        arc = _find(self.arcs, np.where(known & (state >= 0), state * MAX_WORDS + word, -1))
-        backed_off = at_root + _pick(self.failure, state, none)
-        return at_root.sum(), _pick(self.weights, arc, backed_off).sum(), tokens[~known]
-
-
-def build_automaton(training: DataFrame, counts: DataFrame, total: int, distinct: int) -> Automaton:
-    words, word_counts = _most_frequent(counts, MAX_WORDS)
-    root = np.log10((word_counts + 1) / (total + distinct + 1))
-    frequent = np.sort(np.argsort(-word_counts, kind="stable")[:MAX_STATES])
-    states, state_counts = words[frequent], word_counts[frequent]
-    shared = training.sparkSession.sparkContext.broadcast((states, words[frequent], frequent))
-
-    def pairs(tokens: np.ndarray) -> np.ndarray:
-        states, targets, positions = shared.value
-        state = _find(states, np.concatenate([[END], tokens[:-1]]))
-        target = _find(targets, tokens)
-        both = (state >= 0) & (target >= 0)
-        return state[both] * MAX_WORDS + positions[target[both]]
-
-    arcs, arc_counts = _most_frequent(staged(_count(training, pairs).where("count > 1"), "lm_pairs"), MAX_ARCS)
-    source, target = arcs // MAX_WORDS, arcs % MAX_WORDS
-    chance = (arc_counts - DISCOUNT) / state_counts[source]
-    left = 1 - np.bincount(source, chance, len(states))
-    free = 1 - np.bincount(source, 10 ** root[target], len(states))
-    return Automaton(words, root, states, np.log10(np.maximum(left, 1e-9) / free), arcs, np.log10(chance))
+        word, none = _find(self.words, tokens), np.zeros(len(tokens))
+        _, pairs = pair_hashes(tokens)
+        arc = _find(self.arcs, pairs)
+        base = _pick(self.root, word, none).sum()
+        score = base + _pick(self.failure, word, none).sum() + _pick(self.gains, arc, none).sum()
+        return base, score, tokens[word < 0], pairs[arc < 0]
+
+
+def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
+    """Join on the words' column. Frequent words are sent out, so their many rows stay where they are."""
+    key = words.columns[0]
+    frequent, rare = (words.where(c).drop("frequent") for c in ("frequent", "not frequent"))
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(frequent), key).unionByName(others.join(rare, key))
+
+
+def weigh(training: DataFrame, counts: DataFrame, total: int, distinct: int) -> tuple[DataFrame, DataFrame]:
+    """All words (key, root, failure, frequent) and all arcs (key, gain, frequent) of the model."""
+    frequent = F.coalesce(F.col("count") >= _lowest_count(counts, MAX_WORDS), F.lit(False)).alias("frequent")
+    words = counts.select("key", "count", F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1))).alias("root"), frequent)
+    pairs = staged(_count_pairs(training), "lm_pairs")
+    often = F.coalesce(F.col("count") >= _lowest_count(pairs, MAX_ARCS), F.lit(False)).alias("often")
+    rooted = staged(_with_words(pairs.select("key", "source", "target", F.col("count").alias("pair_count"), often),
+                                words.select(F.col("key").alias("target"), "root", "frequent")), "lm_rooted")
+    states = rooted.groupBy("source").agg(F.count("*").alias("followers"), F.sum(F.pow(F.lit(10.0), "root")).alias("used"))
+    # what the discounts leave to words that never follow, shared out by their root probability
+    free = F.greatest(1 - F.col("used"), F.lit(1.0 / (total + distinct + 1)))
+    failure = F.log10(DISCOUNT * F.col("followers") / F.col("count") / free)
+    words = staged(words.join(states, words["key"] == states["source"]).select("key", "count", "root", failure.alias("failure"), "frequent"), "lm_words")
+    gain = F.log10((F.col("pair_count") - DISCOUNT) / F.col("count")) - F.col("failure") - F.col("root")
+    arcs = _with_words(rooted, words.select(F.col("key").alias("source"), "count", "failure", "frequent"))
+    return words, staged(arcs.select("key", gain.alias("gain"), F.col("often").alias("frequent")), "lm_arcs")
+
+
+def _lists(parts: tuple[np.ndarray, ...]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
 
 
 def _walked(text: Column, model) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = Automaton(**model.value)
         for batch in batches:
-            rows, unknown, ends = [], [np.empty(0, np.int64)], [0]
+            rows = []
             for text in batch:
                 tokens = token_hashes(text.as_py())
-                base, score, rest = automaton.walk(tokens)
-                rows.append((len(tokens), base, score))
-                unknown.append(rest)
-                ends.append(ends[-1] + len(rest))
-            n, base, score = zip(*rows) if rows else ((), (), ())
-            rest = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(unknown)))
-            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(base, pa.float64()), pa.array(score, pa.float64()), rest],
-                                             ["n_tokens", "base", "score", "unknown"])
+                rows.append((len(tokens), *automaton.walk(tokens)))
+            n, base, score, words, pairs = zip(*rows) if rows else ((),) * 5
+            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(base, pa.float64()), pa.array(score, pa.float64()),
+                                              _lists(words), _lists(pairs)], ["n_tokens", "base", "score", "words", "pairs"])
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "n_tokens long, base double, score double, unknown array<long>")(text.cast("binary"))
+    return F.arrow_udf(run, "n_tokens long, base double, score double, words array<long>, pairs array<long>")(text.cast("binary"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -158,22 +190,26 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = docs.where("not held_out").select("text")
-    counts = staged(_count(training, lambda tokens: tokens), "lm_counts")
+    counts = staged(_count_words(training), "lm_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    if not total:
-        model = Automaton(*(np.empty(0, t) for t in (np.int64, float, np.int64, float, np.int64, float)))
-    else:
-        model = build_automaton(training, counts, total, distinct)
+    words, arcs = weigh(training, counts, total, distinct)
+    model = Automaton(*_sorted_columns(words.where("frequent").select("key", "root", "failure")),
+                      *_sorted_columns(arcs.where("frequent").select("key", "gain")))
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     walked = staged(docs.select("doc_id", "held_out", _walked(whole_text("text"), shared).alias("w"))
                     .select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "w.*"), "lm_walked")
-    count = F.coalesce("count", F.lit(0))
-    rare = (walked.select("row", F.explode("unknown").alias("key")).join(counts, "key", "left").groupBy("row")
-            .agg(F.sum(F.log10((count + 1) / F.lit(float(total + distinct + 1)))).alias("rest"), F.sum((count == 0).cast("long")).alias("unseen")))
-    rest, unseen = F.coalesce("rest", F.lit(0.0)), F.coalesce("unseen", F.lit(0))
-    return walked.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - unseen).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("score") + rest).alias("score"))
+    unseen = F.col("root").isNull()
+    root = F.coalesce("root", F.lit(-math.log10(total + distinct + 1)))
+    rare = (walked.select("row", F.explode("words").alias("key")).join(words.where("not frequent"), "key", "left")
+            .select("row", root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("score"), unseen.cast("long").alias("unseen")))
+    # pairs that training did not have gain nothing
+    gains = (walked.select("row", F.explode("pairs").alias("key")).join(arcs.where("not frequent"), "key")
+             .select("row", F.lit(0.0).alias("base"), F.col("gain").alias("score"), F.lit(0).cast("long").alias("unseen")))
+    rest = rare.union(gains).groupBy("row").agg(*(F.sum(c).alias(f"rest_{c}") for c in ("base", "score", "unseen")))
+    added = lambda name: F.coalesce(f"rest_{name}", F.lit(0))
+    return walked.drop("words", "pairs").join(rest, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - added("unseen")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + added("base")).alias("base_score"), (F.col("score") + added("score")).alias("score"))
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import random
 import re
 
+import pytest
 import tiktoken
 
 from lotflow.llm import bpe, chat, html_text, language_model, pii, url_filter
@@ -47,9 +48,12 @@ def test_checks_and_context_decide_on_weaker_spans(documents):
     assert [r.text for r in redacted] == ["ä mail [email] or [ip]", ""]
 
 
-def test_scores_equal_a_plain_model(documents):
+@pytest.mark.parametrize("size", [1 << 18, 3])
+def test_scores_equal_a_plain_model(documents, monkeypatch, size):
     from pyspark.sql import functions as F
 
+    monkeypatch.setattr(language_model, "MAX_WORDS", size)
+    monkeypatch.setattr(language_model, "MAX_ARCS", size)
     texts = ["a b a", "A b c", "a b", None, "c  d a b", "zz a"]
     rows = language_model.score_texts(documents(*enumerate(texts)), F.col("doc_id") == 5).collect()
     tokens = {i: [*(t or "").lower().split(), None] for i, t in enumerate(texts)}
@@ -57,7 +61,7 @@ def test_scores_equal_a_plain_model(documents):
     total = len(seen)
     chance = lambda t: (seen.count(t) + 1) / (total + len(set(seen)) + 1)
     pairs = [p for i in range(5) for p in zip([None, *tokens[i]], tokens[i])]
-    arcs = {p: (pairs.count(p) - language_model.DISCOUNT) / seen.count(p[0]) for p in pairs if pairs.count(p) > 1}
+    arcs = {p: (pairs.count(p) - language_model.DISCOUNT) / seen.count(p[0]) for p in pairs}
 
     def step(before, token):
         if (before, token) in arcs or before not in seen:
