@@ -46,7 +46,8 @@ def source_targets(sources: DataFrame, max_repeat: int = MAX_REPEAT, share: floa
 def _find_threshold(sized: DataFrame, plan: DataFrame, name: str, close: bool) -> DataFrame:
     """Add threshold `name` at which the budget `_left` runs out, and lower `_left` by what it takes.
 
-    With `close`, the last boundary bucket is taken too if that ends nearer to the budget.
+    `_next` is the size of what stands at the threshold. With `close`, that is taken too if it ends
+    nearer to the budget, and all documents are taken if they fit into it together.
     """
     buckets = 1 << LEVEL_BITS
     plan = plan.withColumn(name, F.lit(0).cast("long"))
@@ -60,14 +61,19 @@ def _find_threshold(sized: DataFrame, plan: DataFrame, name: str, close: bool) -
             .groupBy("_source", "_left", F.shiftright("hash", shift).bitwiseAND(buckets - 1).alias("bucket"))
             .agg(F.sum("size").alias("words"))
             .withColumn("_end", F.sum("words").over(running))
-            .where(F.col("_end") > F.col("_left")).groupBy("_source")
-            .agg(F.min_by(F.struct("bucket", "words", (F.col("_end") - F.col("words")).alias("below")), "bucket").alias("_at")))
+            .groupBy("_source")
+            .agg(F.min(F.when(F.col("_end") > F.col("_left"), F.struct("bucket", "words", (F.col("_end") - F.col("words")).alias("below")))).alias("_at"),
+                 F.max("_end").alias("_all")))
+        all_fit = F.lit(close and level == 0) & F.col("_at").isNull() & (F.col("_left") > 0)
         plan = (plan.join(boundary, F.col("source").eqNullSafe(F.col("_source")), "left")
-                .withColumn(name, F.col(name) * buckets + F.coalesce("_at.bucket", F.lit(0)))
-                .withColumn("_left", F.col("_left") - F.coalesce("_at.below", F.lit(0))))
+                .withColumn(name, F.col(name) * buckets + F.when(all_fit, buckets).otherwise(F.coalesce("_at.bucket", F.lit(0))))
+                .withColumn("_left", F.col("_left") - F.coalesce(F.when(all_fit, F.col("_all")).otherwise(F.col("_at.below")), F.lit(0)))
+                .withColumn("_next", F.col("_at.words")))
         if close and level == LEVELS - 1:
-            plan = plan.withColumn(name, F.col(name) + F.coalesce(F.col("_at.words") < 2 * F.col("_left"), F.lit(False)).cast("long"))
-        plan = staged(plan.drop("_source", "_at"), "mix_level")
+            nearer = F.coalesce(F.col("_next") < 2 * F.col("_left"), F.lit(False))
+            plan = (plan.withColumn(name, F.col(name) + nearer.cast("long"))
+                    .withColumn("_left", F.col("_left") - F.when(nearer, F.col("_next")).otherwise(0)))
+        plan = staged(plan.drop("_source", "_at", "_all"), "mix_level")
     return plan
 
 
@@ -77,16 +83,21 @@ def source_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     `sized` has (source, size, hash) per document. `passes` counts whole takes of the source;
     documents with a hash below `threshold` get one more. What is then left of the budget is less
     than the next document, which may be a long one. Documents short enough to fit in
-    (`fits` words at most) fill that gap, up to a second threshold.
+    (`fits` words at most) fill that gap, up to a second threshold. Where the next document itself
+    ends nearer to the target than they do, it is taken instead.
     """
     size = F.col("source_size")
     passes = F.when(size > 0, F.floor(F.col("target") / size)).otherwise(0).cast("long")
     plan = targets.withColumn("passes", passes).withColumn("_left", F.col("target") - F.col("passes") * size)
     plan = _find_threshold(sized, plan, "threshold", close=False).withColumn("fits", F.ceil("_left").cast("long"))
+    plan = plan.withColumn("_over", F.col("_next") - F.col("_left"))
     rest = (sized.join(plan.select(F.col("source").alias("_s"), "threshold", "fits"), F.col("source").eqNullSafe(F.col("_s")))
             .where((F.col("hash") >= F.col("threshold")) & (F.col("size") <= F.col("fits")))
             .select("source", "size", "hash"))
-    return _find_threshold(rest, plan, "gap_threshold", close=True).drop("_left")
+    instead = F.coalesce(F.col("_over") < F.abs("_left"), F.lit(False))
+    return (_find_threshold(rest, plan, "gap_threshold", close=True)
+            .withColumn("threshold", F.col("threshold") + instead.cast("long"))
+            .withColumn("gap_threshold", F.when(instead, 0).otherwise(F.col("gap_threshold"))).drop("_left", "_next", "_over"))
 
 
 def copies() -> Column:

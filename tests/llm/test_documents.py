@@ -128,3 +128,13 @@ def test_mix_reaches_its_targets(documents):
     mix = mixing.mix(docs)
     assert mix.columns == docs.columns and mix.count() == sum(r.copies for r in found)
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_mix_of_a_source_with_one_dominating_document(spark):
+    sizes = [100, 100, 5000] + [100] * 8
+    sized = spark.createDataFrame([(s, size, i << 31) for s in "ab" for i, size in enumerate(sizes)], "source string, size long, hash long")
+    targets = spark.createDataFrame([("a", 6000, 4000.0), ("b", 6000, 2500.0)], "source string, source_size long, target double")
+    taken = Counter()
+    for r in mixing.with_plan(sized, mixing.source_thresholds(sized, targets)).withColumn("copies", mixing.copies()).collect():
+        taken[r.source] += r.copies * r["size"]
+    assert taken == {"a": 5200, "b": 1000}
