@@ -44,6 +44,33 @@ def passes_mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+# How many letters and digits an account number has in each country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
+
+def accounts(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the account numbers that pass their check.
+
+    The pattern may run on into the words that follow, so a match is cut to its country's length.
+    """
+    m = pattern.search(text)
+    while m:
+        start, end = m.span()
+        places = [i for i in range(start, end) if text[i] != " "]
+        length = IBAN_LENGTHS.get(text[start:start + 2], len(places))
+        at = start + 4
+        if length <= len(places):
+            end = places[length - 1] + 1
+            if not text[end:end + 1].isalnum() and passes_mod97(text[start:end].replace(" ", "")):
+                yield start, end
+                at = end
+        m = pattern.search(text, at)
+
+
 def emails(text: str) -> Iterator[Span]:
     """Look left and right of every @, which costs nothing in texts without one."""
     free, at = 0, text.find("@")
@@ -97,16 +124,13 @@ def scored_spans(text: str, taken: list[Span]) -> list[Span]:
     """Weaker proposals whose score reaches the limit and that overlap no span already taken."""
     out = []
     for p in PROPOSALS:
-        for m in p.pattern.finditer(text):
-            score = p.score
-            if p.check == "mod97":
-                if not passes_mod97(m[0].replace(" ", "")):
-                    continue
-                score += CHECKED
-            if p.context.search(text, max(0, m.start() - NEARBY), m.end() + NEARBY):
+        checked = p.check == "mod97"
+        for start, end in accounts(p.pattern, text) if checked else (m.span() for m in p.pattern.finditer(text)):
+            score = p.score + CHECKED * checked
+            if p.context.search(text, max(0, start - NEARBY), end + NEARBY):
                 score += CONTEXT
-            if score >= LIMIT and all(m.end() <= a or b <= m.start() for _, a, b in taken):
-                out.append((p.kind, *m.span()))
+            if score >= LIMIT and all(end <= a or b <= start for _, a, b in taken):
+                out.append((p.kind, start, end))
     return out
 
 

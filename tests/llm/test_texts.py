@@ -48,6 +48,14 @@ def test_checks_and_context_decide_on_weaker_spans(documents):
     assert [r.text for r in redacted] == ["ä mail [email] or [ip]", ""]
 
 
+def test_account_numbers_end_where_their_country_says():
+    # published sample numbers, not real accounts
+    first, second = "AT61 1904 3002 3457 3201", "SE45 5000 0000 0583 9825 7466"
+    for text in (f"{first} BIC", f"{first} {second} 2024 BANK", f"AB12 CDEF GHIJ {first} X"):
+        found = [text[a:b] for _, a, b in pii.scored_spans(text, [])]
+        assert found == [n for n in (first, second) if n in text]
+
+
 @pytest.mark.parametrize("size", [1 << 18, 3])
 def test_scores_equal_a_plain_model(documents, monkeypatch, size):
     from pyspark.sql import functions as F
