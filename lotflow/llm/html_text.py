@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from lotflow.llm.common import table, whole_text
 
-# Blocks labelled by hand. Section: 1 article, 0 not marked, -1 surroundings.
+# Blocks labelled by hand. Section: 1 article, 0 not marked, -1 surroundings. Pages also have values in
+# between, for blocks in an element whose name marks surroundings but which holds much of the page.
 # words, link share, words before, link share before, words after, link share after, section, is text
 LABELLED = np.array([
     (1, 0.0, 40, 0.0, 35, 0.0, 1, 1), (3, 0.0, 0, 0.0, 60, 0.0, 1, 1), (8, 0.0, 1, 1.0, 90, 0.1, 1, 1),
@@ -40,33 +41,43 @@ LABELLED = np.array([
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SURROUNDINGS = frozenset("nav footer aside form header menu dialog button select".split())
+SURROUNDINGS = frozenset("nav footer aside header menu dialog button select".split())
 # Words in a class, id or role that mark surroundings.
 MARKERS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disclaimer|disqus|footer|header|menu|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.IGNORECASE)
+# Names that start so belong to comments, however long these are.
+COMMENTS = re.compile(r"""(?<![^\s"'])(comments?|replies|respond|disqus)(?![a-z])""", re.IGNORECASE)
 _NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = "script|style|noscript|template|svg|math|title|textarea|iframe|object|canvas"
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})(?![\w-])[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|<[!?/][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+\Z""", re.DOTALL | re.IGNORECASE)
 
-Block = tuple[str, int, int, int]
+Block = tuple[str, int, int, float]
 
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of a page in order: text, words, words inside links, section."""
-    blocks: list[Block] = []
+    blocks: list[tuple[str, int, int, int, int]] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, int]] = []
+    # name, section, and the innermost element whose name marks surroundings, -1 if there is none
+    open_tags: list[tuple[str, int, int]] = []
+    # of each such element: the one around it, its words, and whether it holds an article
+    marked: list[list[int]] = []
     in_link = False
 
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
         if text:
             linked = sum(len(html.unescape(p).split()) for p, link in parts if link)
-            blocks.append((text, len(text.split()), linked, open_tags[-1][1] if open_tags else 0))
+            section, mark = open_tags[-1][1:] if open_tags else (0, -1)
+            blocks.append((text, len(text.split()), linked, section, mark))
+            while mark >= 0:
+                marked[mark][1] += blocks[-1][1]
+                marked[mark][2] |= section == 1
+                mark = marked[mark][0]
         parts.clear()
 
     at = 0
@@ -83,22 +94,35 @@ def text_blocks(page: str) -> list[Block]:
             continue
         close()
         if m[2]:
-            if any(tag == name for tag, _ in open_tags):
+            if any(tag[0] == name for tag in open_tags):
                 while open_tags.pop()[0] != name:
                     pass
         elif name not in VOID and name not in ("p", "li"):
-            section = open_tags[-1][1] if open_tags else 0
+            section, mark = open_tags[-1][1:] if open_tags else (0, -1)
             if name in ("article", "main"):
                 section = 1 if section >= 0 else section
-            elif name not in ("html", "body"):
-                inside_article = section == 1 and name == "header"
-                named = " ".join(_NAMED.findall(m[4]))
-                if (name in SURROUNDINGS and not inside_article) or MARKERS.search(named):
+            elif name not in ("html", "body") and not (section == 1 and name == "header"):
+                named = _NAMED.findall(m[4])
+                if name in SURROUNDINGS or any(map(COMMENTS.search, named)):
                     section = -1
-            open_tags.append((name, section))
+                elif name == "form" or MARKERS.search(" ".join(named)):
+                    marked.append([mark, 0, False])
+                    mark = len(marked) - 1
+            open_tags.append((name, section, mark))
     parts.append((page[at:], in_link))
     close()
-    return blocks
+    total = sum(b[1] for b in blocks)
+    has_article = any(b[3] == 1 for b in blocks)
+
+    def placed(section: int, mark: int) -> float:
+        """Between the section itself and surroundings, by how much of the page the marked element lacks."""
+        if mark < 0:
+            return section
+        _, words, holds_article = marked[mark]
+        share = words / total if holds_article or not has_article else 0
+        return section - (1 + section) * (1 - share)
+
+    return [(text, words, linked, placed(section, mark)) for text, words, linked, section, mark in blocks]
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:

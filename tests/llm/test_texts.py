@@ -108,6 +108,16 @@ def test_article_text_without_its_surroundings(spark):
     assert got == {1: "Head & line\nOne two three\nStand.\nLast", 2: "", 3: "", 4: "", 5: "open"}
 
 
+def test_marker_words_around_an_article_do_not_hide_it(spark):
+    text = "This is the story of a long day at the harbour, told by those who were there and saw the ships come in."
+    pages = [f"<div class='layout with-sidebar'><nav>Home</nav><article><header class='entry-header'><h1>Title</h1></header><p>{text}</article>"
+             "<div class=sidebar>More to read</div></div>",
+             f"<div class='layout with-sidebar'><p>{text}</p><div class=sidebar>More to read</div></div>",
+             f"<article><p>{text}</p></article><div class=related><article>Another day</article></div>"]
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string").select("page_id", html_text.main_text("html").alias("text"))
+    assert {r.page_id: r.text for r in rows.collect()} == {0: f"Title\n{text}", 1: text, 2: text}
+
+
 def test_longest_rule_wins_and_mined_rules_fill_the_rest(spark):
     urls = [f"https://{h}.example.net/{p}/1" for h in "abcd" for p in ("en", "de")] * 5
     urls += ["http://A.example.COM/de/x?y", "x.org/fr/", None, "http://my.org/fr/#a", "https://z.example.com/de", "ftp://net/", "http://subnet/"]
