@@ -153,15 +153,16 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def count_neighbours(docs: DataFrame, ranking: Ranking, width: int, least: int) -> DataFrame:
+def count_neighbours(docs: DataFrame, ranking: Ranking, width: int, least: int, n_words: int) -> DataFrame:
     """(key, left, right, count) of all phrases of `width` + 1 words that occur `least` times or more.
 
     `left` and `right` are the keys of the phrases without the last and without the first word,
-    which must both be frequent for the phrase to be.
+    which must both be frequent for the phrase to be. `n_words` is the size of all texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranking)
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = 4 * tasks
+    # few enough that a share of a block holds many cells
+    shares = min(4 * tasks, 1 + (n_words >> 19))
 
     def spread(strip: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         """One row per share of the cells."""
@@ -235,10 +236,11 @@ def collocations(docs: DataFrame, least: int = 30, widest: int = 4, absorbed: in
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text("text").cast("binary").alias("text"))
     words = staged(count_words(texts), "phrase_words")
     sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
+    n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     phrases = words.where(F.col("count") >= least).withColumn("heads", F.array("count")).withColumn("tails", F.array("count"))
     levels = []
     for width in range(1, widest):
-        counted = staged(count_neighbours(texts, rank(phrases, max_ranked), width, least), "phrase_counts")
+        counted = staged(count_neighbours(texts, rank(phrases, max_ranked), width, least, n_words), "phrase_counts")
         left = phrases.select(F.col("key").alias("left"), "lang", F.col("phrase").alias("_left"), "heads")
         right = phrases.select(F.col("key").alias("right"), F.substring_index("phrase", " ", -1).alias("_last"), "tails")
         longer = staged(counted.join(left, "left").join(right, "right").select(
