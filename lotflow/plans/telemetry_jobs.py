@@ -1,17 +1,20 @@
 """Jobs for telemetry: stream each feed into stored tables and return what they hold.
 
-Each job keeps its tables and stream checkpoints in one place per input folder. It takes in what
-has arrived since its last run, waits for that, and returns the whole table.
+The jobs share one telemetry store per input folder. Each takes in what has arrived in its feeds
+since the last run, waits for that, and returns the whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from lotflow.session import publish, table_place
 from lotflow.operators.excursions import temperature_spells
+from lotflow.session import read_or_empty, table_place
 from lotflow.streaming import telemetry as T
+from lotflow.streaming.store import EXPORTS, SENSORS, WEBHOOKS, TelemetryStore
+
+VALUES = ["latitude", "longitude", "speed", "temperature", "humidity", "battery_level"]
 
 
 def _source(data_dir: str, table: str) -> str:
@@ -19,71 +22,51 @@ def _source(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parque[t]"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    exists = p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-    if not exists:
-        return spark.createDataFrame([], schema) if schema is not None else spark.createDataFrame([], "x int")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+def _store(spark: SparkSession, data_dir: str, *feeds: int) -> TelemetryStore:
+    """The store of this folder, after these feeds have taken in what has arrived."""
+    store = TelemetryStore(spark, table_place(spark, data_dir, "telemetry"))
+    read = lambda table, schema: T.read_stream(spark, _source(data_dir, table), schema)
+    start = {
+        SENSORS: lambda: store.ingest_sensors(read("sensor_messages", T.SENSOR_SCHEMA)),
+        WEBHOOKS: lambda: store.ingest_webhooks(read("gps_webhooks", T.WEBHOOK_SCHEMA)),
+        EXPORTS: lambda: store.ingest_exports(read("tracker_exports", T.EXPORT_SCHEMA)),
+    }
+    for query in [start[feed]() for feed in feeds]:
+        query.awaitTermination()
+    return store
 
 
-def _schema_of(df: DataFrame, extra: str = "stream_batch") -> StructType:
-    s = StructType(df.schema.fields[:])
-    return s.add(extra, "long") if extra else s
+def telemetry_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of all feeds in one table."""
+    return _store(spark, data_dir, SENSORS, WEBHOOKS, EXPORTS).readings().select("feed", "source_id", "position_no", "device_id", "ts", *VALUES)
 
 
 def sensor_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = table_place(spark, data_dir, "sensor_ingest")
-    stream = T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA)
-    T.start_sensor_ingest(stream, f"{base}/telemetry", f"{base}/drops", f"{base}/_chk").awaitTermination()
-    schema = _schema_of(T.sensor_readings(spark.createDataFrame([], T.SENSOR_SCHEMA)))
-    return _read(spark, f"{base}/telemetry", schema).drop("stream_batch", "has_temperature")
+    rows = _store(spark, data_dir, SENSORS).readings().where(F.col("feed") == SENSORS)
+    return rows.select(F.col("source_id").alias("msg_id"), "device_id", F.col("event_ts").alias("reading_ts"), "ts", *VALUES)
 
 
 def sensor_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = table_place(spark, data_dir, "sensor_ingest")
-    stream = T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA)
-    T.start_sensor_ingest(stream, f"{base}/telemetry", f"{base}/drops", f"{base}/_chk").awaitTermination()
-    d = _read(spark, f"{base}/drops", StructType().add("drop_reason", "string").add("count", "long").add("stream_batch", "long"))
-    return d.groupBy("drop_reason").sum("count").withColumnRenamed("sum(count)", "messages")
+    return _store(spark, data_dir, SENSORS).dropped()
 
 
 def gps_webhook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = table_place(spark, data_dir, "gps_ingest")
-    hooks = T.read_stream(spark, _source(data_dir, "gps_webhooks"), T.WEBHOOK_SCHEMA)
-    T.start_gps_ingest(hooks, f"{base}/telemetry", f"{base}/device_updates", f"{base}/_chk").awaitTermination()
-    registry = T.device_registry(T.webhook_devices(T.gps_events(hooks)))
-    T.start_upsert_table(registry, f"{base}/registry", f"{base}/_chk_registry").awaitTermination()
-    schema = _schema_of(T.gps_events(spark.createDataFrame([], T.WEBHOOK_SCHEMA)))
-    return _read(spark, f"{base}/telemetry", schema).drop("stream_batch")
+    rows = _store(spark, data_dir, WEBHOOKS).readings().where(F.col("feed") == WEBHOOKS)
+    return rows.select(F.col("source_id").alias("hook_id"), "device_id", "name", "status", "ts", *VALUES)
 
 
 def tracker_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = table_place(spark, data_dir, "tracker_sync")
-    exports = spark.read.schema(T.EXPORT_SCHEMA).parquet(f"{data_dir}/tracker_exports.parquet")
-    publish(T.device_registry(T.export_devices(exports)), f"{base}/registry")
-    return publish(T.export_readings(exports), f"{base}/telemetry")
+    rows = _store(spark, data_dir, EXPORTS).readings().where(F.col("feed") == EXPORTS)
+    return rows.select(F.col("source_id").alias("export_id"), "position_no", "device_id", "ts", *VALUES)
 
 
 def device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = table_place(spark, data_dir, "device_registry")
-    hooks = T.read_stream(spark, _source(data_dir, "gps_webhooks"), T.WEBHOOK_SCHEMA)
-    exports = T.read_stream(spark, _source(data_dir, "tracker_exports"), T.EXPORT_SCHEMA)
-    updates = T.webhook_devices(T.gps_events(hooks)).unionByName(T.export_devices(exports))
-    T.start_upsert_table(T.device_registry(updates), f"{base}/registry", f"{base}/_chk").awaitTermination()
-    return T.read_upsert_table(spark, f"{base}/registry")
+    devices = _store(spark, data_dir, WEBHOOKS, EXPORTS).devices.read()
+    return devices.select("device_id", "name", "status", F.col("time").alias("last_update"))
 
 
 def latest_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = table_place(spark, data_dir, "latest_telemetry")
-    sensor = T.sensor_readings(T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA))
-    hooks = T.gps_events(T.read_stream(spark, _source(data_dir, "gps_webhooks"), T.WEBHOOK_SCHEMA))
-    exports = T.export_readings(T.read_stream(spark, _source(data_dir, "tracker_exports"), T.EXPORT_SCHEMA))
-    latest = T.latest_telemetry(T.tagged_readings(sensor, hooks, exports))
-    T.start_upsert_table(latest, f"{base}/latest", f"{base}/_chk").awaitTermination()
-    return T.read_upsert_table(spark, f"{base}/latest")
+    return _store(spark, data_dir, SENSORS, WEBHOOKS, EXPORTS).latest.read().select("device_id", "feed", "ts", *VALUES)
 
 
 def temperature_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,4 +79,4 @@ def temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA)
     T.start_alerts(stream, f"{base}/alerts", f"{base}/_chk").awaitTermination()
     schema = T.temperature_alerts(T.sensor_readings(spark.createDataFrame([], T.SENSOR_SCHEMA))).schema
-    return _read(spark, f"{base}/alerts", schema)
+    return read_or_empty(spark, f"{base}/alerts", schema)

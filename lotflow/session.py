@@ -8,6 +8,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lotflow") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
@@ -68,3 +70,11 @@ def read_published(spark: SparkSession, place: str) -> DataFrame:
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     done = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{place}/version=*/_SUCCESS"))
     return spark.read.parquet(max(str(f.getPath().getParent()) for f in done))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at `path`, which is empty as long as nothing has been written there."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -2,27 +2,14 @@
 
 The parse functions (`sensor_readings`, `gps_events`, `export_readings`, `export_devices`)
 are plain DataFrame transformations, so the same code runs on a batch table or a stream.
-The `start_*` functions wire them into Structured Streaming queries:
-
-* readings are appended with `foreachBatch`, each micro-batch written into its own
-  `stream_batch=<id>` partition with dynamic partition overwrite. A batch replayed after a
-  failure rewrites the same partition, so a restart from the checkpoint neither loses nor
-  repeats rows.
-* the device registry and the latest reading per device are stateful aggregations (one row
-  per device, kept in the checkpointed state store) emitted in complete mode. Each micro-batch
-  publishes the whole table as a new `version=<batch id>` partition and readers take the
-  newest version, so the table is current after every micro-batch and no earlier version is
-  ever deleted.
-
-Only a replay of the same micro-batch by the same query rewrites anything: its own
-`stream_batch` or `version` partition, which makes the sinks idempotent under restarts.
+`lotflow.streaming.store` appends them to the stored tables; `start_alerts` is a stream of its own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, MapType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -60,8 +47,6 @@ _POSITIONS = ArrayType(StructType([
 _DEVICES = ArrayType(StructType([StructField("id", LongType()), StructField("name", StringType()),
                                  StructField("status", StringType())]))
 
-READING_COLUMNS = ["device_id", "ts", "latitude", "longitude", "speed", "temperature", "humidity", "battery_level"]
-
 
 def _utc_timestamp(text: Column) -> Column:
     """ISO text with 'T' or a space, read as UTC whatever the session time zone; else null."""
@@ -86,7 +71,12 @@ def classify_sensor(messages: DataFrame) -> DataFrame:
 
 def sensor_readings(messages: DataFrame) -> DataFrame:
     """One reading per on-topic message whose payload is a JSON object (copies kept)."""
-    c = classify_sensor(messages).where(F.col("drop_reason").isNull())
+    return readings_of(classify_sensor(messages))
+
+
+def readings_of(classified: DataFrame) -> DataFrame:
+    """The readings among messages that `classify_sensor` has told apart."""
+    c = classified.where(F.col("drop_reason").isNull())
     m = F.col("_m")
     parts = F.split(F.col("topic"), "/")
     device = F.coalesce(m["device_id"], F.when(F.size(parts) > 2, F.element_at(parts, -1)))
@@ -153,43 +143,6 @@ def webhook_devices(events: DataFrame) -> DataFrame:
         F.col("hook_id").alias("src_id"), F.lit(0).cast("long").alias("elem"))
 
 
-# ------------------------------------------------------------------ latest-per-device
-
-def device_registry(updates: DataFrame) -> DataFrame:
-    """Latest update per device: newest time, then exports over webhooks, then higher ids."""
-    order = F.struct("time", "src", "src_id", "elem")
-    g = updates.groupBy("device_id").agg(F.max_by(F.struct("name", "status", "time"), order).alias("u"))
-    return g.select("device_id", F.col("u.name").alias("name"), F.col("u.status").alias("status"),
-                    F.col("u.time").alias("last_update"))
-
-
-def tagged_readings(sensor: DataFrame | None = None, hooks: DataFrame | None = None,
-                    exports: DataFrame | None = None) -> DataFrame:
-    """Readings of all feeds in one shape: feed 1 sensor, 2 webhook, 3 export."""
-    parts = []
-    if sensor is not None:
-        parts.append(sensor.select(F.lit(1).alias("feed"), F.col("msg_id").alias("id"),
-                                   F.lit(0).alias("position_no"), *READING_COLUMNS))
-    if hooks is not None:
-        parts.append(hooks.select(F.lit(2).alias("feed"), F.col("hook_id").alias("id"),
-                                  F.lit(0).alias("position_no"), *READING_COLUMNS))
-    if exports is not None:
-        parts.append(exports.select(F.lit(3).alias("feed"), F.col("export_id").alias("id"),
-                                    "position_no", *READING_COLUMNS))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def latest_telemetry(readings: DataFrame) -> DataFrame:
-    """Newest reading per device: greatest ts, then higher feed, id and position."""
-    order = F.struct("ts", "feed", "id", "position_no")
-    g = (readings.where(F.col("device_id").isNotNull()).groupBy("device_id")
-         .agg(F.max_by(F.struct("feed", *READING_COLUMNS[1:]), order).alias("r")))
-    return g.select("device_id", *[F.col(f"r.{c}").alias(c) for c in ["feed", *READING_COLUMNS[1:]]])
-
-
 # ------------------------------------------------------------------------------ streams
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -199,58 +152,14 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return r.parquet(path)
 
 
-def _append_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("stream_batch", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("stream_batch").parquet(path))
-
-
-def _trigger(writer, available_now: bool):
+def trigger(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    """Take in what is there and stop, or look for more every ten seconds."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def start_sensor_ingest(messages: DataFrame, telemetry_path: str, drops_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Append parsed sensor readings; count dropped messages per reason and micro-batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _append_batch(sensor_readings(batch), batch_id, telemetry_path)
-        drops = classify_sensor(batch).where(F.col("drop_reason").isNotNull()).groupBy("drop_reason").count()
-        _append_batch(drops, batch_id, drops_path)
-    return _trigger(messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
-                    available_now).start()
-
-
-def start_gps_ingest(hooks: DataFrame, telemetry_path: str, updates_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Append webhook readings and device updates per micro-batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        events = gps_events(batch)
-        _append_batch(events, batch_id, telemetry_path)
-        _append_batch(webhook_devices(events), batch_id, updates_path)
-    return _trigger(hooks.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
-                    available_now).start()
-
-
 def start_alerts(messages: DataFrame, alerts_path: str, checkpoint: str, limit: float = TEMPERATURE_LIMIT,
                  available_now: bool = True) -> StreamingQuery:
     """Continuously append temperature alerts to a Parquet sink (exactly-once file sink)."""
     alerts = temperature_alerts(sensor_readings(messages), limit)
-    return _trigger(alerts.writeStream.format("parquet").option("path", alerts_path)
+    return trigger(alerts.writeStream.format("parquet").option("path", alerts_path)
                     .option("checkpointLocation", checkpoint).outputMode("append"), available_now).start()
-
-
-def start_upsert_table(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Publish a one-row-per-key streaming aggregate as a new table version after each batch."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("version", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(path))
-    return _trigger(aggregated.writeStream.outputMode("complete").foreachBatch(write)
-                    .option("checkpointLocation", checkpoint), available_now).start()
-
-
-def read_upsert_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table published by `start_upsert_table`."""
-    df = spark.read.parquet(path)
-    newest = df.agg(F.max("version")).first()[0]
-    return df.where(F.col("version") == newest).drop("version")

@@ -5,42 +5,75 @@ import os
 from pyspark.sql import functions as F
 
 from lotflow.streaming import telemetry as T
+from lotflow.streaming.keyed_table import KeyedTable, newest_rows
+from lotflow.streaming.store import EXPORTS, SENSORS, WEBHOOKS, TelemetryStore
 
 
-def _stream_sensor(spark, src, base):
-    stream = T.read_stream(spark, src, T.SENSOR_SCHEMA, max_files=1)
-    T.start_sensor_ingest(stream, f"{base}/telemetry", f"{base}/drops", f"{base}/chk").awaitTermination()
-
-
-def test_sensor_ingest_restart_neither_loses_nor_repeats(spark, sf0001, tmp_path):
-    msgs = spark.read.schema(T.SENSOR_SCHEMA).parquet(os.path.join(sf0001, "sensor_messages.parquet"))
-    cut = msgs.approxQuantile("msg_id", [0.5], 0.0)[0]
-    src, base = str(tmp_path / "src"), str(tmp_path / "out")
-    msgs.where(F.col("msg_id") < cut).repartition(2).write.mode("append").parquet(src)
-    _stream_sensor(spark, src, base)
-    first = spark.read.parquet(f"{base}/telemetry").count()
-    msgs.where(F.col("msg_id") >= cut).repartition(2).write.mode("append").parquet(src)
-    _stream_sensor(spark, src, base)  # restart from the same checkpoint
-    got = spark.read.parquet(f"{base}/telemetry").drop("stream_batch")
-    want = T.sensor_readings(msgs)
-    assert 0 < first < got.count()
-    assert got.count() == want.count() == got.select("msg_id").distinct().count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    drops = spark.read.parquet(f"{base}/drops").agg(F.sum("count")).collect()[0][0]
-    assert drops == msgs.count() - want.count()
-
-
-def test_registry_and_latest_match_batch_form(spark, sf0001, tmp_path):
-    hooks_path = os.path.join(sf0001, "gps_webhooks.parque[t]")
-    base = str(tmp_path)
-    hooks = T.read_stream(spark, hooks_path, T.WEBHOOK_SCHEMA)
-    registry = T.device_registry(T.webhook_devices(T.gps_events(hooks)))
-    T.start_upsert_table(registry, f"{base}/registry", f"{base}/chk").awaitTermination()
-    batch_hooks = spark.read.schema(T.WEBHOOK_SCHEMA).parquet(os.path.join(sf0001, "gps_webhooks.parquet"))
-    want = T.device_registry(T.webhook_devices(T.gps_events(batch_hooks)))
-    got = T.read_upsert_table(spark, f"{base}/registry")
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
+def _tables(spark, folder):
+    read = lambda name, schema: spark.read.schema(schema).parquet(os.path.join(folder, f"{name}.parquet"))
+    return (read("sensor_messages", T.SENSOR_SCHEMA), read("gps_webhooks", T.WEBHOOK_SCHEMA), read("tracker_exports", T.EXPORT_SCHEMA))
+
+
+def _ingest(spark, sources, place):
+    """Take in what has arrived, one file at a time."""
+    store = TelemetryStore(spark, place)
+    start = (store.ingest_sensors, store.ingest_webhooks, store.ingest_exports)
+    schemas = (T.SENSOR_SCHEMA, T.WEBHOOK_SCHEMA, T.EXPORT_SCHEMA)
+    for query in [f(T.read_stream(spark, source, schema, max_files=1)) for f, source, schema in zip(start, sources, schemas)]:
+        query.awaitTermination()
+    return store
+
+
+def _same(got, want):
+    columns = want.columns
+    return got.count() == want.count() and got.select(columns).exceptAll(want).count() == 0
+
+
+def _expected_latest(store):
+    return newest_rows(store.readings().where("device_id is not null").select(*store.latest.columns), "device_id", ["ts", "feed", "source_id", "position_no"])
+
+
+def test_store_neither_loses_nor_repeats_over_restarts(spark, sf0001, tmp_path):
+    tables, place = _tables(spark, sf0001), str(tmp_path / "store")
+    sources = [str(tmp_path / f"source{i}") for i in range(3)]
+    for part in range(2):
+        for df, source in zip(tables, sources):
+            df.where(F.pmod(F.col(df.columns[0]), F.lit(2)) == part).repartition(2).write.mode("append").parquet(source)
+        store = _ingest(spark, sources, place)
+        assert _same(store.latest.read(), _expected_latest(store))
+        if part == 0:
+            # as if the stream had been stopped before it noted its last batch; and old exports are tidied away
+            commits = sorted((tmp_path / "store/checkpoints/feed=1/commits").glob("[0-9]*"), key=lambda p: int(p.name))
+            commits[-1].unlink()
+            (commits[-1].parent / f".{commits[-1].name}.crc").unlink()
+            for file in (tmp_path / "source2").glob("*.parquet"):
+                file.unlink()
+    sensors, hooks, exports = T.sensor_readings(tables[0]), T.gps_events(tables[1]), T.export_readings(tables[2])
+    rows = store.readings()
+    feed = lambda n, **names: rows.where(F.col("feed") == n).withColumnsRenamed(names)
+    assert _same(feed(SENSORS, source_id="msg_id", event_ts="reading_ts"), sensors.drop("has_temperature"))
+    assert _same(feed(WEBHOOKS, source_id="hook_id"), hooks)
+    assert _same(feed(EXPORTS, source_id="export_id"), exports)
+    assert sum(r.messages for r in store.dropped().collect()) == tables[0].count() - sensors.count()
+    updates = T.webhook_devices(hooks).unionByName(T.export_devices(tables[2]))
+    assert _same(store.devices.read(), newest_rows(updates, "device_id", ["time", "src", "src_id", "elem"]))
+
+
+def test_one_changed_key_rewrites_one_bucket_and_late_updates_lose(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "k string, at int, v string", "k", ["at"], buckets=8)
+    rows = lambda *r: spark.createDataFrame(list(r), "v string, at int, k string")
+    assert table.read().count() == 0
+    table.upsert(rows(*((f"v{i}", 5, f"k{i}") for i in range(100)), ("none", 1, None)))
+    first = {p.name for p in (tmp_path / "t/version=0").glob("bucket=*")}
+    table.upsert(rows(("late", 4, "k1"), ("old", 6, "k1"), ("new", 7, "k1")))
+    table.upsert(rows())
+    # a version that was never completed does not count
+    spark.createDataFrame([("k1", 9, "lost")], "k string, at int, v string").write.parquet(str(tmp_path / "t/version=2/bucket=0"))
+    found = {r.k: r.v for r in table.read().collect()}
+    assert found == {f"k{i}": f"v{i}" for i in range(100)} | {"k1": "new", None: "none"}
+    assert len(first) == 8 and len(list((tmp_path / "t/version=1").glob("bucket=*"))) == 1
+    table.upsert(rows(("late", 2, "k1"), ("v", 1, "k200")))
+    assert {r.k: r.v for r in table.read().collect()} == found | {"k200": "v"}
 
 
 def test_messages_made_up_for_the_test(spark):
