@@ -68,23 +68,28 @@ def _bucket_index(period: Column, first: Column, freq: str) -> Column:
     return F.datediff(period, first)
 
 
-def _bucket_sums(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str) -> DataFrame:
-    rows = df.where(F.col(date_col).isNotNull() & F.col(value_col).isNotNull())
+def _bucket_sums(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str, keep_empty: bool = False) -> DataFrame:
+    """Sums per series and bucket. With `keep_empty`, rows without date or value give a null period."""
+    rows = df
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    return rows.groupBy(*keys, bucket_end(F.col(date_col), freq).alias("period")).agg(F.sum(value_col).alias("qty"))
+    usable = F.col(date_col).isNotNull() & F.col(value_col).isNotNull()
+    if not keep_empty:
+        rows = rows.where(usable)
+    return rows.groupBy(*keys, F.when(usable, bucket_end(F.col(date_col), freq)).alias("period")).agg(F.sum(value_col).alias("qty"))
 
 
-def sparse_series(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str = "M") -> DataFrame:
+def sparse_series(df: DataFrame, keys: list[str], date_col: str, value_col: str, freq: str = "M", keep_empty: bool = False) -> DataFrame:
     """Per series: first and last bucket end, bucket count `n`, and its non-empty buckets as
     parallel arrays `idx` (bucket index from 0) and `vals` (summed value).
 
     Values are summed per (series, bucket) with partial aggregation; each series then holds
     only its non-empty buckets, bounded by its calendar span. Empty buckets are implied zeros.
+    With `keep_empty`, a series without any bucket has a null `n` and empty arrays.
     """
-    sums = _bucket_sums(df, keys, date_col, value_col, freq)
+    sums = _bucket_sums(df, keys, date_col, value_col, freq, keep_empty)
     per = sums.groupBy(*keys).agg(F.min("period").alias("first"), F.max("period").alias("last"),
-                                  F.collect_list(F.struct("period", "qty")).alias("entries"))
+                                  F.collect_list(F.when(F.col("period").isNotNull(), F.struct("period", "qty"))).alias("entries"))
     return per.select(
         *keys, "first", "last", _bucket_count(F.col("first"), F.col("last"), freq).alias("n"),
         F.transform("entries", lambda e: _bucket_index(e["period"], F.col("first"), freq)).alias("idx"),
@@ -170,6 +175,15 @@ def holt_winters_batch(ys: list[np.ndarray], horizon: int) -> list[np.ndarray |
     return out
 
 
+def _initial_state(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
+    """Level, trend and season before the first value, from the first two seasons."""
+    first, mid = y[:m].mean(), (m - 1) / 2
+    trend = (y[m:2 * m].mean() - first) / m if len(y) >= 2 * m else 0.0
+    # The first season's mean sits at its middle: de-trend its values for the seasonal
+    # start and step the level back to just before the first observation.
+    return first - trend * (mid + 1), trend, y[:m] - (first + trend * (np.arange(m) - mid))
+
+
 def _fit_chunk(ys: list[np.ndarray], m: int, horizon: int) -> list[np.ndarray | None]:
     a, b_, g, p = _GRID
     S, N = len(ys), max(len(y) for y in ys)
@@ -177,15 +191,9 @@ def _fit_chunk(ys: list[np.ndarray], m: int, horizon: int) -> list[np.ndarray |
     Y = np.zeros((S, N))
     level0, trend0 = np.zeros(S), np.zeros(S)
     season0 = np.zeros((m, S))
-    mid = (m - 1) / 2
     for i, y in enumerate(ys):
         Y[i, :n[i]] = y
-        first = y[:m].mean()
-        tr = (y[m:2 * m].mean() - first) / m if n[i] >= 2 * m else 0.0
-        # The first season's mean sits at its middle: de-trend its values for the seasonal
-        # start and step the level back to just before the first observation.
-        level0[i], trend0[i] = first - tr * (mid + 1), tr
-        season0[:, i] = y[:m] - (first + tr * (np.arange(m) - mid))
+        level0[i], trend0[i], season0[:, i] = _initial_state(y, m)
     G = a.size
     level = np.repeat(level0[:, None], G, axis=1)
     trend = np.repeat(trend0[:, None], G, axis=1)
@@ -223,62 +231,119 @@ def holt_winters_values(y: np.ndarray, horizon: int) -> np.ndarray | None:
     return holt_winters_batch([np.asarray(y, dtype=float)], horizon)[0]
 
 
-def _line_values(y: np.ndarray, horizon: int) -> np.ndarray | None:
-    """Least-squares line on the bucket index, in closed form (exact for small whole numbers)."""
-    n = len(y)
-    if n < 2:
-        return None
-    x = np.arange(n, dtype=float)
-    dx = x - x.mean()
-    b = float(np.dot(dx, y - y.mean()) / np.dot(dx, dx))
-    a = float(y.mean() - b * x.mean())
-    out = a + b * (n - 1 + np.arange(1, horizon + 1))
-    return out if np.isfinite(out).all() else None
-
-
-def _route(y: np.ndarray, horizon: int, smooth: np.ndarray | None) -> tuple[np.ndarray, str]:
-    """Forecast values and method for one dense series (smoothing result precomputed)."""
-    if len(y) == 1:
-        return y[:1], NEXT_PERIOD
-    if len(y) >= 4 and smooth is not None:
+class Runs:
+    """A series of `n` buckets as runs of equal values, however long its gaps are.
+
+    Gaps are zero, or keep the last value if the series is a `level`.
+    """
+
+    def __init__(self, n: int, idx: np.ndarray, vals: np.ndarray, level: bool):
+        if not level:
+            idx, vals = np.concatenate([idx, idx + 1]), np.concatenate([vals, np.zeros(len(vals))])
+            # where a bucket follows directly on another, its own value comes last and counts
+            order = np.lexsort((np.arange(len(idx)) < len(idx) // 2, idx))
+        else:
+            order = np.argsort(idx)
+        starts = idx[order]
+        lengths = np.diff(np.append(starts, n))
+        self.n, self.starts, self.lengths, self.values = n, starts[lengths > 0], lengths[lengths > 0], vals[order][lengths > 0]
+
+    def dense(self, n: int | None = None) -> np.ndarray:
+        """The values of all buckets, or of the first `n`."""
+        n = self.n if n is None else min(n, self.n)
+        return np.repeat(self.values, np.minimum(self.lengths, n))[:n]
+
+    def line(self, horizon: int) -> np.ndarray | None:
+        """Least-squares line on the bucket index, in closed form."""
+        if self.n < 2:
+            return None
+        mid = (self.n - 1) / 2
+        mean = float(np.dot(self.values, self.lengths)) / self.n
+        places = self.starts + (self.lengths - 1) / 2 - mid
+        slope = float(np.dot((self.values - mean) * self.lengths, places)) / (self.n * (self.n**2 - 1) / 12)
+        out = mean + slope * (mid + np.arange(1, horizon + 1))
+        return out if np.isfinite(out).all() else None
+
+
+_LEAPS: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _leaps(m: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For 2**k steps at a constant value: the new state, and the squared errors, of any state.
+
+    A state holds level, trend, the seasons from the next one on, and the value. A step is linear
+    in it, so steps multiply as matrices and their squared errors add up as quadratic forms.
+    """
+    if (m, k) in _LEAPS:
+        return _LEAPS[m, k]
+    if k:
+        step, errors = _leaps(m, k - 1)
+        _LEAPS[m, k] = step @ step, errors + step.transpose(0, 2, 1) @ errors @ step
+        return _LEAPS[m, k]
+    a, b, g, p = (x[:, None] for x in _GRID)
+    level, trend, season, *rest, value = np.eye(m + 3)[:, None, :]
+    damped = level + p * trend
+    error = value - damped - season
+    new_level = a * (value - season) + (1 - a) * damped
+    new_trend = b * (new_level - level) + (1 - b) * p * trend
+    new_season = g * (value - new_level) + (1 - g) * season
+    rows = [new_level, new_trend, *rest, new_season, value]
+    step = np.stack([np.broadcast_to(row, new_level.shape) for row in rows], axis=1)
+    _LEAPS[m, k] = step, error[:, :, None] * error[:, None, :]
+    return _LEAPS[m, k]
+
+
+def holt_winters_runs(series: Runs, horizon: int) -> np.ndarray | None:
+    """The forecast that `holt_winters_batch` gives, at a cost that grows with the number of runs."""
+    m = min(series.n // 2, _MAX_SEASON)
+    level, trend, season = _initial_state(series.dense(2 * m), m)
+    state = np.tile(np.concatenate([[level, trend], season, [0.0]]), (len(_GRID[0]), 1))
+    sse = np.zeros(len(state))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for length, value in zip(series.lengths.tolist(), series.values):
+            state[:, -1] = value
+            for k in range(length.bit_length()):
+                if length >> k & 1:
+                    step, errors = _leaps(m, k)
+                    sse += np.einsum("gi,gij,gj->g", state, errors, state)
+                    state = np.einsum("gij,gj->gi", step, state)
+        sse[~np.isfinite(sse)] = np.inf
+        best = int(np.argmin(sse))
+        damp = np.cumsum(_GRID[3][best] ** np.arange(1, horizon + 1))
+        out = state[best, 0] + damp * state[best, 1] + state[best, 2 + np.arange(horizon) % m]
+    return out if np.isfinite(sse[best]) and np.isfinite(out).all() else None
+
+
+def _route(series: Runs, horizon: int, smooth: np.ndarray | None) -> tuple[np.ndarray, str]:
+    """Forecast values and method for one series (smoothing result precomputed)."""
+    if series.n == 1:
+        return series.values[:1], NEXT_PERIOD
+    if series.n >= 4 and smooth is not None:
         return smooth, HOLT_WINTERS
-    line = _line_values(y, horizon)
+    line = series.line(horizon)
     if line is not None:
         return line, LINEAR
-    return np.full(horizon, y.mean()), MEAN
-
-
-# A series with fewer filled buckets than this share is mostly gap, as after a mistyped year.
-_LEAST_FILLED = 0.001
+    return np.full(horizon, np.dot(series.values, series.lengths) / series.n), MEAN
 
 
-def _dense(n: int, idx: np.ndarray, vals: np.ndarray, level: bool) -> np.ndarray:
-    """All buckets of a series: gaps are zero, or keep the last value if it is a `level`.
-
-    A series that is nearly all gap is fitted from its filled buckets alone.
-    """
-    order = np.argsort(idx)
-    idx, vals = idx[order], vals[order]
-    if len(idx) < _LEAST_FILLED * n:
-        return vals
-    if level:
-        return vals[np.searchsorted(idx, np.arange(n), side="right") - 1]
-    y = np.zeros(n)
-    y[idx] = vals
-    return y
+# Series with more buckets are fitted run by run, others many at a time. Both give the same forecast.
+_LONG = 4096
 
 
 def _fit_batches(keys: list[str], horizon: int, level: bool = False):
     def fit(batches):
         for pdf in batches:
-            ys = []
-            for n, idx, vals in zip(pdf["n"], pdf["idx"], pdf["vals"]):
-                ys.append(_dense(int(n), np.asarray(idx, dtype=int), np.asarray(vals, dtype=float), level))
-            smoothed = holt_winters_batch(ys, horizon)
+            series = [Runs(int(n), np.asarray(idx, dtype=int), np.asarray(vals, dtype=float), level) if len(idx) else None
+                      for n, idx, vals in zip(pdf["n"], pdf["idx"], pdf["vals"])]
+            short = [i for i, s in enumerate(series) if s and s.n <= _LONG]
+            smoothed = dict(zip(short, holt_winters_batch([series[i].dense() for i in short], horizon)))
             out = {k: [] for k in keys}
             out.update(last=[], h=[], qty=[], method=[], buckets=[])
-            for r, (y, sm) in enumerate(zip(ys, smoothed)):
-                vals, method = _route(y, horizon, sm)
+            for r, s in enumerate(series):
+                if s is None:
+                    vals, method = np.zeros(1), INSUFFICIENT
+                else:
+                    vals, method = _route(s, horizon, smoothed[r] if r in smoothed else holt_winters_runs(s, horizon))
                 for h, v in enumerate(vals, start=1):
                     for k in keys:
                         out[k].append(pdf[k].iat[r])
@@ -286,7 +351,7 @@ def _fit_batches(keys: list[str], horizon: int, level: bool = False):
                     out["h"].append(h)
                     out["qty"].append(max(0, int(v)) if method != NEXT_PERIOD else int(v))
                     out["method"].append(method)
-                    out["buckets"].append(len(y))
+                    out["buckets"].append(s.n if s else 0)
             yield pd.DataFrame(out)
     return fit
 
@@ -294,9 +359,10 @@ def _fit_batches(keys: list[str], horizon: int, level: bool = False):
 def _fit(sparse: DataFrame, keys: list[str], periods: int, freq: str, level: bool = False) -> DataFrame:
     schema = ", ".join([f"{k} string" for k in keys]
                        + ["last date", "h int", "qty long", "method string", "buckets int"])
-    # Spread whole series over a fixed number of tasks: the series table is small next to the
-    # rows it summarises, and adaptive coalescing would otherwise pack the fitting into one task.
-    tasks = max(8, sparse.sparkSession.sparkContext.defaultParallelism * 2)
+    # A stated number of tasks: the series table is small next to the rows it summarises, and
+    # adaptive coalescing would otherwise pack the fitting into one task.
+    spark = sparse.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     fitted = (sparse.select(*keys, "last", "n", "idx", "vals").repartition(tasks, *keys)
               .mapInPandas(_fit_batches(keys, periods, level), schema))
     return fitted.select(*keys, "h", shift_period(F.col("last"), F.col("h"), freq).alias("period"),
@@ -324,16 +390,8 @@ def forecast(df: DataFrame, keys: list[str], date_col: str, value_col: str, peri
     four or more -> Holt-Winters, falling back to a line, then to the mean. Every series with
     buckets is fitted in one Arrow-batched pass.
     """
-    sparse = sparse_series(df, keys, date_col, value_col, freq)
-    entities = df
-    for k in keys:
-        entities = entities.where(F.col(k).isNotNull())
-    entities = entities.select(*keys).distinct()
-    none = entities.join(sparse.select(*keys), keys, "left_anti").select(
-        *keys, F.lit(1).alias("h"), F.lit(None).cast("date").alias("period"), F.lit(0).cast("long").alias("qty"),
-        F.lit(INSUFFICIENT).alias("method"), F.lit(0).alias("buckets"))
-    cols = [*keys, "h", "period", "qty", "method", "buckets"]
-    return none.select(*cols).unionByName(_fit(sparse, keys, periods, freq, level).select(*cols))
+    sparse = sparse_series(df, keys, date_col, value_col, freq, keep_empty=True)
+    return _fit(sparse, keys, periods, freq, level).select(*keys, "h", "period", "qty", "method", "buckets")
 
 
 def with_insights(fc: DataFrame, keys: list[str]) -> DataFrame:

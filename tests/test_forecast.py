@@ -54,3 +54,24 @@ def test_resample_keeps_totals(spark):
         assert s.agg({"qty": "sum"}).collect()[0][0] == sum(r[2] for r in rows)
         idx = [r.idx for r in s.orderBy("period").collect()]
         assert idx == list(range(len(idx)))
+
+
+def test_runs_give_the_forecast_of_all_buckets():
+    draw = np.random.default_rng(8)
+    for n, share, level in [(5, 1.0, False), (9, 0.5, True), (40, 0.3, False), (300, 0.05, False), (700, 0.02, True), (60, 1.0, False)]:
+        idx = np.unique(np.append(0, draw.integers(0, n, int(n * share))))
+        series = FC.Runs(n, draw.permutation(idx), draw.integers(1, 90, len(idx)).astype(float), level)
+        y = series.dense()
+        assert len(y) == n and (level or np.count_nonzero(y) == len(idx))
+        assert np.allclose(FC.holt_winters_runs(series, 5), FC.holt_winters_values(y, 5), rtol=1e-6, atol=1e-6)
+        assert np.allclose(series.line(3), np.polyval(np.polyfit(np.arange(n), y, 1), n + np.arange(3)), atol=1e-6)
+
+
+def test_a_mistyped_year_is_cheap_and_leaves_a_long_gap(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(60)] + [dt.date(9999, 12, 1)]
+    df = spark.createDataFrame([("a", d, 50.0) for d in days] + [("b", d, 50.0) for d in days[:60]], "k string, d date, v double")
+    got = {(r.k, r.h): r for r in FC.forecast(df, ["k"], "d", "v", 2, "D").collect()}
+    assert got["a", 1].buckets == (days[-1] - days[0]).days + 1 and {r.method for r in got.values()} == {"Holt-Winters"}
+    assert got["b", 1].qty == 50 and got["a", 2].qty < 50  # one sale after thousands of years without any
+    kept = FC.forecast(df, ["k"], "d", "v", 2, "D", level=True).collect()
+    assert {r.qty for r in kept} <= {49, 50}
