@@ -23,7 +23,7 @@ def implied_sales(rs: DataFrame) -> DataFrame:
     rows = rs.where(F.col("retailer").isNotNull()).select(
         "retailer", "line_no", F.col("event_date").alias("as_on_date"),
         F.coalesce("stock", F.lit(0.0)).alias("stock"), F.coalesce("qty", F.lit(0.0)).alias("received"))
-    j = number_by_date(rows, ["retailer"], "as_on_date", ["line_no"], lag_cols=("stock",))
+    j = number_by_date(rows, ["retailer"], "as_on_date", ["line_no"], lag_cols=("stock",), line_col="line_no")
     prev = F.coalesce("prev_stock", "stock")
     sales = F.greatest(prev + F.col("received") - F.col("stock"), F.lit(0.0))
     return j.select("retailer", "row_no", "line_no", "as_on_date", "stock", "received", sales.alias("sales"))
@@ -107,7 +107,7 @@ def product_history(ranking: DataFrame, receipts: DataFrame) -> DataFrame:
     """Receipt history (date order) of each ranked product of each retailer."""
     ranked = ranking.select("retailer", "product").distinct()
     rows = receipts.join(ranked, ["retailer", "product"], "left_semi")
-    numbered = number_by_date(rows, ["retailer", "product"], "receipt_date", ["rr_line_no", "fm_line_no"])
+    numbered = number_by_date(rows, ["retailer", "product"], "receipt_date", ["rr_line_no", "fm_line_no"], line_col="rr_line_no")
     return numbered.select("retailer", "product", F.col("row_no").cast("int").alias("seq_no"), "receipt_date",
                            F.coalesce("qty", F.lit(0.0)).cast("long").alias("qty"), "batch_id")
 

@@ -143,11 +143,11 @@ def batch_shelf_status(header: DataFrame, shelf: DataFrame, rr: DataFrame) -> Da
 def expiring_stock(header: DataFrame, shelf: DataFrame, stock: DataFrame, as_of: str) -> DataFrame:
     """Per batch and retailer: units on the shelf on a day, with their expiry date and status.
 
-    `stock` has stock rows with batch ids, linked ones where only a single batch fits. The latest
+    `stock` has stock rows with batch ids, own or linked. The latest
     count up to the day decides; shelves counted empty give no row.
     """
     day = F.to_date(F.lit(as_of))
-    now = (stock.where(_nn("batch_id") & _nn("retailer") & (F.col("event_date") <= day) & (~F.col("linked") | (F.col("candidates") == 1)))
+    now = (stock.where(_nn("batch_id") & _nn("retailer") & (F.col("event_date") <= day))
            .groupBy("batch_id", "retailer").agg(F.max_by(F.struct("event_date", "stock"), F.struct("event_date", "line_no")).alias("last"))
            .where("last.stock > 0"))
     expiry = F.date_add("mfg_date", F.col("shelf_life_days"))
@@ -215,7 +215,8 @@ def _nested(df: DataFrame, name: str, order: str, *fields: str) -> DataFrame:
 def batch_lifecycle_report(fm: DataFrame, fd: DataFrame, dr: DataFrame, dd: DataFrame, rr: DataFrame) -> DataFrame:
     """Nested lifecycle of every manufactured batch: header, shelf status, movements, grades.
 
-    Every section is grouped by batch_id, so all joins line up on one hash partitioning.
+    Every section is grouped by batch_id. Stages that are stored in buckets by batch (`bucketed_stages`)
+    are not shuffled again for it.
     """
     header = batch_header(fm)
     shelf = shelf_life_days(header)

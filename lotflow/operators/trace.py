@@ -40,19 +40,22 @@ def _receipt_keys(rr: DataFrame, receipts: str) -> DataFrame:
     raise ValueError("receipts must be 'first' or 'all'")
 
 
-def stock_with_links(rr: DataFrame, rs: DataFrame, receipts: str = "first") -> DataFrame:
+def stock_with_links(rr: DataFrame, rs: DataFrame, receipts: str = "first", only_unique: bool = False) -> DataFrame:
     """Stock rows with batch ids filled in from matching retailer receipts.
 
     Rows with their own batch_id pass through (linked false, candidates 0). A row without one
     joins every batch whose receipt has the same (retailer, quantity) - the batch's first
     receipt by default, or any of its receipts with `receipts='all'`: one output row per match
-    (linked true, candidates = matches); unmatched rows stay once with a null batch. The join
+    (linked true, candidates = matches); unmatched rows stay once with a null batch. With
+    `only_unique`, receipts that several batches share match nothing. The join
     is an equi-join on (retailer, qty); a hot key on the stock side is split by adaptive
     skew-join handling rather than funnelled into one task.
     """
     keys = _receipt_keys(rr, receipts).where(F.col("retailer").isNotNull() & F.col("qty").isNotNull())
     counted = keys.join(keys.groupBy("retailer", "qty").agg(F.count("*").cast("int").alias("candidates")),
                         ["retailer", "qty"])
+    if only_unique:
+        counted = counted.where("candidates = 1")
     own = (rs.where(F.col("batch_id").isNotNull())
            .withColumn("linked", F.lit(False)).withColumn("candidates", F.lit(0)))
     lone = rs.where(F.col("batch_id").isNull()).drop("batch_id")

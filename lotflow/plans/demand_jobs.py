@@ -112,9 +112,8 @@ def retailer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _retailer_forecast(load_stages(spark, data_dir))
 
 
-def _product_forecast(s: Stages) -> DataFrame:
-    totals = D.product_totals(s.rr, s.fm)
-    ranked = D.product_ranking(totals).select("retailer", "product").distinct()
+def _product_forecast(s: Stages, totals: DataFrame, ranking: DataFrame) -> DataFrame:
+    ranked = ranking.select("retailer", "product").distinct()
     receipts = _rwp(s.rr, s.fm).join(ranked, ["retailer", "product"], "left_semi")
     keys = ["retailer", "product"]
     fc = FC.with_insights(FC.forecast(receipts, keys, "receipt_date", "qty", 12, "W"), keys)
@@ -122,7 +121,9 @@ def _product_forecast(s: Stages) -> DataFrame:
 
 
 def product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _product_forecast(load_stages(spark, data_dir))
+    s = load_stages(spark, data_dir)
+    totals = D.product_totals(s.rr, s.fm)
+    return _product_forecast(s, totals, D.product_ranking(totals))
 
 
 def entity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +167,14 @@ def retailer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _nest(D.stock_history(D.implied_sales(s.rs)), "retailer", "stock_history", "position", "as_on_date",
                     "stock_units", "sales_units")
     rfc = _nest(_retailer_forecast(s), "retailer", "stock_forecasts", "measure", "h", "period", "qty", "method")
-    totals = D.product_totals(s.rr, s.fm)
-    ranking = _nest(D.product_ranking(totals), "retailer", "product_ranking", "list", "rank", "product", "total_qty")
-    pfc = _nest(_product_forecast(s), "retailer", "product_forecasts", "product", "h", "period", "qty", "method",
+    place = table_place(spark, data_dir, "retailer_report")
+    totals = publish(D.product_totals(s.rr, s.fm), f"{place}_totals")
+    ranked = publish(D.product_ranking(totals), f"{place}_ranking")
+    ranking = _nest(ranked, "retailer", "product_ranking", "list", "rank", "product", "total_qty")
+    pfc = _nest(_product_forecast(s, totals, ranked), "retailer", "product_forecasts", "product", "h", "period", "qty", "method",
                 "history_total", "trend", "advice")
     mover = D.top_mover(totals).select("retailer", F.struct("top_product", "top_qty", "share_pct").alias("top_mover"))
     report = retailers
     for part in (history, rfc, ranking, pfc, mover):
         report = report.join(part, "retailer", "left")
-    return publish(report, table_place(spark, data_dir, "retailer_report"))
+    return publish(report, place)

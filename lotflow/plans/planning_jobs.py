@@ -10,7 +10,7 @@ from lotflow.operators import procurement as P
 from lotflow.operators.trace import stock_with_links
 from lotflow.session import new_output_dir, publish, table_place
 from lotflow.sources.lookups import read_scenarios
-from lotflow.sources.stages import load_stages, report_stages
+from lotflow.sources.stages import bucketed_stages, load_stages, report_stages
 
 # The planning date the jobs run with.
 AS_OF = "2025-07-01"
@@ -67,7 +67,7 @@ def batch_shelf_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def expiring_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     s = load_stages(spark, data_dir)
     header = L.batch_header(s.fm)
-    return L.expiring_stock(header, L.shelf_life_days(header), stock_with_links(s.rr, s.rs), AS_OF)
+    return L.expiring_stock(header, L.shelf_life_days(header), stock_with_links(s.rr, s.rs, only_unique=True), AS_OF)
 
 
 def dealer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def dealer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested lifecycle report (replacing an earlier one) and return it."""
-    s = report_stages(spark, data_dir, new_output_dir(spark, "conformed_for_reports"))
+    s = bucketed_stages(spark, data_dir, new_output_dir(spark, "stages_by_batch"))
     return publish(L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr), table_place(spark, data_dir, "batch_lifecycle_report"))
 
 

@@ -12,6 +12,7 @@ projection, so Catalyst fuses it into the scan's codegen stage and prunes unused
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, fields
 from functools import reduce
 
@@ -170,3 +171,16 @@ def report_stages(spark: SparkSession, data_dir: str, out_dir: str) -> Stages:
     """Stages for a job that scans them many times: conformed once, written and read back."""
     write_stages(load_stages(spark, data_dir), out_dir)
     return read_stages(spark, out_dir)
+
+
+def bucketed_stages(spark: SparkSession, data_dir: str, out_dir: str) -> Stages:
+    """Stages written with the rows of a batch in one bucket, for jobs that group and join by batch.
+
+    These then read the buckets as they are, without a shuffle for each section. Rows without a
+    batch are left out. The table is registered in the session's catalog under a name of its own.
+    """
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stages_by_batch_{uuid.uuid4().hex}"
+    rows = load_stages(spark, data_dir).events().where(F.col("batch_id").isNotNull()).repartition(buckets, "batch_id")
+    rows.write.partitionBy("stage").bucketBy(buckets, "batch_id").sortBy("batch_id").option("path", out_dir).format("parquet").saveAsTable(name)
+    return Stages(*[spark.table(name).where(F.col("stage") == s) for s in STAGE_NAMES])

@@ -1,20 +1,21 @@
 """Stage files as users upload them: encodings, header wording and records of CSV bytes.
 
-Uploads arrive as rows with a file's bytes. A file is small enough for one task; the work is
-spread over the files.
+Uploads arrive as rows with a file's bytes. A file's bytes fit into one task; the work is spread
+over the files, and records are sent on while their file is still being read.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import itertools
 import re
 import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.columns import clean_key, parse_date, to_quantity
@@ -39,12 +40,15 @@ MISSPELT_LENGTH, MISSPELT_LETTERS = 7, 2
 DATE_FIELDS = ("manufacturing_date", "dispatch_date", "receipt_date", "stock_date", "date")
 
 
-def detect_encodings(uploads: DataFrame) -> DataFrame:
-    """Per upload: utf-8-sig (valid, with a byte-order mark), utf-8 (valid) or latin1."""
+def _encoding() -> Column:
     valid = F.is_valid_utf8(F.col("content").cast("string"))
     marked = F.substring("content", 1, 3) == F.lit(BYTE_ORDER_MARK)
-    encoding = F.when(valid & marked, "utf-8-sig").when(valid, "utf-8").otherwise("latin1")
-    return uploads.select("upload_id", encoding.alias("encoding"))
+    return F.when(valid & marked, "utf-8-sig").when(valid, "utf-8").otherwise("latin1").alias("encoding")
+
+
+def detect_encodings(uploads: DataFrame) -> DataFrame:
+    """Per upload: utf-8-sig (valid, with a byte-order mark), utf-8 (valid) or latin1."""
+    return uploads.select("upload_id", _encoding())
 
 
 def _edits(a: str, b: str) -> int:
@@ -81,10 +85,6 @@ def _records(content: bytes, encoding: str) -> Iterator[list[str]]:
     return (record for record in csv.reader(text) if record)
 
 
-def _with_encoding(uploads: DataFrame, *columns: str) -> DataFrame:
-    return uploads.join(detect_encodings(uploads), "upload_id").select("upload_id", *columns, "content", "encoding")
-
-
 def match_headers(uploads: DataFrame) -> DataFrame:
     """Per upload and logical field: the header that serves it and the tier of the match, or nulls."""
 
@@ -100,7 +100,7 @@ def match_headers(uploads: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("upload_id", pa.int64()), ("field", pa.string()), ("header", pa.string()), ("tier", pa.int32())]))
 
-    return _with_encoding(uploads).mapInArrow(match, "upload_id long, field string, header string, tier int")
+    return uploads.select("upload_id", "content", _encoding()).mapInArrow(match, "upload_id long, field string, header string, tier int")
 
 
 def column_positions(headers: list[str]) -> dict[str, int | None]:
@@ -116,6 +116,8 @@ def column_positions(headers: list[str]) -> dict[str, int | None]:
             "qty": naming("quantity", "qty"), "stock": naming("stock", but="date")}
 
 
+# Records that are held at once while a file is read.
+CHUNK = 10_000
 COLUMNS = ("batch_id", "dealer", "retailer", "city", "product", "category", "event_date", "qty", "stock")
 
 
@@ -132,18 +134,20 @@ def upload_records(uploads: DataFrame) -> DataFrame:
             for upload in batch.to_pylist():
                 records = _records(upload["content"], upload["encoding"])
                 headers = next(records, [])
-                at, rows = column_positions(headers), []
-                for number, record in enumerate(records, 1):
-                    row = {"upload_id": upload["upload_id"], "stage": upload["stage"], "row_no": number}
-                    if len(record) > len(headers):
-                        row["rejected"] = record
-                    else:
-                        row |= {c: record[i] for c, i in at.items() if i is not None and i < len(record)}
-                    rows.append(row)
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                at, number = column_positions(headers), 0
+                while chunk := list(itertools.islice(records, CHUNK)):
+                    rows = []
+                    for number, record in enumerate(chunk, number + 1):
+                        row = {"upload_id": upload["upload_id"], "stage": upload["stage"], "row_no": number}
+                        if len(record) > len(headers):
+                            row["rejected"] = record
+                        else:
+                            row |= {c: record[i] for c, i in at.items() if i is not None and i < len(record)}
+                        rows.append(row)
+                    yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = ", ".join(f"{c} string" for c in COLUMNS)
-    return _with_encoding(uploads, "stage").mapInArrow(parse, f"upload_id long, stage string, row_no long, {columns}, rejected array<string>")
+    return uploads.select("upload_id", "stage", "content", _encoding()).mapInArrow(parse, f"upload_id long, stage string, row_no long, {columns}, rejected array<string>")
 
 
 def conform_records(records: DataFrame) -> DataFrame:

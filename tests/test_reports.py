@@ -8,7 +8,7 @@ from lotflow.operators import forecast, geo, lifecycle, trace
 from lotflow.operators import procurement as P
 from lotflow.operators.excursions import temperature_spells
 from lotflow.plans import demand_jobs, planning_jobs, trace_jobs
-from lotflow.sources.stages import RAW_COLUMNS, STAGE_NAMES, raw_schema
+from lotflow.sources.stages import RAW_COLUMNS, STAGE_NAMES, bucketed_stages, load_stages, raw_schema
 from tests.stage_rows import stages_from
 
 ROWS = {
@@ -123,11 +123,48 @@ def test_reruns_replace_tables_and_add_no_second_log(spark, folder):
 
 
 def test_nested_reports_of_one_batch(spark, folder):
-    life = planning_jobs.batch_lifecycle_report(spark, folder).collect()
-    assert [r.batch_id for r in life] == ["B"]
+    life, = planning_jobs.batch_lifecycle_report(spark, folder).collect()
+    assert (life.batch_id, life.product, life.mfg_date, life.mfg_qty) == ("B", "Milk", dt.date(2024, 1, 1), 100.0)
+    assert (life.shelf_life_days, life.elapsed_days, life.remaining_days, life.status) == (2, 23, -21, "EXPIRED")
+    assert (life.avg_dealer_transit, life.avg_retailer_transit) == (9.5, 1.5)
+    assert [(r.dealer, r.city, r.qty, r.days_held) for r in life.dispatches] == [("D1", "Pune", 60.0, 1), ("D2", "Delhi", 40.0, 2)]
+    assert [(r.dealer, r.transit_days, r.status) for r in life.dealer_receipts] == [("D1", 2, "Fast"), ("D2", 17, "Delayed")]
+    assert [(r.dealer, r.retailer, r.qty, r.dispatch_date.day) for r in life.shipments] == [("D1", "R", 60.0, 21), ("D2", "R", 40.0, 22)]
+    assert [(r.retailer, r.receipt_date.day, r.transit_days, r.status) for r in life.retailer_receipts] == [("R", 23, 1, "Fast"), ("R", 24, 2, "Fast")]
+    assert [(r.dealer, r.city, r.sales, r.avg_transit) for r in life.quadrants] == [("D1", "Agra", 60.0, 2.0), ("D2", "Agra", 40.0, 2.0)]
+    assert [(r.dealer, r.location, r.dispatch_qty, r.days_elapsed, r.factory_to_dealer_days, r.holding_days, r.season)
+            for r in life.dealer_profiles] == [("D1", "Pune", 60.0, 23, 2, 17, "Winter"), ("D2", "Delhi", 40.0, 23, 17, 2, "Winter")]
     plan = planning_jobs.procurement_report(spark, folder).first()
     assert plan.batch_id == "B" and len(plan.key_events) == 6 and len(plan.city_freshness) == 1 and plan.demand is not None
     dealer = {r.dealer: r for r in demand_jobs.dealer_report(spark, folder).collect()}
     assert [h.qty for h in dealer["D1"].history] == [60.0] and [c.city for c in dealer["D2"].city_sales] == ["Agra"]
     retailer = demand_jobs.retailer_report(spark, folder).first()
     assert retailer.retailer == "R" and retailer.top_mover.top_product == "Milk" and len(retailer.stock_history) == 2
+
+
+def test_stages_by_batch_are_not_shuffled_again(spark, folder, tmp_path):
+    plan = lambda s: lifecycle.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr)._jdf.queryExecution().executedPlan().toString()
+    assert plan(bucketed_stages(spark, folder, str(tmp_path / "by_batch"))).count("Exchange hash") <= 2 < plan(load_stages(spark, folder)).count("Exchange hash")
+
+
+def test_forecasts_per_dealer_retailer_and_product(spark, tmp_path):
+    """Steady monthly (and weekly) trade goes on as it was; a single delivery is repeated."""
+    months = [f"15-{m:02d}-2024" for m in range(1, 9)]
+    weeks = [(dt.date(2024, 1, 3) + dt.timedelta(weeks=i)).strftime("%d-%m-%Y") for i in range(10)]
+    rows = {stage: [] for stage in STAGE_NAMES} | {
+        "factory_manufacturing": [("B", "Milk", "Dairy", "Pune", "01-01-2024", "100")],
+        "factory_dispatch": [("B", "D", "Pune", d, "50", None) for d in months] + [("B", "new", "Pune", months[0], "7", None), ("B", "undated", "Pune", "x", "7", None)],
+        "dealer_dispatch": [("B", "D", "R", "Agra", d, "20") for d in months],
+        "retailer_receipt": [("B", "R", "Agra", d, "30") for d in weeks],
+        "retailer_stock": [("B", "R", "Agra", "5", d, "40") for d in months]}
+    for stage in STAGE_NAMES:
+        spark.createDataFrame([(i, *r) for i, r in enumerate(rows[stage], start=2)], raw_schema(stage)).write.parquet(f"{tmp_path}/{stage}.parquet")
+    dealers = {r.dealer: r for r in demand_jobs.dealer_forecast(spark, str(tmp_path)).collect()}
+    assert {d: (r.qty, r.method) for d, r in dealers.items()} == {
+        "D": (50, "Holt-Winters"), "new": (7, "Next Period"), "undated": (0, "Insufficient Data")}
+    assert dealers["D"].period == dt.date(2024, 9, 30) and dealers["D"].expected_date == dt.date(2024, 9, 14)
+    entities = {(r.entity_type, r.entity, r.h): r.qty for r in demand_jobs.entity_forecast(spark, str(tmp_path)).collect()}
+    assert entities == {("dealer", "D", h): 20 for h in (1, 2, 3)} | {("retailer", "R", h): 40 for h in (1, 2, 3)}
+    products = demand_jobs.product_forecast(spark, str(tmp_path)).collect()
+    assert len(products) == 12 and {(r.product, r.qty, r.history_total, r.trend, r.advice) for r in products} == {("Milk", 30, 300.0, "Stable", "Order as before")}
+    assert min(r.period for r in products) == dt.date(2024, 3, 17)

@@ -34,6 +34,14 @@ def test_headers_match_by_wording(spark):
     assert got[4, "city"] == (None, None)
 
 
+def test_long_files_are_numbered_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(uploads, "CHUNK", 7)
+    content = "batch_id,city\n" + "".join(f"B{i},x{',extra' if i % 10 == 0 else ''}\n" for i in range(1, 51))
+    table = spark.createDataFrame([(1, "dealer_receipt", bytearray(content.encode()))], "upload_id long, stage string, content binary")
+    rows = uploads.upload_records(table).collect()
+    assert [(r.row_no, r.batch_id) for r in rows] == [(i, None if i % 10 == 0 else f"B{i}") for i in range(1, 51)]
+
+
 def test_ingest_keeps_rejects_aside_and_replaces_on_rerun(spark, tmp_path):
     folder = str(tmp_path)
     _table(spark).write.parquet(f"{folder}/stage_uploads.parquet")
