@@ -1,21 +1,20 @@
-"""Score texts with a smoothed n-gram model, run as a weighted automaton with failure arcs.
+"""Score texts with a smoothed word-pair model, a weighted automaton with failure arcs.
 
-States are words. An arc to the next word carries its discounted log probability. Where a
-state has no arc for a word, its failure arc is taken: it carries the backoff weight and leads to
-the root, where every word has its add-one probability. One pass from left to right carries the
-state along and adds up.
+States are words. A text is walked from left to right; each word is the state from which the next one
+is reached. A pair that training has seen has an arc. Otherwise the failure arc leads to the root, where
+every word has its add-one probability. Arcs are smoothed towards the root by `PRIOR` imagined words:
 
-The model holds every word and every pair of the training part. Its most frequent words and pairs,
-up to a stated size, are sent to every executor as an automaton; the weights of all others are
-joined to the texts that use them. The size therefore decides on time alone, not on scores.
+    p(word | state) = (pairs + PRIOR * p(word)) / (times the state was seen + PRIOR)
+
+The automaton grows with the texts and is never gathered. Its arcs are dealt out over many tasks, and
+each text sends its steps, in 9 to 12 bytes, to the tasks that hold them. Counting and scoring take one
+and the same shuffle: a step from a training text counts, and every step is scored.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +25,24 @@ from pyspark.sql import functions as F
 from lotflow.llm.common import staged, table, whole_text
 from lotflow.llm.hashing import join_hashes, word_hashes
 
-# Size of the automaton that is sent out: words and arcs.
-MAX_WORDS, MAX_ARCS = 1 << 18, 1 << 20
-DISCOUNT = 0.75
-END = np.int64(0)
+# How many imagined words pull a state's probabilities towards the root.
+PRIOR = 100.0
+# Counts of so many frequent words are sent to every task. Steps to these are dealt out by pair, so
+# that no task gets all of a common word; steps to other words are dealt out by word and counted there.
+MAX_WORDS = 1 << 18
+# Tokens that are looked at together.
+BLOCK = 1 << 20
+END = np.uint64(0)
+# Bytes that tell a rank, and a word or pair within its share, apart from others.
+RANK_BYTES, HASH_BYTES = 3, 6
 
 
 def token_hashes(text: bytes) -> np.ndarray:
     """One number per word, then one for the end of the text."""
-    return np.append(word_hashes(text).view(np.int64), END)
-
-
-def pair_hashes(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each one, which is the end for the first, and a number for the pair."""
-    before = np.append(END, tokens[:-1])
-    return before, join_hashes(before.view(np.uint64), tokens.view(np.uint64)).view(np.int64)
+    return np.append(word_hashes(text), END)
 
 
-def _count_words(docs: DataFrame) -> DataFrame:
+def count_words(docs: DataFrame) -> DataFrame:
     """(key, count) over the texts, added up per batch before anything is shuffled."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,28 +50,12 @@ def _count_words(docs: DataFrame) -> DataFrame:
             found = [token_hashes(text.as_py()) for text in batch.column(0)]
             if found:
                 key, count = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(count)], ["key", "count"])
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count)], ["key", "count"])
 
     rows = docs.select(whole_text("text").cast("binary")).mapInArrow(run, "key long, count long")
     return rows.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _count_pairs(docs: DataFrame) -> DataFrame:
-    """(key, source, target, count) for all pairs of neighbours, added up in the same way."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [token_hashes(text.as_py()) for text in batch.column(0)]
-            if texts:
-                before, pairs = map(np.concatenate, zip(*map(pair_hashes, texts)))
-                key, at, count = np.unique(pairs, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (key, before[at], np.concatenate(texts)[at], count)],
-                                                 ["key", "source", "target", "count"])
-
-    rows = docs.select(whole_text("text").cast("binary")).mapInArrow(run, "key long, source long, target long, count long")
-    return rows.groupBy("key").agg(F.first("source").alias("source"), F.first("target").alias("target"), F.sum("count").alias("count"))
-
-
 def _lowest_count(counts: DataFrame, limit: int) -> Column:
     """The lowest count from which upwards there are `limit` keys at most; null if there is none."""
     sizes = counts.groupBy("count").agg(F.count("*").alias("keys")).orderBy(F.col("count").desc()).limit(limit).collect()
@@ -85,99 +68,101 @@ def _lowest_count(counts: DataFrame, limit: int) -> Column:
     return F.lit(lowest).cast("long")
 
 
-def _sorted_columns(rows: DataFrame) -> list[np.ndarray]:
-    """The columns as arrays, in the order of the first."""
-    columns = [c.to_numpy() for c in rows.toArrow().columns]
-    order = np.argsort(columns[0])
-    return [c[order] for c in columns]
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in sorted `keys`; -1 if it does not."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-def _pick(values: np.ndarray, at: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """`values` at these places, and `other` where the place is -1."""
-    out, found = np.array(other, dtype=float), at >= 0
-    out[found] = values[at[found]]
-    return out
-
-
-@dataclass
-class Automaton:
-    """Sorted words with their log10 probability at the root and failure weight; sorted arcs.
-
-    An arc's gain is what it adds to the weight of failing to the root and going on from there.
-    """
-
-    words: np.ndarray
-    root: np.ndarray
-    failure: np.ndarray
-    arcs: np.ndarray
-    gains: np.ndarray
-
-    def walk(self, tokens: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
-        """Log10 probabilities by the root alone and by the automaton, and the tokens and pairs it does not know.
-
-        Each token is the state before another one once, the end being the state before the first.
-        """
-        word, none = _find(self.words, tokens), np.zeros(len(tokens))
-        _, pairs = pair_hashes(tokens)
-        arc = _find(self.arcs, pairs)
-        base = _pick(self.root, word, none).sum()
-        score = base + _pick(self.failure, word, none).sum() + _pick(self.gains, arc, none).sum()
-        return base, score, tokens[word < 0], pairs[arc < 0]
-
-
-def _with_words(rows: DataFrame, words: DataFrame) -> DataFrame:
-    """Join on the words' column. Frequent words are sent out, so their many rows stay where they are."""
-    key = words.columns[0]
-    frequent, rare = (words.where(c).drop("frequent") for c in ("frequent", "not frequent"))
-    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(frequent), key).unionByName(others.join(rare, key))
-
-
-def weigh(training: DataFrame, counts: DataFrame, total: int, distinct: int) -> tuple[DataFrame, DataFrame]:
-    """All words (key, root, failure, frequent) and all arcs (key, gain, frequent) of the model."""
-    frequent = F.coalesce(F.col("count") >= _lowest_count(counts, MAX_WORDS), F.lit(False)).alias("frequent")
-    words = counts.select("key", "count", F.log10((F.col("count") + 1) / F.lit(float(total + distinct + 1))).alias("root"), frequent)
-    pairs = staged(_count_pairs(training), "lm_pairs")
-    often = F.coalesce(F.col("count") >= _lowest_count(pairs, MAX_ARCS), F.lit(False)).alias("often")
-    rooted = staged(_with_words(pairs.select("key", "source", "target", F.col("count").alias("pair_count"), often),
-                                words.select(F.col("key").alias("target"), "root", "frequent")), "lm_rooted")
-    states = rooted.groupBy("source").agg(F.count("*").alias("followers"), F.sum(F.pow(F.lit(10.0), "root")).alias("used"))
-    # what the discounts leave to words that never follow, shared out by their root probability
-    free = F.greatest(1 - F.col("used"), F.lit(1.0 / (total + distinct + 1)))
-    failure = F.log10(DISCOUNT * F.col("followers") / F.col("count") / free)
-    words = staged(words.join(states, words["key"] == states["source"]).select("key", "count", "root", failure.alias("failure"), "frequent"), "lm_words")
-    gain = F.log10((F.col("pair_count") - DISCOUNT) / F.col("count")) - F.col("failure") - F.col("root")
-    arcs = _with_words(rooted, words.select(F.col("key").alias("source"), "count", "failure", "frequent"))
-    return words, staged(arcs.select("key", gain.alias("gain"), F.col("often").alias("frequent")), "lm_arcs")
-
-
-def _lists(parts: tuple[np.ndarray, ...]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, parts)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *parts])))
-
-
-def _walked(text: Column, model) -> Column:
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = Automaton(**model.value)
-        for batch in batches:
-            rows = []
-            for text in batch:
-                tokens = token_hashes(text.as_py())
-                rows.append((len(tokens), *automaton.walk(tokens)))
-            n, base, score, words, pairs = zip(*rows) if rows else ((),) * 5
-            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(base, pa.float64()), pa.array(score, pa.float64()),
-                                              _lists(words), _lists(pairs)], ["n_tokens", "base", "score", "words", "pairs"])
-
-    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "n_tokens long, base double, score double, words array<long>, pairs array<long>")(text.cast("binary"))
+class Root:
+    """Weights that depend on a word alone, and the counts of frequent words."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+        order = np.argsort(keys)
+        self.keys, self.counts, self.size = keys[order], counts[order], float(total + distinct + 1)
+
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """The place of each token among the frequent words, -1 if it has none."""
+        if not len(self.keys):
+            return np.full(len(tokens), -1)
+        at = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
+        return np.where(self.keys[at] == tokens, at, -1)
+
+    def weight(self, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability at the root."""
+        return np.log10((counts + 1) / self.size)
+
+    def failure(self, counts: np.ndarray) -> np.ndarray:
+        """Log10 weight of the failure arc of a state."""
+        return np.log10(PRIOR / (counts + PRIOR))
+
+    def gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What an arc seen `pairs` times adds to failing to the root and going on from there."""
+        return np.log10(1 + pairs * self.size / (PRIOR * (counts + 1)))
+
+
+def _packed(values: np.ndarray, width: int, ends: np.ndarray) -> pa.Array:
+    """The lowest `width` bytes of each value, in one binary for each part that ends at `ends`."""
+    data = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width])
+    offsets = np.append(0, ends * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _unpacked(parts: list[bytes], width: int) -> np.ndarray:
+    data = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
+    return np.pad(data, ((0, 0), (0, 8 - width))).view("<u8").ravel()
+
+
+SUMS = "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double"
+STEPS = f"share long, {SUMS}, doc array<int>, count array<int>, words binary, pairs binary, frequent boolean"
+_TYPES = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
+
+
+def _batch(columns: dict, schema: str) -> pa.RecordBatch:
+    """A batch with these columns; others are null."""
+    fields = [field.split() for field in schema.split(", ")]
+    size = len(next(iter(columns.values())))
+    arrays = [pa.array(columns[n], _TYPES[t]) if n in columns else pa.nulls(size, _TYPES[t]) for n, t in fields]
+    return pa.RecordBatch.from_arrays(arrays, [n for n, _ in fields])
+
+
+def _walk(root: Root, first_row: int, tokens: np.ndarray, doc: np.ndarray, held_out: np.ndarray, shares: int) -> Iterator[dict]:
+    """What a block of texts knows of itself, per text, and its steps for the tasks that hold their arcs."""
+    size = len(held_out)
+    place = root.find(tokens)
+    known = place >= 0
+    counts = root.counts[place[known]]
+    base = np.bincount(doc[known], root.weight(counts), size)
+    rows = np.arange(first_row, first_row + size)
+    yield {"share": rows % shares, "row": rows, "n_tokens": np.bincount(doc, minlength=size), "known": np.bincount(doc[known], minlength=size),
+           "base": base, "score": base + np.bincount(doc[known], root.failure(counts), size)}
+    # the end of a text is also the state before the next one
+    pairs = join_hashes(np.append(END, tokens[:-1]), tokens)
+    _, step, count = np.unique(join_hashes(pairs, doc.astype(np.uint64)), return_index=True, return_counts=True)
+    count = np.where(held_out[doc[step]], -count, count)
+    for frequent in (True, False):
+        own = known[step] == frequent
+        at, signed = step[own], count[own]
+        share = ((pairs if frequent else tokens)[at] % np.uint64(shares)).astype(np.int64)
+        order = np.lexsort((doc[at], share))
+        at, ends = at[order], np.cumsum(np.bincount(share, minlength=shares))
+        lists = lambda values: pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values.astype(np.int32)))
+        words = _packed(place[at], RANK_BYTES, ends) if frequent else _packed(tokens[at], HASH_BYTES, ends)
+        yield {"share": np.arange(shares), "row": np.full(shares, first_row), "doc": lists(doc[at]), "count": lists(signed[order]),
+               "words": words, "pairs": _packed(pairs[at], HASH_BYTES, ends), "frequent": np.full(shares, frequent)}
+
+
+def _score_steps(root: Root, rows: np.ndarray, count: np.ndarray, words: np.ndarray, pairs: np.ndarray, frequent: bool) -> dict:
+    """Count the arcs of one share in the training texts and add up what each text gains from them."""
+    times, training = np.abs(count), np.maximum(count, 0)
+    _, pair = np.unique(pairs, return_inverse=True)
+    if frequent:
+        counts = root.counts[words.astype(np.int64)]
+    else:
+        _, word = np.unique(words, return_inverse=True)
+        counts = np.bincount(word, training)[word]
+    score = root.gain(np.bincount(pair, training)[pair], counts)
+    row, text = np.unique(rows, return_inverse=True)
+    found = {"row": row, "known": np.zeros(len(row), np.int64), "base": np.zeros(len(row))}
+    if not frequent:
+        base = root.weight(counts)
+        score = score + base + root.failure(counts)
+        found |= {"base": np.bincount(text, times * base), "known": np.bincount(text, times * (counts > 0)).astype(np.int64)}
+    return found | {"score": np.bincount(text, times * score)}
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -189,27 +174,48 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     probability 1 at the root. Repeated rows are each learned from and scored.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.where("not held_out").select("text")
-    counts = staged(_count_words(training), "lm_counts")
+    counts = staged(count_words(docs.where("not held_out")), "lm_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    words, arcs = weigh(training, counts, total, distinct)
-    model = Automaton(*_sorted_columns(words.where("frequent").select("key", "root", "failure")),
-                      *_sorted_columns(arcs.where("frequent").select("key", "gain")))
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    walked = staged(docs.select("doc_id", "held_out", _walked(whole_text("text"), shared).alias("w"))
-                    .select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "w.*"), "lm_walked")
-    unseen = F.col("root").isNull()
-    root = F.coalesce("root", F.lit(-math.log10(total + distinct + 1)))
-    rare = (walked.select("row", F.explode("words").alias("key")).join(words.where("not frequent"), "key", "left")
-            .select("row", root.alias("base"), (root + F.coalesce("failure", F.lit(0.0))).alias("score"), unseen.cast("long").alias("unseen")))
-    # pairs that training did not have gain nothing
-    gains = (walked.select("row", F.explode("pairs").alias("key")).join(arcs.where("not frequent"), "key")
-             .select("row", F.lit(0.0).alias("base"), F.col("gain").alias("score"), F.lit(0).cast("long").alias("unseen")))
-    rest = rare.union(gains).groupBy("row").agg(*(F.sum(c).alias(f"rest_{c}") for c in ("base", "score", "unseen")))
-    added = lambda name: F.coalesce(f"rest_{name}", F.lit(0))
-    return walked.drop("words", "pairs").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - added("unseen")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + added("base")).alias("base_score"), (F.col("score") + added("score")).alias("score"))
+    frequent = counts.where(F.col("count") >= _lowest_count(counts, MAX_WORDS)).toArrow()
+    root = Root(frequent.column("key").to_numpy().view(np.uint64), frequent.column("count").to_numpy(), total, distinct)
+    shared = docs.sparkSession.sparkContext.broadcast(root)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = min(4 * tasks, 1 + (total >> 19))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, held = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("row", "held_out"))
+            waiting, start = [], 0
+            for stop, text in enumerate(batch.column("text"), 1):
+                waiting.append(token_hashes(text.as_py()))
+                if stop == len(row) or sum(map(len, waiting)) >= BLOCK:
+                    of_text = np.repeat(np.arange(len(waiting)), list(map(len, waiting)))
+                    own, *steps = _walk(shared.value, int(row[start]), np.concatenate(waiting), of_text, held[start:stop], shares)
+                    ids = batch.column("doc_id").slice(start, stop - start)
+                    yield _batch(own | {"doc_id": ids, "held_out": held[start:stop]}, STEPS)
+                    yield from (_batch(s, STEPS) for s in steps)
+                    waiting, start = [], stop
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {True: [], False: []}
+        for batch in batches:
+            yield batch.filter(batch.column("frequent").is_null()).select([field.split()[0] for field in SUMS.split(", ")])
+            steps = batch.filter(batch.column("frequent").is_valid())
+            for row, doc, count, words, pairs, frequent in zip(*(steps.column(c) for c in ("row", "doc", "count", "words", "pairs", "frequent"))):
+                doc, count = (a.values.to_numpy().astype(np.int64) for a in (doc, count))
+                found[frequent.as_py()].append((row.as_py() + doc, count, words.as_py(), pairs.as_py()))
+        for frequent, steps in found.items():
+            if steps:
+                rows, count, words, pairs = zip(*steps)
+                yield _batch(_score_steps(shared.value, np.concatenate(rows), np.concatenate(count), _unpacked(words, RANK_BYTES if frequent else HASH_BYTES),
+                                          _unpacked(pairs, HASH_BYTES), frequent), SUMS)
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", whole_text("text").cast("binary").alias("text"))
+    sums = numbered.mapInArrow(walk, STEPS).repartition(tasks, "share").mapInArrow(score, SUMS)
+    added = {c: F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score")}
+    return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *added.values()).select(
+        "doc_id", "held_out", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), "score")
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,4 +223,5 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2)
 
 
+# Runs inside Python workers, which may not have this package: pickle it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

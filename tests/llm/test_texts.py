@@ -56,12 +56,12 @@ def test_account_numbers_end_where_their_country_says():
         assert found == [n for n in (first, second) if n in text]
 
 
-@pytest.mark.parametrize("size", [1 << 18, 3])
+@pytest.mark.parametrize("size", [1 << 18, 3, 0])
 def test_scores_equal_a_plain_model(documents, monkeypatch, size):
     from pyspark.sql import functions as F
 
     monkeypatch.setattr(language_model, "MAX_WORDS", size)
-    monkeypatch.setattr(language_model, "MAX_ARCS", size)
+    monkeypatch.setattr(language_model, "BLOCK", size)
     texts = ["a b a", "A b c", "a b", None, "c  d a b", "zz a"]
     rows = language_model.score_texts(documents(*enumerate(texts)), F.col("doc_id") == 5).collect()
     tokens = {i: [*(t or "").lower().split(), None] for i, t in enumerate(texts)}
@@ -69,14 +69,10 @@ def test_scores_equal_a_plain_model(documents, monkeypatch, size):
     total = len(seen)
     chance = lambda t: (seen.count(t) + 1) / (total + len(set(seen)) + 1)
     pairs = [p for i in range(5) for p in zip([None, *tokens[i]], tokens[i])]
-    arcs = {p: (pairs.count(p) - language_model.DISCOUNT) / seen.count(p[0]) for p in pairs}
-
-    def step(before, token):
-        if (before, token) in arcs or before not in seen:
-            return arcs.get((before, token), chance(token))
-        own = [t for s, t in arcs if s == before]
-        return (1 - sum(arcs[before, t] for t in own)) / (1 - sum(map(chance, own))) * chance(token)
-
+    prior = language_model.PRIOR
+    step = lambda before, token: (pairs.count((before, token)) + prior * chance(token)) / (seen.count(before) + prior)
+    vocabulary = [*set(seen), "never seen"]
+    assert all(math.isclose(sum(step(before, token) for token in vocabulary), 1) for before in vocabulary)
     for r in rows:
         own = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in seen for t in own), total)
