@@ -31,7 +31,7 @@ PRIOR = 100.0
 # that no task gets all of a common word; steps to other words are dealt out by word and counted there.
 MAX_WORDS = 1 << 18
 # Tokens that are looked at together.
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 END = np.uint64(0)
 # Bytes that tell a rank, and a word or pair within its share, apart from others.
 RANK_BYTES, HASH_BYTES = 3, 6
@@ -112,6 +112,10 @@ STEPS = f"share long, {SUMS}, doc array<int>, count array<int>, words binary, pa
 _TYPES = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
 
 
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(", ")]
+
+
 def _batch(columns: dict, schema: str) -> pa.RecordBatch:
     """A batch with these columns; others are null."""
     fields = [field.split() for field in schema.split(", ")]
@@ -197,21 +201,32 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     waiting, start = [], stop
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = {True: [], False: []}
+        share, steps, found = None, {True: [], False: []}, []
+
+        def finish_share() -> None:
+            for frequent, parts in steps.items():
+                if parts:
+                    rows, count, words, pairs = zip(*parts)
+                    found.append(_score_steps(shared.value, np.concatenate(rows), np.concatenate(count), _unpacked(words, RANK_BYTES if frequent else HASH_BYTES),
+                                              _unpacked(pairs, HASH_BYTES), frequent))
+                    parts.clear()
+
         for batch in batches:
-            yield batch.filter(batch.column("frequent").is_null()).select([field.split()[0] for field in SUMS.split(", ")])
-            steps = batch.filter(batch.column("frequent").is_valid())
-            for row, doc, count, words, pairs, frequent in zip(*(steps.column(c) for c in ("row", "doc", "count", "words", "pairs", "frequent"))):
-                doc, count = (a.values.to_numpy().astype(np.int64) for a in (doc, count))
-                found[frequent.as_py()].append((row.as_py() + doc, count, words.as_py(), pairs.as_py()))
-        for frequent, steps in found.items():
-            if steps:
-                rows, count, words, pairs = zip(*steps)
-                yield _batch(_score_steps(shared.value, np.concatenate(rows), np.concatenate(count), _unpacked(words, RANK_BYTES if frequent else HASH_BYTES),
-                                          _unpacked(pairs, HASH_BYTES), frequent), SUMS)
+            yield batch.filter(batch.column("frequent").is_null()).select(_names(SUMS))
+            sent = batch.filter(batch.column("frequent").is_valid())
+            for of_share, row, doc, count, words, pairs, frequent in zip(*(sent.column(c) for c in ("share", "row", "doc", "count", "words", "pairs", "frequent"))):
+                if of_share.as_py() != share:
+                    finish_share()
+                    share = of_share.as_py()
+                steps[frequent.as_py()].append((row.as_py() + doc.values.to_numpy(), count.values.to_numpy(), words.as_py(), pairs.as_py()))
+        finish_share()
+        if found:
+            row, text = np.unique(np.concatenate([f["row"] for f in found]), return_inverse=True)
+            total_of = lambda name: np.bincount(text, np.concatenate([f[name] for f in found]))
+            yield _batch({"row": row, "known": total_of("known").astype(np.int64), "base": total_of("base"), "score": total_of("score")}, SUMS)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", whole_text("text").cast("binary").alias("text"))
-    sums = numbered.mapInArrow(walk, STEPS).repartition(tasks, "share").mapInArrow(score, SUMS)
+    sums = numbered.mapInArrow(walk, STEPS).repartition(tasks, "share").sortWithinPartitions("share").mapInArrow(score, SUMS)
     added = {c: F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score")}
     return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *added.values()).select(
         "doc_id", "held_out", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
