@@ -218,7 +218,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 if of_share.as_py() != share:
                     finish_share()
                     share = of_share.as_py()
-                steps[frequent.as_py()].append((row.as_py() + doc.values.to_numpy(), count.values.to_numpy(), words.as_py(), pairs.as_py()))
+                steps[frequent.as_py()].append((row.as_py() + doc.values.to_numpy().astype(np.int64), count.values.to_numpy(), words.as_py(), pairs.as_py()))
         finish_share()
         if found:
             row, text = np.unique(np.concatenate([f["row"] for f in found]), return_inverse=True)
