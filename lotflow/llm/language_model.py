@@ -107,9 +107,13 @@ def _unpacked(parts: list[bytes], width: int) -> np.ndarray:
     return np.pad(data, ((0, 0), (0, 8 - width))).view("<u8").ravel()
 
 
+# Texts whose sums are put together at once, as a power of two.
+TEXT_BITS = 13
 SUMS = "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double"
 STEPS = f"share long, {SUMS}, doc array<int>, count array<int>, words binary, pairs binary, frequent boolean"
-_TYPES = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
+# Sums of one text in a row, or of several: the places after `row` of these, and three figures for each.
+PARTS = f"{SUMS}, text array<int>, sums array<double>"
+_TYPES = {"array<double>": pa.list_(pa.float64()), "long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
 
 
 def _names(schema: str) -> list[str]:
@@ -169,6 +173,32 @@ def _score_steps(root: Root, rows: np.ndarray, count: np.ndarray, words: np.ndar
     return found | {"score": np.bincount(text, times * score)}
 
 
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text from PARTS in blocks of rows: what the text knew itself, and its steps' sums."""
+    block, texts, added = None, [], np.zeros((3, 1 << TEXT_BITS))
+
+    def finished() -> pa.RecordBatch:
+        own = dict(zip(_names(SUMS), zip(*texts)))
+        at = np.array(own["row"]) - (block << TEXT_BITS)
+        known, base, score = (np.array(own[name]) + sums[at] for name, sums in zip(("known", "base", "score"), added))
+        return _batch(own | {"known": known.astype(np.int64), "base": base, "score": score}, SUMS)
+
+    for batch in batches:
+        names = _names(SUMS)
+        for *own, text, sums in zip(*(batch.column(name).to_pylist() for name in names), batch.column("text"), batch.column("sums")):
+            if own[0] >> TEXT_BITS != block:
+                if texts:
+                    yield finished()
+                block, texts = own[0] >> TEXT_BITS, []
+                added[:] = 0
+            if text.is_valid:
+                added[:, text.values.to_numpy()] += sums.values.to_numpy().reshape(3, -1)
+            else:
+                texts.append(own)
+    if texts:
+        yield finished()
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Learn from the rows that are not held out, and score all.
 
@@ -212,7 +242,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                     parts.clear()
 
         for batch in batches:
-            yield batch.filter(batch.column("frequent").is_null()).select(_names(SUMS))
+            texts = batch.filter(batch.column("frequent").is_null())
+            yield _batch({name: texts.column(name) for name in _names(SUMS)}, PARTS)
             sent = batch.filter(batch.column("frequent").is_valid())
             for of_share, row, doc, count, words, pairs, frequent in zip(*(sent.column(c) for c in ("share", "row", "doc", "count", "words", "pairs", "frequent"))):
                 if of_share.as_py() != share:
@@ -222,13 +253,17 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         finish_share()
         if found:
             row, text = np.unique(np.concatenate([f["row"] for f in found]), return_inverse=True)
-            total_of = lambda name: np.bincount(text, np.concatenate([f[name] for f in found]))
-            yield _batch({"row": row, "known": total_of("known").astype(np.int64), "base": total_of("base"), "score": total_of("score")}, SUMS)
+            sums = np.stack([np.bincount(text, np.concatenate([f[name] for f in found])) for name in ("known", "base", "score")])
+            blocks, starts = np.unique(row >> TEXT_BITS, return_index=True)
+            ends = np.append(starts[1:], len(row))
+            yield _batch({"row": blocks << TEXT_BITS, "text": [row[a:b] - (block << TEXT_BITS) for block, a, b in zip(blocks, starts, ends)],
+                          "sums": [sums[:, a:b].ravel() for a, b in zip(starts, ends)]}, PARTS)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", whole_text("text").cast("binary").alias("text"))
-    sums = numbered.mapInArrow(walk, STEPS).repartition(tasks, "share").sortWithinPartitions("share").mapInArrow(score, SUMS)
-    added = {c: F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score")}
-    return sums.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), *added.values()).select(
+    sums = numbered.mapInArrow(walk, STEPS).repartition(tasks, "share").sortWithinPartitions("share").mapInArrow(score, PARTS)
+    block = F.shiftright("row", TEXT_BITS)
+    whole = sums.withColumn("block", block).repartition(tasks, "block").sortWithinPartitions("block").drop("block").mapInArrow(_put_together, SUMS)
+    return whole.select(
         "doc_id", "held_out", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         F.col("base").alias("base_score"), "score")
 
