@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,12 +35,15 @@ LABELLED = np.array([
     (50, 0.0, 8, 0.0, 60, 0.0, 0, 1), (120, 0.1, 40, 0.0, 50, 0.0, 0, 1), (22, 0.0, 70, 0.0, 65, 0.0, 0, 1),
     (6, 0.0, 80, 0.0, 90, 0.0, 0, 1), (9, 0.0, 2, 1.0, 70, 0.0, 0, 1), (35, 0.2, 30, 0.0, 4, 0.5, 0, 1),
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 4, 0.8, 0, 0), (4, 0.0, 2, 1.0, 3, 1.0, 0, 0),
+    (4, 0.0, 6, 1.0, 40, 0.0, 0, 1), (3, 0.0, 2, 1.0, 55, 0.0, 0, 1), (2, 0.0, 2, 1.0, 70, 0.0, 0, 1), (5, 0.0, 50, 0.0, 0, 0.0, 0, 1), (4, 0.0, 30, 0.0, 5, 0.0, 0, 1),
+    (3, 0.0, 2, 1.0, 4, 1.0, 1, 1), (4, 0.0, 3, 1.0, 1, 0.0, 1, 1), (6, 1.0, 2, 1.0, 3, 0.0, 1, 1), (2, 0.0, 3, 0.5, 5, 0.0, 1, 1),
     (2, 0.0, 3, 0.5, 5, 0.0, 0, 0), (20, 0.9, 3, 1.0, 4, 1.0, 0, 0), (5, 0.0, 4, 0.0, 2, 1.0, 0, 0),
 ])
 
 # Elements that are part of a line of text; all others part blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s "
-                   "samp small span strike strong sub sup time tt u var wbr".split())
+                   "samp small span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mrow ms msqrt msub msup mtext semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SURROUNDINGS = frozenset("nav footer aside header menu dialog button select".split())
 # Words in a class, id or role that mark surroundings.
@@ -47,10 +51,12 @@ MARKERS = re.compile(
     r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disclaimer|disqus|footer|header|menu|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
     re.IGNORECASE)
+# Words that mark an element within a line of text as no part of it.
+ASIDES = re.compile(r"""(?<![^\s"'])(ads?|advert\w*|promo\w*|sponsor\w*)(?![a-z])""", re.IGNORECASE)
 # Names that start so belong to comments, however long these are.
 COMMENTS = re.compile(r"""(?<![^\s"'])(comments?|replies|respond|disqus)(?![a-z])""", re.IGNORECASE)
 _NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
-_HIDDEN = "script|style|noscript|template|svg|math|title|textarea|iframe|object|canvas"
+_HIDDEN = "script|style|noscript|template|svg|title|textarea|iframe|object|canvas"
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})(?![\w-])[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>"""
     r"""|<[!?/][^>]*+(?:>|\Z)|<[a-zA-Z][^>]*+\Z""", re.DOTALL | re.IGNORECASE)
@@ -64,9 +70,10 @@ def text_blocks(page: str) -> list[Block]:
     parts: list[tuple[str, bool]] = []
     # name, section, and the innermost element whose name marks surroundings, -1 if there is none
     open_tags: list[tuple[str, int, int]] = []
-    # of each such element: the one around it, its words, and whether it holds an article
+    open_names: Counter[str] = Counter()
+    # of each such element: the one around it, its words, and whether an article begins in it
     marked: list[list[int]] = []
-    in_link = False
+    in_link, skipped = False, None
 
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
@@ -74,15 +81,21 @@ def text_blocks(page: str) -> list[Block]:
             linked = sum(len(html.unescape(p).split()) for p, link in parts if link)
             section, mark = open_tags[-1][1:] if open_tags else (0, -1)
             blocks.append((text, len(text.split()), linked, section, mark))
-            while mark >= 0:
+            if mark >= 0:
                 marked[mark][1] += blocks[-1][1]
-                marked[mark][2] |= section == 1
-                mark = marked[mark][0]
         parts.clear()
 
+    def end(name: str) -> None:
+        """Close the innermost element of this name and all within it."""
+        while open_names[name]:
+            last = open_tags.pop()[0]
+            open_names[last] -= 1
+            if last == name:
+                break
+
     at = 0
     for m in _MARKUP.finditer(page):
-        if m.start() > at:
+        if m.start() > at and not skipped:
             parts.append((page[at:m.start()], in_link))
         at = m.end()
         name = (m[3] or "").lower()
@@ -90,17 +103,28 @@ def text_blocks(page: str) -> list[Block]:
             in_link = not m[2]
         elif name == "br":
             parts.append((" ", False))
-        if not name or name in INLINE:
+        if not name:
+            continue
+        if name in INLINE:
+            if m[2]:
+                skipped = None if name == skipped else skipped
+            elif not skipped and name not in VOID and any(map(ASIDES.search, _NAMED.findall(m[4]))):
+                skipped = name
             continue
         close()
+        skipped = None
         if m[2]:
-            if any(tag[0] == name for tag in open_tags):
-                while open_tags.pop()[0] != name:
-                    pass
-        elif name not in VOID and name not in ("p", "li"):
+            end(name)
+        elif name not in VOID:
+            # these end where the next one or, for a paragraph, any block begins
+            for open_ended in ("p", "li") if name == "li" else ("p",):
+                if open_tags and open_tags[-1][0] == open_ended:
+                    end(open_ended)
             section, mark = open_tags[-1][1:] if open_tags else (0, -1)
             if name in ("article", "main"):
                 section = 1 if section >= 0 else section
+                if mark >= 0:
+                    marked[mark][2] = True
             elif name not in ("html", "body") and not (section == 1 and name == "header"):
                 named = _NAMED.findall(m[4])
                 if name in SURROUNDINGS or any(map(COMMENTS.search, named)):
@@ -109,13 +133,22 @@ def text_blocks(page: str) -> list[Block]:
                     marked.append([mark, 0, False])
                     mark = len(marked) - 1
             open_tags.append((name, section, mark))
-    parts.append((page[at:], in_link))
+            open_names[name] += 1
+    if not skipped:
+        parts.append((page[at:], in_link))
     close()
+    for around, words, holds_article in reversed(marked):
+        if around >= 0:
+            marked[around][1] += words
+            marked[around][2] |= holds_article
     total = sum(b[1] for b in blocks)
     has_article = any(b[3] == 1 for b in blocks)
 
     def placed(section: int, mark: int) -> float:
-        """Between the section itself and surroundings, by how much of the page the marked element lacks."""
+        """Between the section itself and surroundings, by how much of the page the marked element lacks.
+
+        What is marked within or beside an article is always surroundings.
+        """
         if mark < 0:
             return section
         _, words, holds_article = marked[mark]
@@ -132,7 +165,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], section])
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5):
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8):
     """A tree of (feature, threshold, below, above) with booleans as leaves, by Gini impurity."""
     if depth == 0 or y.min() == y.max():
         return bool(y.mean() >= 0.5)

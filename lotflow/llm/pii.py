@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -123,13 +125,16 @@ PROPOSALS = (
 def scored_spans(text: str, taken: list[Span]) -> list[Span]:
     """Weaker proposals whose score reaches the limit and that overlap no span already taken."""
     out = []
+    taken = sorted((a, b) for _, a, b in taken)
+    starts, furthest = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    free = lambda start, end: not (before := bisect_left(starts, end)) or furthest[before - 1] <= start
     for p in PROPOSALS:
         checked = p.check == "mod97"
         for start, end in accounts(p.pattern, text) if checked else (m.span() for m in p.pattern.finditer(text)):
             score = p.score + CHECKED * checked
             if p.context.search(text, max(0, start - NEARBY), end + NEARBY):
                 score += CONTEXT
-            if score >= LIMIT and all(end <= a or b <= start for _, a, b in taken):
+            if score >= LIMIT and free(start, end):
                 out.append((p.kind, start, end))
     return out
 
@@ -156,14 +161,14 @@ def personal_spans(text: str | Column) -> Column:
 
 def redacted(docs: DataFrame) -> DataFrame:
     """`docs` with every span in `text` replaced by its kind in brackets. Null texts become empty."""
-    found = docs.withColumn("_spans", F.sort_array(F.transform(personal_spans("text"), lambda s: F.struct(s["start"], s["end"], s["kind"]))))
+    spans = F.sort_array(F.transform(personal_spans("text"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     text = whole_text("text")
     step = lambda done, s: F.when(s["start"] < done["at"], done).otherwise(F.struct(
         F.concat(done["text"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), s["kind"], F.lit("]")).alias("text"),
         s["end"].alias("at")))
     rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    return found.withColumn("text", F.aggregate("_spans", start, step, rest)).drop("_spans")
+    return docs.withColumn("text", F.aggregate(spans, start, step, rest))
 
 
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,8 +180,9 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` that pass; those without text fail as too short."""
     # A filter on a row number stays above the statistics. Without it, the optimizer would move the
     # filter below them and compute each statistic anew wherever the verdict mentions it.
-    judged = judge(docs, labels).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text")
+    judged = judge(rows, labels).withColumn("_number", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("_number") >= 0)).select("_row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

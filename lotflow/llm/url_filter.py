@@ -11,7 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.llm.common import staged, table
+from lotflow.llm.common import join_groups, staged, table
 
 # Label and the start of a host and path; the longest that fits decides.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -75,16 +75,16 @@ def judge_urls(pages: DataFrame, rules: tuple = RULES) -> DataFrame:
     Null URLs and those without `://` have an empty host and path. URLs that no rule fits are
     allowed. Columns of these names are replaced.
     """
-    seen = (pages.withColumn("host", host(F.col("url"))).withColumn("path", path(F.col("url")))
-            .withColumn("_fixed", fixed_rule(rules)).withColumn("_tokens", url_tokens()))
-    sets = staged(seen.groupBy(F.col("_tokens").alias("tokens"), F.col("_fixed.label").alias("label")).count(), "url_tokens")
+    rows = pages.select(F.struct(*pages.columns).alias("_row"), host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    seen = rows.withColumn("_fixed", fixed_rule(rules)).withColumn("tokens", url_tokens())
+    sets = staged(seen.groupBy("tokens", F.col("_fixed.label").alias("label")).count(), "url_tokens")
     # a set counts as often as it occurs
     labelled = sets.where("label is not null").select("tokens", "label", F.explode(F.sequence(F.lit(1).cast("long"), "count")))
     mined = match_rules(sets.where("label is null").select("tokens"), mine_rules(labelled))
-    return (seen.join(mined, seen["_tokens"] == mined["tokens"], "left")
-            .withColumn("rule", F.col("_fixed.rule"))
-            .withColumn("verdict", F.coalesce("_fixed.label", "mined", F.lit("allow")))
-            .drop("_fixed", "_tokens", "tokens", "mined"))
+    groups = staged(sets.groupBy("tokens").agg(F.sum("count").alias("_size")).join(mined, "tokens", "left"), "url_verdicts")
+    own = [F.col("_row")[c].alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return join_groups(seen, groups, "tokens", "_size").select(
+        *own, "host", "path", F.col("_fixed.rule").alias("rule"), F.coalesce("_fixed.label", "mined", F.lit("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

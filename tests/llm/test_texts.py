@@ -114,6 +114,35 @@ def test_marker_words_around_an_article_do_not_hide_it(spark):
     assert {r.page_id: r.text for r in rows.collect()} == {0: f"Title\n{text}", 1: text, 2: text}
 
 
+def test_adverts_and_forms_in_an_article_go_and_short_paragraphs_stay():
+    import numpy as np
+
+    tree = html_text.grow_tree(html_text.LABELLED[:, :-1], html_text.LABELLED[:, -1])
+
+    def text(page):
+        blocks = html_text.text_blocks(page)
+        return "\n".join(b[0] for b, keep in zip(blocks, html_text.classify(tree, html_text.block_features(blocks))) if keep)
+
+    long = "word " * 60
+    assert text(f"<article><p>Short story.</p><form><p>{long}</p><label>Name</label></form><div class=ad>{long}</div><p>End.</article>") == "Short story.\nEnd."
+    assert text("<article><p class='ad'>Buy now</p><p>One<li class=promo>Sale<li>Two <span class='sponsored'>by X</span> three</article>") == "One\nTwo three"
+    assert text("<article><p><a href=x>All about it</a></p><p>Yes.</p><p><a href=y>More</a></p><p>So <math><mi>x</mi></math> is</p></article>") == \
+        "All about it\nYes.\nMore\nSo x is"
+    assert "It rained.\n" in text(f"<p><a href=x>See here</a></p><p>It rained.</p><p>{long}</p>")  # no article element at all
+    draw = np.random.default_rng(1)
+    any_block = np.column_stack([f(500) for f in (lambda n: draw.integers(1, 200, n), draw.random) * 3])
+    assert html_text.classify(tree, np.column_stack([any_block, np.ones(500)])).all()
+    assert not html_text.classify(tree, np.column_stack([any_block, -np.ones(500)])).any()
+
+
+def test_deeply_nested_pages_take_no_long_time():
+    import time
+
+    start = time.perf_counter()
+    blocks = html_text.text_blocks("<div class=ad>x " * 30000 + "</section></b>" * 30000 + "</div>" * 30000)
+    assert len(blocks) == 30000 and time.perf_counter() - start < 10
+
+
 def test_longest_rule_wins_and_mined_rules_fill_the_rest(spark):
     urls = [f"https://{h}.example.net/{p}/1" for h in "abcd" for p in ("en", "de")] * 5
     urls += ["http://A.example.COM/de/x?y", "x.org/fr/", None, "http://my.org/fr/#a", "https://z.example.com/de", "ftp://net/", "http://subnet/"]
