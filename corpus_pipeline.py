@@ -7,6 +7,7 @@ are written as Parquet in between, so a stage can be inspected or run again by i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotflow.llm import bpe, exact_dedup, mixing, near_dup, quality
 from lotflow.llm.common import staged, table
@@ -29,7 +30,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return bpe.encode_documents(docs, bpe.rank_file())
+    """Add token_ids, and a digest of what they decode to, so that readers can check their decoder."""
+    encoded = bpe.encode_documents(docs, bpe.rank_file())
+    return encoded.withColumn("decoded_sha256", F.sha2(bpe.decoded("token_ids", bpe.rank_file()), 256))
 
 
 STAGES = [
