@@ -13,6 +13,7 @@ from lotflow.operators.excursions import temperature_spells
 from lotflow.session import read_or_empty, table_place
 from lotflow.streaming import telemetry as T
 from lotflow.streaming.store import EXPORTS, SENSORS, WEBHOOKS, TelemetryStore
+from lotflow.streaming.temperature_log import TemperatureLog
 
 VALUES = ["latitude", "longitude", "speed", "temperature", "humidity", "battery_level"]
 
@@ -80,3 +81,10 @@ def temperature_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     T.start_alerts(stream, f"{base}/alerts", f"{base}/_chk").awaitTermination()
     schema = T.temperature_alerts(T.sensor_readings(spark.createDataFrame([], T.SENSOR_SCHEMA))).schema
     return read_or_empty(spark, f"{base}/alerts", schema)
+
+
+def temperature_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperatures of each device and hour, once the readings that have arrived are taken in."""
+    log = TemperatureLog(spark, table_place(spark, data_dir, "temperature_log"))
+    log.ingest(T.read_stream(spark, _source(data_dir, "sensor_messages"), T.SENSOR_SCHEMA)).awaitTermination()
+    return log.hours.read()

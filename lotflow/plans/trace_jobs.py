@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotflow.operators import trace
+from lotflow.operators import reconcile, trace
 from lotflow.session import new_output_dir, publish, table_place
 from lotflow.sources import anomaly_log, profile
 from lotflow.sources.stages import (CONFORMED_COLUMNS, STAGE_NAMES, conform, load_raw_stages, load_stages)
@@ -71,6 +71,18 @@ def link_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.link_stock(s.rr, s.rs)
 
 
+def quantity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.quantity_mismatches(load_stages(spark, data_dir))
+
+
+def recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.recall_list(load_stages(spark, data_dir))
+
+
+def rotation_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.rotation_breaches(load_stages(spark, data_dir))
+
+
 def chain_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace.chain_hops(load_stages(spark, data_dir))
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lotflow.session import publish, table_place
 from lotflow.sources import uploads
+from lotflow.sources.merged import MergedStages
+from lotflow.sources.stages import load_stages
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,14 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
                                              F.count("rejected").alias("rejected")), f"{place}/counts")
     rows = uploads.conform_records(records)
     return publish(rows, f"{place}/stages", "stage").select(*rows.columns)
+
+
+def merge_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the uploaded files to the stage rows and return the totals of every batch and stage.
+
+    A rerun takes in only files that have arrived since.
+    """
+    merged = MergedStages(spark, table_place(spark, data_dir, "merged_stages"))
+    merged.add_stages(load_stages(spark, data_dir).events())
+    merged.add_uploads(_uploads(spark, data_dir))
+    return merged.totals.read().drop("load")

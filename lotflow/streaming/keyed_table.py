@@ -11,13 +11,13 @@ from __future__ import annotations
 import threading
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
 
-def newest_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+def newest_rows(rows: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
     """The row of each key that is greatest by the columns `order`."""
     best = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("r"))
     return best.select("r.*")
@@ -26,13 +26,16 @@ def newest_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
 class KeyedTable:
     """`schema` (as in "name type, name type") holds the key and the columns by which the newest row is told (`order`).
 
+    `bucket` is a whole number made from the key. By default it is one of 32 hashes.
     Streams of one application may share a table. Two applications must not write to it at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, order: list[str], buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | list[str], order: list[str], buckets: int = 32,
+                 bucket: Column | None = None):
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = [field.split()[0] for field in schema.split(", ")]
-        self.key, self.order, self.buckets = key, order, buckets
+        self.key, self.order = key, order
+        self.bucket = F.pmod(F.hash(*([key] if isinstance(key, str) else key)), F.lit(buckets)) if bucket is None else bucket
 
     def _newest_versions(self) -> tuple[dict[int, int], int]:
         """The newest complete version of each bucket, and the highest version begun."""
@@ -59,7 +62,7 @@ class KeyedTable:
 
     def upsert(self, updates: DataFrame) -> None:
         """Let the newest row of each key win among `updates` and what the table holds."""
-        bucket = F.pmod(F.hash(self.key), F.lit(self.buckets)).alias("bucket")
+        bucket = self.bucket.alias("bucket")
         fresh = newest_rows(updates.select(*self.columns), self.key, self.order).persist()
         try:
             with _LOCKS[self.path]:

@@ -74,8 +74,8 @@ def sensor_readings(messages: DataFrame) -> DataFrame:
     return readings_of(classify_sensor(messages))
 
 
-def readings_of(classified: DataFrame) -> DataFrame:
-    """The readings among messages that `classify_sensor` has told apart."""
+def readings_of(classified: DataFrame, *carried: str) -> DataFrame:
+    """The readings among messages that `classify_sensor` has told apart, with the columns `carried` as they are."""
     c = classified.where(F.col("drop_reason").isNull())
     m = F.col("_m")
     parts = F.split(F.col("topic"), "/")
@@ -88,7 +88,7 @@ def readings_of(classified: DataFrame) -> DataFrame:
         F.coalesce(temp, F.lit(0.0)).alias("temperature"),
         F.coalesce(_number(m, "humidity"), F.lit(0.0)).alias("humidity"),
         F.lit(0.0).alias("latitude"), F.lit(0.0).alias("longitude"), F.lit(0.0).alias("speed"),
-        F.lit(0.0).alias("battery_level"), temp.isNotNull().alias("has_temperature"))
+        F.lit(0.0).alias("battery_level"), temp.isNotNull().alias("has_temperature"), *carried)
 
 
 def temperature_alerts(readings: DataFrame, limit: float = TEMPERATURE_LIMIT) -> DataFrame:
