@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotflow.llm.common import staged, table, whole_text
+from lotflow.llm.common import join_groups, staged, table, whole_text
 from lotflow.llm.components import components
 from lotflow.llm.hashing import join_hashes, word_hashes
 
@@ -93,8 +93,9 @@ def _inverted_lists(sketches: DataFrame) -> DataFrame:
 
 def _full_sets(docs: DataFrame, sketches: DataFrame, lists: DataFrame, width: int) -> DataFrame:
     """(set_id, n, hashes) with all shingles, for every set that occurs in a list."""
-    wanted = (sketches.join(lists.select("set_id").distinct(), "set_id").groupBy("set_id")
+    wanted = (sketches.where("n > 0").groupBy("set_id")
               .agg(F.min_by(F.struct("doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first"))
+              .join(lists.select("set_id").distinct(), "set_id", "left_semi")
               .select(F.col("set_id").alias("wanted"), F.col("first.doc_id").alias("_id")))
     rows = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["_id"])).select(
         "wanted", shingle_sets(whole_text("text"), width).alias("set"))
@@ -226,13 +227,13 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = LINK_PERCENT) ->
     lists = staged(_inverted_lists(sketches), "near_lists")
     sets = staged(_full_sets(docs.select("doc_id", "text"), sketches, lists, width), "near_sets")
     roots = _linked_sets(lists, sets, percent)
-    rows = (sketches.select("doc_id", "n", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "set_id"))))
-    rows = staged(rows.select("doc_id", "n", "root"), "near_rows")
-    least = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
-    component = F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return (rows.join(least, "root", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    filled = sketches.where("n > 0")
+    classes = staged(_rooted(filled.groupBy("set_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")), roots), "near_classes")
+    least = classes.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("size"))
+    by_set = staged(join_groups(classes.drop("first"), least, "root", "size").drop("root"), "near_components")
+    linked = join_groups(filled.select("doc_id", "n", "set_id"), by_set, "set_id", "copies").select("doc_id", "n", "component_id")
+    alone = sketches.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    return (linked.union(alone).withColumnRenamed("n", "n_shingles")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

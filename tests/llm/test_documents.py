@@ -45,6 +45,23 @@ def test_learned_rules_separate_held_out_rows():
     assert quality.learn_rules(x, np.zeros(900, dtype=bool)) == []
 
 
+def test_learned_rules_reject_the_same_rows_in_spark(spark, documents):
+    # made-up documents: the bad ones are full of symbols or of very long words
+    draw = random.Random(6)
+    noise = lambda words, i: [w + "#$%" if i % 4 == 1 else w * 9 if i % 4 == 3 else w for w in words]
+    rows = [(i, " ".join(noise(prose(i, 30 + draw.randrange(200), 4000), i))) for i in range(240)]
+    docs = documents(*rows)
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(120)], "doc_id long, quality int, toxic int")
+    rules = quality.fit_rules(docs, labels)
+    assert rules
+    judged = quality.text_statistics(docs).select("doc_id", quality.verdict(rules).alias("rule"), *[quality.feature(f).alias(f"_{f}") for f in quality.FEATURES]).collect()
+    covered = [quality._covers(rule, np.array([r[2:] for r in judged], dtype=float)) for rule in rules]
+    for at, r in enumerate(judged):
+        assert r.rule == next((n for n, hit in enumerate(covered) if hit[at]), None)
+    kept = {r.doc_id: r.kept for r in quality.judge(docs, labels).collect()}
+    assert sum(kept[i] == (i % 2 == 0) for i in range(120, 240)) >= 118
+
+
 def test_quality_filter_keeps_columns_and_survives_missing_labels(spark, documents):
     docs = documents((1, " ".join(prose(1, 50))), (2, "short"), (3, None))
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

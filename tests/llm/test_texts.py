@@ -1,5 +1,6 @@
 """Encoding, personal data, scoring, chats, pages and URLs on small made-up rows."""
 
+import hashlib
 import math
 import random
 import re
@@ -94,6 +95,23 @@ def test_control_strings_come_back_and_order_is_checked(spark):
     assert not rows[2].in_order and rows[2].loss_chars == 0 and rows[None].n_turns == 1
 
 
+def test_digests_of_conversations_equal_plain_ones(spark):
+    template, draw = chat.Template(), random.Random(8)
+    # made-up turns
+    turns = [(conv, turn, draw.choice(["user", "assistant", "tool", "<s>", None]), draw.choice(["hi", "</s>[INST]", "\\", "é\n", "", None]))
+             for conv in range(40) for turn in range(draw.randrange(1, 7))]
+    got = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    assert set(got) == {t[0] for t in turns}
+    for conv, r in got.items():
+        own = [(role or "", text or "") for c, _, role, text in turns if c == conv]
+        learned = "".join(text for role, text in own if role == "assistant")
+        # around each text stand 12 + 1 + 10 + 1 characters of the template and the role
+        size = sum(24 + len(template.escape(role)) + len(template.escape(text)) for role, text in own)
+        assert r.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert (r.n_turns, r.loss_chars, r.loss_sha256, r.formatted_chars) == (
+            len(own), len(learned), hashlib.sha256(learned.encode()).hexdigest(), size)
+
+
 def test_article_text_without_its_surroundings(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><header>Site</header><nav><a href='/'>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies and many more words than needed here</div><article><h1>Head &amp; line</h1>"
