@@ -1,7 +1,7 @@
 """Connected components of a graph given as edges, by alternating star operations.
 
-Each step is a grouped minimum and a join that deals the neighbours of a large node out over many
-tasks, so neither a large component nor a node with many neighbours has to fit into one. The number of steps grows with the logarithm of the size.
+Each step is a grouped minimum and a join, so no task holds a whole component. Where one node has
+very many neighbours, adaptive execution splits their side of the join. The number of steps grows with the logarithm of the size.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.llm.common import join_groups, staged
+from lotflow.llm.common import staged
 
 
 def _point_to_least(pairs: DataFrame) -> DataFrame:
     """Join each node's neighbours (node, other) to the least of them and the node itself."""
-    least = pairs.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"), F.count("*").alias("size"))
-    return join_groups(pairs, least, "node", "size")
+    least = pairs.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+    return pairs.join(least, "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
