@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotflow.llm.common import join_groups, staged, table, whole_text
-from lotflow.llm.components import components
+from lotflow.llm.components import components, drawn_together
 from lotflow.llm.hashing import join_hashes, word_hashes
 
 SKETCH = 64
@@ -195,24 +195,29 @@ def _open_pairs(lists: DataFrame, sets: DataFrame, roots: DataFrame, percent: in
 
 
 def _linked_sets(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, root) for all sets that are linked with another."""
+    """(node, root) for all sets that are linked with a smaller one.
+
+    Between the turns, links are drawn together by one step only. Sets that do not share a root yet
+    are compared once more than needed; no comparison is left out.
+    """
     hubs = staged(_hubs(lists, sets), "near_hubs")
-    roots = lists.sparkSession.createDataFrame([], "node long, root long")
+    edges = lists.sparkSession.createDataFrame([], "node long, other long")
 
-    def joined(pairs: DataFrame) -> DataFrame:
-        links = staged(_links(staged(pairs, "near_pairs"), sets, percent), "near_links")
-        return roots if links.isEmpty() else staged(components(roots.union(links)), "near_roots")
+    def with_links(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+        return edges.union(staged(_links(staged(pairs, "near_pairs"), sets, percent), "near_links"))
 
     # sets that differ too much in size cannot be linked, so such pairs are never made
     alike = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
     before = 0
     for last in HUB_PLACES:
+        roots = edges.groupBy("node").agg(F.min("other").alias("root"))
         turn = _rooted(hubs.where(F.col("place").between(before + 1, last)), roots).select(
             "list", F.col("set_id").alias("hub"), F.col("n").alias("hub_n"), F.col("root").alias("hub_root"))
-        roots = joined(_rooted(lists, roots).join(turn, "list").where((F.col("root") != F.col("hub_root")) & alike)
-                       .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct())
+        edges = drawn_together(with_links(edges, _rooted(lists, roots).join(turn, "list").where((F.col("root") != F.col("hub_root")) & alike)
+                                          .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()))
         before = last
-    return joined(_open_pairs(lists, sets, roots, percent))
+    roots = edges.groupBy("node").agg(F.min("other").alias("root"))
+    return components(with_links(edges, _open_pairs(lists, sets, roots, percent)))
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = LINK_PERCENT) -> DataFrame:

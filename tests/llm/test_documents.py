@@ -124,7 +124,7 @@ def test_near_copies_among_many_texts_of_one_form(documents):
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200}
+    assert got == {i: 0 for i in range(1, 21)} | {i: 100 for i in range(101, 130)} | {201: 200}
 
 
 def test_mix_reaches_its_targets(documents):
