@@ -1,16 +1,19 @@
 """Connected components of a graph given as edges, by alternating star operations.
 
-Each step is a grouped minimum and a join, so no task holds a whole component. Where one node has
-very many neighbours, adaptive execution splits their side of the join. The number of steps grows with the logarithm of the size.
+Each step is a grouped minimum and a join, so no task holds a whole component. The neighbours of a
+node are dealt out in shares, so a node with very many of them is no burden to one task either. The
+number of steps grows with the logarithm of the size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.llm.common import staged
 
+SHARES = 64
+
 
 def _edge(node: str | Column, other: str | Column) -> Column:
     column = lambda c: F.col(c) if isinstance(c, str) else c
@@ -19,8 +22,10 @@ def _edge(node: str | Column, other: str | Column) -> Column:
 
 def _point_to_least(pairs: DataFrame) -> DataFrame:
     """Join each node's neighbours (node, other) to the least of them and the node itself."""
-    least = pairs.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-    return pairs.join(least, "node")
+    shares = pairs.withColumn("share", F.pmod(F.hash("other"), F.lit(SHARES)))
+    least = (shares.groupBy("node", "share").agg(F.least(F.min("other"), F.first("node")).alias("least"))
+             .withColumn("least", F.min("least").over(Window.partitionBy("node"))))
+    return shares.join(least, ["node", "share"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
