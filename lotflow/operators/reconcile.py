@@ -69,24 +69,29 @@ def recall_list(stages: Stages) -> DataFrame:
 
 # ------------------------------------------------------------------------------ stock rotation
 
-# Spans of days are cut into blocks of 1, 2, 4, ... days; the longest holds every date there is.
-_BLOCK_SIZES = range(23)
+# Spans of days are cut into blocks of 1, 2, 4, ... days, up to 1024, which is about the longest shelf life.
+_BLOCK_SIZES = range(11)
+
+
+def _block(size: int, number: Column) -> Column:
+    return F.struct(F.lit(size).alias("size"), number.alias("block"))
 
 
 def _blocks_of_span(start: Column, end: Column) -> Column:
-    """The fewest blocks that make up the days from `start` to `end`: two of each size at most."""
+    """The fewest blocks that make up the days from `start` to `end`: two of each size at most, and any number of the largest."""
     blocks = []
     for size in _BLOCK_SIZES:
         first = F.shiftright(start + F.lit((1 << size) - 1), size)
         after = F.shiftright(end + F.lit(1), size)
-        block = lambda number: F.struct(F.lit(size).alias("size"), number.alias("block"))
-        blocks += [F.when((first < after) & (F.pmod(first, F.lit(2)) == 1), block(first)),
-                   F.when((first < after) & (F.pmod(after, F.lit(2)) == 1), block(after - 1))]
-    return F.array_compact(F.array(*blocks))
+        blocks += [F.when((first < after) & (F.pmod(first, F.lit(2)) == 1), _block(size, first)),
+                   F.when((first < after) & (F.pmod(after, F.lit(2)) == 1), _block(size, after - 1))]
+    # the last pair was made for the largest size, of which all blocks are taken
+    largest = F.when(first < after, F.transform(F.sequence(first, after - 1), lambda number: _block(size, number)))
+    return F.concat(F.array_compact(F.array(*blocks[:-2])), F.coalesce(largest, F.array().cast("array<struct<size:int,block:int>>")))
 
 
 def _blocks_with_day(day: Column) -> Column:
-    return F.array(*(F.struct(F.lit(size).alias("size"), F.shiftright(day, size).alias("block")) for size in _BLOCK_SIZES))
+    return F.array(*(_block(size, F.shiftright(day, size)) for size in _BLOCK_SIZES))
 
 
 def holdings(receipts: DataFrame, dispatches: DataFrame) -> DataFrame:
@@ -105,10 +110,13 @@ def rotation_breaches(stages: Stages) -> DataFrame:
 
     Only the oldest batch that a dealer holds of a product on a day matters. It is looked up in
     blocks of days, so that a dealer's shipments are never compared with all of its holdings.
+
+    Every side of a join here grows with the tables, and rows multiply where days are cut into blocks,
+    which size estimates leave out. So all joins are merge joins: none gathers a side on the driver.
     """
     header = batch_header(stages.fm)
-    batches = (header.join(shelf_life_days(header), "batch_id").where("product is not null and mfg_date is not null")
-               .select("batch_id", "product", "mfg_date", (F.unix_date("mfg_date") + F.col("shelf_life_days")).alias("expires")))
+    batches = (header.join(shelf_life_days(header).hint("merge"), "batch_id").where("product is not null and mfg_date is not null")
+               .select("batch_id", "product", "mfg_date", (F.unix_date("mfg_date") + F.col("shelf_life_days")).alias("expires")).hint("merge"))
     dispatches = first_of_alike(stages.dd).drop("product")
     sellable = (holdings(first_of_alike(stages.dr), dispatches).join(batches, "batch_id")
                 .withColumn("end", F.least("end", "expires")).where("start <= end"))
@@ -117,8 +125,8 @@ def rotation_breaches(stages: Stages) -> DataFrame:
     shipped = (dispatches.where("dealer is not null and event_date is not null").join(batches, "batch_id")
                .select("line_no", "dealer", "batch_id", "product", "mfg_date", F.col("event_date").alias("dispatch_date")))
     days = shipped.select("dealer", "product", "dispatch_date").distinct()
-    held = (days.select("*", F.inline(_blocks_with_day(F.unix_date("dispatch_date")))).join(oldest, ["dealer", "product", "size", "block"])
+    held = (days.select("*", F.inline(_blocks_with_day(F.unix_date("dispatch_date")))).join(oldest.hint("merge"), ["dealer", "product", "size", "block"])
             .groupBy("dealer", "product", "dispatch_date").agg(F.min("oldest").alias("oldest")))
-    return shipped.join(held, ["dealer", "product", "dispatch_date"]).where("oldest.mfg_date < mfg_date").select(
+    return shipped.join(held.hint("merge"), ["dealer", "product", "dispatch_date"]).where("oldest.mfg_date < mfg_date").select(
         "line_no", "dealer", "batch_id", "product", "dispatch_date", F.col("oldest.batch_id").alias("older_batch_id"),
         F.col("oldest.units").alias("older_units"), F.datediff("mfg_date", "oldest.mfg_date").alias("days_older"))
