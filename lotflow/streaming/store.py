@@ -1,8 +1,7 @@
 """The telemetry store: one table of readings, one device registry and the latest reading per device.
 
 Three feeds are read as streams: sensor messages (feed 1), GPS webhooks (2) and tracker exports (3).
-Each micro-batch is parsed once and held while it is appended to the readings and applied to the
-registry and the latest readings. It has a folder of its own in the table of readings, so a batch
+Each micro-batch is parsed once. It has a folder of its own in the table of readings, so a batch
 that is replayed after a stop replaces itself and nothing is lost or repeated.
 """
 
@@ -10,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,11 +42,12 @@ class TelemetryStore:
     def ingest_sensors(self, messages: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Also counts the dropped messages of each micro-batch by reason."""
         def store(batch: DataFrame, batch_id: int) -> None:
-            told_apart = T.classify_sensor(batch).persist()
+            seen = Observation()
+            told_apart = T.classify_sensor(batch).observe(seen, *(F.count_if(F.col("drop_reason") == reason).alias(reason) for reason in T.DROP_REASONS))
             self._append(SENSORS, batch_id, T.readings_of(told_apart).withColumnsRenamed({"msg_id": "source_id", "reading_ts": "event_ts"}))
-            dropped = told_apart.where("drop_reason is not null").groupBy("drop_reason").agg(F.count("*").alias("messages"))
-            dropped.write.mode("overwrite").parquet(f"{self.place}/dropped/stream_batch={batch_id}")
-            told_apart.unpersist()
+            counts = [(reason, seen.get[reason]) for reason in T.DROP_REASONS if seen.get[reason]]
+            dropped = self.spark.createDataFrame(counts, "drop_reason string, messages long")
+            dropped.coalesce(1).write.mode("overwrite").parquet(f"{self.place}/dropped/stream_batch={batch_id}")
         return self._start(messages, SENSORS, store, available_now)
 
     def ingest_webhooks(self, hooks: DataFrame, available_now: bool = True) -> StreamingQuery:

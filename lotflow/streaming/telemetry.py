@@ -26,6 +26,7 @@ EXPORT_SCHEMA = StructType([
     StructField("devices_json", StringType()), StructField("positions_json", StringType()),
 ])
 
+DROP_REASONS = OFF_TOPIC, NOT_JSON_OBJECT = "off_topic", "not_json_object"
 SENSOR_TOPIC = "supply_chain/sensors"
 TEMPERATURE_LIMIT = 30.0
 
@@ -65,7 +66,7 @@ def classify_sensor(messages: DataFrame) -> DataFrame:
     m = F.from_json("payload", _JSON_OBJECT)
     topic = F.col("topic")
     on_topic = (topic == SENSOR_TOPIC) | topic.startswith(SENSOR_TOPIC + "/")
-    reason = F.when(~on_topic | topic.isNull(), "off_topic").when(m.isNull(), "not_json_object")
+    reason = F.when(~on_topic | topic.isNull(), OFF_TOPIC).when(m.isNull(), NOT_JSON_OBJECT)
     return messages.withColumn("_m", m).withColumn("drop_reason", reason)
 
 

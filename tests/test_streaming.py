@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lotflow.streaming import telemetry as T
 from lotflow.streaming.keyed_table import KeyedTable, newest_rows
@@ -59,6 +60,17 @@ def test_store_neither_loses_nor_repeats_over_restarts(spark, sf0001, tmp_path):
     assert _same(store.devices.read(), newest_rows(updates, "device_id", ["time", "src", "src_id", "elem"]))
 
 
+def test_sensor_messages_are_not_held_in_memory(spark, sf0001, tmp_path, monkeypatch):
+    held = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
+    source = str(tmp_path / "source")
+    _tables(spark, sf0001)[0].write.parquet(source)
+    TelemetryStore(spark, str(tmp_path / "store")).ingest_sensors(T.read_stream(spark, source, T.SENSOR_SCHEMA)).awaitTermination()
+    # only the newest row of each device
+    assert held and all("device_id" in columns and "payload" not in columns and "event_ts" not in columns for columns in held)
+
+
 def test_one_changed_key_rewrites_one_bucket_and_late_updates_lose(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), "k string, at int, v string", "k", ["at"], buckets=8)
     rows = lambda *r: spark.createDataFrame(list(r), "v string, at int, k string")
