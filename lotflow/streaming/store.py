@@ -1,7 +1,8 @@
 """The telemetry store: one table of readings, one device registry and the latest reading per device.
 
 Three feeds are read as streams: sensor messages (feed 1), GPS webhooks (2) and tracker exports (3).
-Each micro-batch is parsed once. It has a folder of its own in the table of readings, so a batch
+Each micro-batch is parsed as it is appended to the readings; the registry and the latest readings
+are then brought up to date from what was stored. No batch is held in memory. It has a folder of its own in the table of readings, so a batch
 that is replayed after a stop replaces itself and nothing is lost or repeated.
 """
 
@@ -52,31 +53,29 @@ class TelemetryStore:
 
     def ingest_webhooks(self, hooks: DataFrame, available_now: bool = True) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
-            events = T.gps_events(batch).persist()
-            self._append(WEBHOOKS, batch_id, events.withColumnRenamed("hook_id", "source_id"))
-            self.devices.upsert(T.webhook_devices(events))
-            events.unpersist()
+            stored = self._append(WEBHOOKS, batch_id, T.gps_events(batch).withColumnRenamed("hook_id", "source_id"))
+            self.devices.upsert(T.webhook_devices(stored.withColumnRenamed("source_id", "hook_id")))
         return self._start(hooks, WEBHOOKS, store, available_now)
 
     def ingest_exports(self, exports: DataFrame, available_now: bool = True) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
             self._append(EXPORTS, batch_id, T.export_readings(batch).withColumnRenamed("export_id", "source_id"))
             self.devices.upsert(T.export_devices(batch))
-            batch.unpersist()
         return self._start(exports, EXPORTS, store, available_now)
 
     def _start(self, feed_rows: DataFrame, feed: int, store: Callable, available_now: bool) -> StreamingQuery:
         writer = feed_rows.writeStream.foreachBatch(store).option("checkpointLocation", f"{self.place}/checkpoints/feed={feed}")
         return T.trigger(writer, available_now).start()
 
-    def _append(self, feed: int, batch_id: int, rows: DataFrame) -> None:
+    def _append(self, feed: int, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store readings and return those that name a device, as stored."""
         if "position_no" not in rows.columns:
             rows = rows.withColumn("position_no", F.lit(1))
         path = f"{self.place}/readings/feed={feed}/stream_batch={batch_id}"
         _in_schema(rows, READINGS).write.mode("overwrite").parquet(path)
         stored = self.spark.read.schema(READINGS).parquet(path).where("device_id is not null")
         self.latest.upsert(stored.withColumn("feed", F.lit(feed)))
+        return stored
 
     def readings(self) -> DataFrame:
         """All stored readings, with their feed. Reading one feed touches only its files."""

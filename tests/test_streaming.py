@@ -60,13 +60,15 @@ def test_store_neither_loses_nor_repeats_over_restarts(spark, sf0001, tmp_path):
     assert _same(store.devices.read(), newest_rows(updates, "device_id", ["time", "src", "src_id", "elem"]))
 
 
-def test_sensor_messages_are_not_held_in_memory(spark, sf0001, tmp_path, monkeypatch):
+def test_feeds_are_not_held_in_memory(spark, sf0001, tmp_path, monkeypatch):
     held = []
     persist = DataFrame.persist
     monkeypatch.setattr(DataFrame, "persist", lambda df, *level: held.append(df.columns) or persist(df, *level))
-    source = str(tmp_path / "source")
-    _tables(spark, sf0001)[0].write.parquet(source)
-    TelemetryStore(spark, str(tmp_path / "store")).ingest_sensors(T.read_stream(spark, source, T.SENSOR_SCHEMA)).awaitTermination()
+    messages, hooks, exports = _tables(spark, sf0001)
+    sources = [str(tmp_path / f"source{i}") for i in range(3)]
+    for df, source in zip((messages, hooks, exports), sources):
+        df.write.parquet(source)
+    _ingest(spark, sources, str(tmp_path / "store"))
     # only the newest row of each device
     assert held and all("device_id" in columns and "payload" not in columns and "event_ts" not in columns for columns in held)
 
