@@ -77,7 +77,7 @@ def dealer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nested lifecycle report (replacing an earlier one) and return it."""
-    s = bucketed_stages(spark, data_dir, new_output_dir(spark, "stages_by_batch"))
+    s = bucketed_stages(spark, data_dir, new_output_dir(spark, "stages_by_batch"), 1, 2, 3, 4, 5)
     return publish(L.batch_lifecycle_report(s.fm, s.fd, s.dr, s.dd, s.rr), table_place(spark, data_dir, "batch_lifecycle_report"))
 
 

@@ -154,9 +154,9 @@ def load_stages(spark: SparkSession, data_dir: str) -> Stages:
     return Stages(*[conform(raw[s], s) for s in STAGE_NAMES])
 
 
-def write_stages(stages: Stages, out_dir: str) -> None:
-    """Write all conformed stages (with helper columns) in one job, partitioned by stage."""
-    stages.events().write.partitionBy("stage").parquet(out_dir)
+def write_stages(stages: Stages, out_dir: str, *stage_nos: int) -> None:
+    """Write the chosen conformed stages (all by default, with helper columns) in one job, partitioned by stage."""
+    stages.events(*stage_nos).write.partitionBy("stage").parquet(out_dir)
 
 
 def read_stages(spark: SparkSession, out_dir: str) -> Stages:
@@ -167,20 +167,25 @@ def read_stages(spark: SparkSession, out_dir: str) -> Stages:
     return Stages(*[df.where(F.col("stage") == s).select(*cols) for s in STAGE_NAMES])
 
 
-def report_stages(spark: SparkSession, data_dir: str, out_dir: str) -> Stages:
-    """Stages for a job that scans them many times: conformed once, written and read back."""
-    write_stages(load_stages(spark, data_dir), out_dir)
+def report_stages(spark: SparkSession, data_dir: str, out_dir: str, *stage_nos: int) -> Stages:
+    """Stages for a job that scans them many times: conformed once, written and read back.
+
+    Stages other than `stage_nos` (all by default) are empty.
+    """
+    write_stages(load_stages(spark, data_dir), out_dir, *stage_nos)
     return read_stages(spark, out_dir)
 
 
-def bucketed_stages(spark: SparkSession, data_dir: str, out_dir: str) -> Stages:
+def bucketed_stages(spark: SparkSession, data_dir: str, out_dir: str, *stage_nos: int) -> Stages:
     """Stages written with the rows of a batch in one bucket, for jobs that group and join by batch.
 
     These then read the buckets as they are, without a shuffle for each section. Rows without a
-    batch are left out. The table is registered in the session's catalog under a name of its own.
+    batch and the quantity texts are left out, and stages other than `stage_nos` (all by default) are
+    empty. The table is registered in the session's catalog under a name of its own.
     """
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"stages_by_batch_{uuid.uuid4().hex}"
-    rows = load_stages(spark, data_dir).events().where(F.col("batch_id").isNotNull()).repartition(buckets, "batch_id")
+    rows = load_stages(spark, data_dir).events(*stage_nos).where(F.col("batch_id").isNotNull()).select(*CONFORMED_COLUMNS)
+    rows = rows.repartition(buckets, "batch_id")
     rows.write.partitionBy("stage").bucketBy(buckets, "batch_id").sortBy("batch_id").option("path", out_dir).format("parquet").saveAsTable(name)
     return Stages(*[spark.table(name).where(F.col("stage") == s) for s in STAGE_NAMES])

@@ -147,6 +147,17 @@ def test_stages_by_batch_are_not_shuffled_again(spark, folder, tmp_path):
     assert plan(bucketed_stages(spark, folder, str(tmp_path / "by_batch"))).count("Exchange hash") <= 2 < plan(load_stages(spark, folder)).count("Exchange hash")
 
 
+def _written(monkeypatch, spark, folder, place, jobs, name):
+    """The stages that a job writes for itself."""
+    monkeypatch.setattr(jobs, "new_output_dir", lambda *_: str(place))
+    getattr(jobs, name)(spark, folder)
+    return sorted(p.name.split("=")[1] for p in place.glob("stage=*"))
+
+
+def test_lifecycle_report_writes_no_stage_that_it_does_not_read(spark, folder, tmp_path, monkeypatch):
+    assert _written(monkeypatch, spark, folder, tmp_path / "stages", planning_jobs, "batch_lifecycle_report") == sorted(STAGE_NAMES[:5])
+
+
 def test_forecasts_per_dealer_retailer_and_product(spark, tmp_path):
     """Steady monthly (and weekly) trade goes on as it was; a single delivery is repeated."""
     months = [f"15-{m:02d}-2024" for m in range(1, 9)]
