@@ -185,6 +185,7 @@ def _initial_state(y: np.ndarray, m: int) -> tuple[float, float, np.ndarray]:
 
 
 def _fit_chunk(ys: list[np.ndarray], m: int, horizon: int) -> list[np.ndarray | None]:
+    """Forecasts of series with the same season length, which are sorted by length."""
     a, b_, g, p = _GRID
     S, N = len(ys), max(len(y) for y in ys)
     n = np.array([len(y) for y in ys])
@@ -202,17 +203,16 @@ def _fit_chunk(ys: list[np.ndarray], m: int, horizon: int) -> list[np.ndarray |
     one_a, one_b, one_g = 1 - a, 1 - b_, 1 - g
     with np.errstate(over="ignore", invalid="ignore"):
         for t in range(N):
-            live = (t < n)[:, None]
-            s = season[t % m]
-            yt = Y[:, t][:, None]
-            damped = level + p * trend
+            live = slice(int(np.searchsorted(n, t, side="right")), S)  # shorter series come first and keep their state
+            s = season[t % m, live]
+            yt = Y[live, t][:, None]
+            damped = level[live] + p * trend[live]
             err = yt - damped - s
-            sse += np.where(live, err * err, 0.0)
+            sse[live] += err * err
             new_level = a * (yt - s) + one_a * damped
-            new_trend = b_ * (new_level - level) + one_b * p * trend
-            season[t % m] = np.where(live, g * (yt - new_level) + one_g * s, s)
-            level = np.where(live, new_level, level)
-            trend = np.where(live, new_trend, trend)
+            trend[live] = b_ * (new_level - level[live]) + one_b * p * trend[live]
+            season[t % m, live] = g * (yt - new_level) + one_g * s
+            level[live] = new_level
         results = []
         for i in range(S):
             row = np.where(np.isfinite(sse[i]), sse[i], np.inf)

@@ -99,8 +99,7 @@ def dealer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dealer_forecast(load_stages(spark, data_dir))
 
 
-def _retailer_forecast(s: Stages) -> DataFrame:
-    sales = D.implied_sales(s.rs)
+def _retailer_forecast(sales: DataFrame) -> DataFrame:
     counts = sales.groupBy("retailer", "as_on_date").agg(F.max_by("stock", "line_no").alias("value"))
     parts = {"stock": counts, "sales": sales.select("retailer", "as_on_date", F.col("sales").alias("value"))}
     stock, sold = (FC.forecast(df.withColumn("measure", F.lit(measure)), ["retailer", "measure"], "as_on_date", "value", 3, "D",
@@ -109,7 +108,7 @@ def _retailer_forecast(s: Stages) -> DataFrame:
 
 
 def retailer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _retailer_forecast(load_stages(spark, data_dir))
+    return _retailer_forecast(D.implied_sales(load_stages(spark, data_dir).rs))
 
 
 def _product_forecast(s: Stages, totals: DataFrame, ranking: DataFrame) -> DataFrame:
@@ -161,13 +160,14 @@ def dealer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retailer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per retailer with stock or receipts: stock history, forecasts, rankings, movers (nested)."""
-    s = report_stages(spark, data_dir, new_output_dir(spark, "conformed_for_reports"))
+    s = report_stages(spark, data_dir, new_output_dir(spark, "conformed_for_reports"), 1, 5, 6)
     retailers = (s.rs.select("retailer").unionByName(s.rr.select("retailer"))
                  .where(F.col("retailer").isNotNull()).distinct())
-    history = _nest(D.stock_history(D.implied_sales(s.rs)), "retailer", "stock_history", "position", "as_on_date",
-                    "stock_units", "sales_units")
-    rfc = _nest(_retailer_forecast(s), "retailer", "stock_forecasts", "measure", "h", "period", "qty", "method")
     place = table_place(spark, data_dir, "retailer_report")
+    sales = publish(D.implied_sales(s.rs), f"{place}_sales")
+    history = _nest(D.stock_history(sales), "retailer", "stock_history", "position", "as_on_date",
+                    "stock_units", "sales_units")
+    rfc = _nest(_retailer_forecast(sales), "retailer", "stock_forecasts", "measure", "h", "period", "qty", "method")
     totals = publish(D.product_totals(s.rr, s.fm), f"{place}_totals")
     ranked = publish(D.product_ranking(totals), f"{place}_ranking")
     ranking = _nest(ranked, "retailer", "product_ranking", "list", "rank", "product", "total_qty")

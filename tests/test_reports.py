@@ -158,6 +158,13 @@ def test_lifecycle_report_writes_no_stage_that_it_does_not_read(spark, folder, t
     assert _written(monkeypatch, spark, folder, tmp_path / "stages", planning_jobs, "batch_lifecycle_report") == sorted(STAGE_NAMES[:5])
 
 
+def test_retailer_report_works_out_sales_once_from_its_own_stages(spark, folder, tmp_path, monkeypatch):
+    implied_sales, runs = demand_jobs.D.implied_sales, []
+    monkeypatch.setattr(demand_jobs.D, "implied_sales", lambda stock: runs.append(1) or implied_sales(stock))
+    assert _written(monkeypatch, spark, folder, tmp_path / "stages", demand_jobs, "retailer_report") == sorted(STAGE_NAMES[i] for i in (0, 4, 5))
+    assert len(runs) == 1
+
+
 def test_forecasts_per_dealer_retailer_and_product(spark, tmp_path):
     """Steady monthly (and weekly) trade goes on as it was; a single delivery is repeated."""
     months = [f"15-{m:02d}-2024" for m in range(1, 9)]
