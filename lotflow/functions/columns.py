@@ -89,6 +89,11 @@ def quantity_is_junk(c) -> Column:
     return ~_quantity_missing(t) & ~t.rlike(_NUMBER)
 
 
+def junk_text(c) -> Column:
+    """Trimmed text of a quantity that is present but not a number, empty for all others."""
+    return F.when(quantity_is_junk(c), quantity_text(c)).otherwise(F.lit(""))
+
+
 def city_key(c) -> Column:
     """Lower-case ASCII letters only, the join key into the gazetteer."""
     return F.regexp_replace(F.lower(_col(c)), "[^a-z]", "")

@@ -13,10 +13,11 @@ from lotflow.sources.stages import CONFORMED_COLUMNS, Stages
 TOLERANCE = 1e-6
 
 
-def first_of_alike(rows: DataFrame) -> DataFrame:
-    """Conformed rows without repeats: of rows alike in all but line_no, the first stays."""
+def first_of_alike(rows: DataFrame, *kept: str) -> DataFrame:
+    """Conformed rows without repeats: of rows alike in all but line_no, the first stays, with its `kept` columns."""
     others = [c for c in CONFORMED_COLUMNS if c != "line_no"]
-    return rows.groupBy(*others).agg(F.min("line_no").alias("line_no")).select(*CONFORMED_COLUMNS)
+    firsts = [F.min_by(c, "line_no").alias(c) for c in kept]
+    return rows.groupBy(*others).agg(F.min("line_no").alias("line_no"), *firsts).select(*CONFORMED_COLUMNS, *kept)
 
 
 def _first_by_batch(rows: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def recall_list(stages: Stages) -> DataFrame:
     A dealer has what it got and did not ship on. A retailer has its latest counted stock or, if it
     was never counted, all that it got. Stock without a batch counts where only one batch fits.
     """
-    stock = stock_with_links(stages.rr, first_of_alike(stages.rs), only_unique=True).where("batch_id is not null")
+    stock = stock_with_links(stages.rr, first_of_alike(stages.rs, "qty_text"), only_unique=True).where("batch_id is not null")
     rows = _first_by_batch(stages.events(2, 3, 4, 5)).unionByName(stock.select(*CONFORMED_COLUMNS))
     named = F.array(F.struct(F.lit("dealer").alias("role"), F.col("dealer").alias("party")),
                     F.struct(F.lit("retailer").alias("role"), F.col("retailer").alias("party")))

@@ -9,9 +9,10 @@ so chain_hops, flag_hops, chain_summary and anomaly_digest need no further shuff
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotflow.functions.columns import junk_text
 from lotflow.sources.stages import STAGE_NAMES, Stages, display_name
 
 DISPLAY_NAMES = [display_name(s) for s in STAGE_NAMES]
@@ -22,13 +23,24 @@ ARROW = " → "
 
 # --------------------------------------------------------------------------- stock linking
 
+# Stock and receipts match on these. Text that is no number conforms to a quantity of 0, so it is
+# compared as well: it equals only itself, never a counted 0.
+MATCHED_ON = ["retailer", "qty", "qty_junk"]
+# Batches with the same receipt are joined to stock in lists of up to this length.
+LIST_LENGTH = 1000
+
+
+def _with_junk(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("qty_junk", junk_text("qty_text"))
+
+
 def first_receipts(rr: DataFrame) -> DataFrame:
-    """Per batch, (retailer, qty) of its first retailer receipt by line_no."""
+    """Per batch, what stock is matched on, from its first retailer receipt by line_no."""
     return (
-        rr.where(F.col("batch_id").isNotNull())
+        _with_junk(rr.where(F.col("batch_id").isNotNull()))
         .groupBy("batch_id")
-        .agg(F.min_by(F.struct("retailer", "qty"), "line_no").alias("f"))
-        .select("batch_id", F.col("f.retailer").alias("retailer"), F.col("f.qty").alias("qty"))
+        .agg(F.min_by(F.struct(*MATCHED_ON), "line_no").alias("f"))
+        .select("batch_id", "f.*")
     )
 
 
@@ -36,7 +48,7 @@ def _receipt_keys(rr: DataFrame, receipts: str) -> DataFrame:
     if receipts == "first":
         return first_receipts(rr)
     if receipts == "all":
-        return rr.where(F.col("batch_id").isNotNull()).select("batch_id", "retailer", "qty").distinct()
+        return _with_junk(rr.where(F.col("batch_id").isNotNull())).select("batch_id", *MATCHED_ON).distinct()
     raise ValueError("receipts must be 'first' or 'all'")
 
 
@@ -44,29 +56,28 @@ def stock_with_links(rr: DataFrame, rs: DataFrame, receipts: str = "first", only
     """Stock rows with batch ids filled in from matching retailer receipts.
 
     Rows with their own batch_id pass through (linked false, candidates 0). A row without one
-    joins every batch whose receipt has the same (retailer, quantity) - the batch's first
+    joins every batch whose receipt has the same retailer and quantity - the batch's first
     receipt by default, or any of its receipts with `receipts='all'`: one output row per match
-    (linked true, candidates = matches); unmatched rows stay once with a null batch. With
-    `only_unique`, receipts that several batches share match nothing. The join
-    is an equi-join on (retailer, qty); a hot key on the stock side is split by adaptive
-    skew-join handling rather than funnelled into one task.
+    (linked true, candidates = matches); unmatched rows stay once with a null batch. Quantities
+    that are no numbers match by their text. With `only_unique`, receipts that several batches
+    share match nothing.
     """
     keys = _receipt_keys(rr, receipts).where(F.col("retailer").isNotNull() & F.col("qty").isNotNull())
-    counted = keys.join(keys.groupBy("retailer", "qty").agg(F.count("*").cast("int").alias("candidates")),
-                        ["retailer", "qty"])
+    alike = Window.partitionBy(*MATCHED_ON)
+    lists = (keys.withColumn("candidates", F.count("*").over(alike).cast("int"))
+             .withColumn("part", F.floor(F.row_number().over(alike.orderBy("batch_id")) / LIST_LENGTH))
+             .groupBy(*MATCHED_ON, "candidates", "part").agg(F.collect_list("batch_id").alias("batches")).drop("part"))
     if only_unique:
-        counted = counted.where("candidates = 1")
+        lists = lists.where("candidates = 1")
     own = (rs.where(F.col("batch_id").isNotNull())
            .withColumn("linked", F.lit(False)).withColumn("candidates", F.lit(0)))
-    lone = rs.where(F.col("batch_id").isNull()).drop("batch_id")
-    k = counted.select(F.col("batch_id").alias("_b"), F.col("retailer").alias("_r"),
-                       F.col("qty").alias("_q"), F.col("candidates").alias("_c"))
+    lone = _with_junk(rs.where(F.col("batch_id").isNull()).drop("batch_id"))
     linked = (
-        lone.join(k, (lone["retailer"] == k["_r"]) & (lone["qty"] == k["_q"]), "left")
-        .withColumn("batch_id", F.col("_b"))
-        .withColumn("linked", F.col("_b").isNotNull())
-        .withColumn("candidates", F.coalesce(F.col("_c"), F.lit(0)))
-        .drop("_b", "_r", "_q", "_c")
+        lone.join(lists, MATCHED_ON, "left")
+        .select("*", F.explode_outer("batches").alias("batch_id"))
+        .withColumn("linked", F.col("batch_id").isNotNull())
+        .withColumn("candidates", F.coalesce("candidates", F.lit(0)))
+        .drop("qty_junk", "batches")
     )
     return own.unionByName(linked)
 
@@ -79,14 +90,15 @@ def link_stock(rr: DataFrame, rs: DataFrame, receipts: str = "first") -> DataFra
 def linked_stages(stages: Stages) -> Stages:
     """Stages whose stock rows carry linked batch ids, as far as first rows need them.
 
-    Of the stock rows without a batch id, only the first per (retailer, quantity) can become the
+    Of the stock rows without a batch id, only the first per retailer and quantity can become the
     first row of a batch. Keeping just that one leaves at most one linked row for each batch.
     """
     own = stages.rs.where(F.col("batch_id").isNotNull())
     others = [c for c in stages.rs.columns if c not in ("batch_id", "retailer", "qty")]
-    lone = (stages.rs.where(F.col("batch_id").isNull()).groupBy("retailer", "qty")
-            .agg(F.min_by(F.struct(*others), "line_no").alias("first")).select("retailer", "qty", "first.*"))
-    return stages.replace(rs=own.unionByName(lone.join(first_receipts(stages.rr), ["retailer", "qty"])))
+    lone = (_with_junk(stages.rs.where(F.col("batch_id").isNull())).groupBy(*MATCHED_ON)
+            .agg(F.min_by(F.struct(*others), "line_no").alias("first")).select(*MATCHED_ON, "first.*"))
+    linked = lone.join(first_receipts(stages.rr), MATCHED_ON).drop("qty_junk")
+    return stages.replace(rs=own.unionByName(linked))
 
 
 # ------------------------------------------------------------------------------ first rows

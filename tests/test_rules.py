@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotflow.functions.columns import (city_key, clean_key, constrain_order, parse_date, season,
                                        shelf_life_match, shelf_status, to_quantity)
 from lotflow.operators import lifecycle as L
+from lotflow.operators import reconcile as R
 from lotflow.operators import trace as T
 from tests.stage_rows import stages_from
 
@@ -121,3 +122,26 @@ def test_stock_linking_candidates(spark):
                            ("B3", "R", "X", "5", "03-01-2024", "70")]})
     got = sorted((r.line_no, r.batch_id, r.linked, r.candidates) for r in T.link_stock(s.rr, s.rs).collect())
     assert got == [(2, "B1", True, 2), (2, "B2", True, 2), (3, None, False, 0), (4, "B3", False, 0)]
+
+
+def test_stock_links_by_number_or_by_the_same_text(spark):
+    # quantities that are no numbers are made up for this test
+    s = stages_from(spark, {
+        "retailer_receipt": [("B1", "R", "X", "01-01-2024", "0"), ("B2", "R", "X", "01-01-2024", "abc"),
+                             ("B3", "R", "X", "01-01-2024", "1,200"), ("B4", "R", "X", "01-01-2024", "120")],
+        "retailer_stock": [(None, "R", "X", "5", "03-01-2024", q) for q in ("abc", "0.0", " 1,200 ", "120.0", "n/a", "nan")]})
+    wanted = ["B2", "B1", "B3", "B4", None, None]
+    got = sorted((r.line_no, r.batch_id, r.candidates) for r in T.link_stock(s.rr, s.rs).collect())
+    assert got == [(n, b, int(b is not None)) for n, b in enumerate(wanted, 2)]
+    held = {r.batch_id: r.line_no for r in T.linked_stages(s).rs.collect()}
+    assert held == {"B2": 2, "B1": 3, "B3": 4, "B4": 5}
+    # all texts conform to 0, so of these counts, alike in all else, a recall takes only the first
+    assert {r.batch_id for r in R.recall_list(s).where("to_recover = 5").collect()} == {"B2", "B4"}
+
+
+def test_stock_links_to_more_batches_than_one_list_holds(spark, monkeypatch):
+    monkeypatch.setattr(T, "LIST_LENGTH", 2)
+    s = stages_from(spark, {"retailer_receipt": [(f"B{i}", "R", "X", "01-01-2024", "50") for i in range(5)],
+                            "retailer_stock": [(None, "R", "X", "5", "03-01-2024", "50")] * 2})
+    got = sorted((r.line_no, r.batch_id, r.linked, r.candidates) for r in T.link_stock(s.rr, s.rs).collect())
+    assert got == [(n, f"B{i}", True, 5) for n in (2, 3) for i in range(5)]
